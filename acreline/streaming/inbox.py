@@ -1,0 +1,11 @@
+"""Streams of arriving rows."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from acreline.model import SCHEMAS
+
+
+def read_inbox(spark: SparkSession, folder: str, table: str, files_per_increment: int | None = None) -> DataFrame:
+    """The rows of an input table as a stream, from Parquet files that appear in a folder, however old they are."""
+    reader = spark.readStream.schema(SCHEMAS[table]).options(maxFileAge="36500d", recursiveFileLookup=True)
+    return reader.option("maxFilesPerTrigger", files_per_increment).parquet(folder) if files_per_increment else reader.parquet(folder)
