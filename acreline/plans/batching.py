@@ -81,3 +81,13 @@ def slice_transform_batch(spark: SparkSession, source: str, *, offset: int = 50,
     resources = first_seen(read_table(spark, source, "fetch_log"))
     chosen = batches.slice_batch(resources, ["dataset"], OLDEST_FIRST, offset, limit)
     return chosen.select("dataset", "resource", "place", "first_seen")
+
+
+JOBS = [
+    pending_resources,
+    write_collection_state,
+    state_counts,
+    plan_transform_batches,
+    assign_resource_batches,
+    slice_transform_batch,
+]

@@ -74,3 +74,13 @@ def loadable_dataset_paths(spark: SparkSession, source: str) -> DataFrame:
     loadable = catalog.loadable_datasets(datasets, list(EXTRA_DATASETS))
     homed = catalog.lookup_collection(loadable, catalog.group_collections(datasets), EXTRA_DATASETS)
     return catalog.with_artifact_paths(homed)
+
+
+JOBS = [
+    read_catalog,
+    dataset_visibility,
+    geography_datasets,
+    group_collections,
+    visible_collection_members,
+    loadable_dataset_paths,
+]

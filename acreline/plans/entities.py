@@ -42,3 +42,14 @@ def resolve_entity_redirects(spark: SparkSession, source: str) -> DataFrame:
 def duplicate_entity_clusters(spark: SparkSession, source: str) -> DataFrame:
     """Group the entities that are one thing under several numbers, going by shared references and geometries."""
     return identity.duplicate_clusters(read_table(spark, source, "fact_store"))
+
+
+JOBS = [
+    fact_provenance,
+    entity_field_history,
+    entity_change_feed,
+    provider_conflicts,
+    field_completeness,
+    resolve_entity_redirects,
+    duplicate_entity_clusters,
+]

@@ -62,3 +62,13 @@ def segment_providers(spark: SparkSession, source: str, *, k: int = 4) -> DataFr
     """Group providers by how clean their data is and how reliable their endpoints are."""
     rates = provider_rates(*read_tables(spark, source, "fact_store", "issue_store", "fetch_log"))
     return learning.with_segments(rates, ["issue_rate", "failure_rate"], k)
+
+
+JOBS = [
+    approx_entity_counts,
+    approx_fetch_quantiles,
+    predict_fetch_failure,
+    predict_transform_seconds,
+    suggest_entity_category,
+    segment_providers,
+]

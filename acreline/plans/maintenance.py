@@ -98,3 +98,6 @@ def artifact_audit(spark: SparkSession, source: str, *, environment: str = "prod
     """Compare the published dataset files with the catalog and the facts: which are missing, stale or stray."""
     datasets = collected_datasets(spark, source, environment)
     return storage.audit_artifacts(datasets, *read_tables(spark, source, "storage_files", "fact_store"))
+
+
+JOBS = [discover_tables, expired_files, plan_compaction, maintain_tables, compact_fact_table, artifact_audit]

@@ -61,3 +61,6 @@ def fetch_schedule_audit(spark: SparkSession, source: str) -> DataFrame:
     due = is_due(F.col("schedule_rrule"), F.col("fetch_date"))
     days = settings.with_settings(daily_fetches(log), overrides)
     return days.select("collection", "fetch_date", due.alias("due"), "n_fetches", "n_endpoints")
+
+
+JOBS = [effective_settings, collection_run_order, run_calendar, fetch_schedule_audit]

@@ -90,7 +90,7 @@ def compact_table(
         rows.withColumn("_place", F.monotonically_increasing_id())
         .join(plan, "dataset")
         .repartition("dataset", F.pmod(F.xxhash64("_place"), "_files"))
-        .select(*schema.names)
+        .select(rows.columns)
     )
     dealt.write.option("maxRecordsPerFile", rows_per_file).parquet(target, mode="overwrite", partitionBy="dataset")
     return read_stored(spark, target, schema, ["dataset"])

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from acreline.functions.text import empty_to_null
 from acreline.model import SCHEMAS
@@ -28,12 +30,25 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return [read_table(spark, source, name) for name in names]
 
 
+def read_arriving(spark: SparkSession, source: str, name: str, files_per_increment: int | None = None) -> DataFrame:
+    """An input table as a stream of the Parquet files that appear in its folder."""
+    reader = _stream_reader(spark).schema(SCHEMAS[name])
+    if files_per_increment:
+        reader = reader.option("maxFilesPerTrigger", files_per_increment)
+    return reader.parquet(f"{source}/{name}.parquet").select(StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def _stream_reader(spark: SparkSession) -> DataStreamReader:
+    """By default a stream ignores files a week older than the newest it has seen. No file is too old here."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*", stream: bool = False) -> DataFrame:
     """Every file below a folder as (path, landed_at, content), with the path relative to the folder.
 
     Spark does not list files that are empty or whose name starts with '_' or '.'.
     """
-    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_FILE_SCHEMA)
+    reader = (_stream_reader(spark) if stream else spark.read).format("binaryFile").schema(_FILE_SCHEMA)
     found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
     prefix = files.qualified(spark, folder).rstrip("/") + "/"
     return found.select(
