@@ -28,6 +28,9 @@ PRECEDENCE = ["entry_date", "resource", "entry_number"]
 # From the least to the most public. A dataset released to one environment shows in all before it too.
 ENVIRONMENTS = ["development", "staging", "production"]
 
+# The member of a collection's state document that maps datasets to their numbers of resources to transform.
+STATE_COUNTS = "transform_count_by_dataset"
+
 SCHEMAS = {
     "dataset_catalog": (
         "row_no bigint, dataset string, collection string, environment string, typology string, realm string, "

@@ -158,10 +158,10 @@ def with_segments(rows: DataFrame, measures: list[str], k: int) -> DataFrame:
     Of several starts the tightest wins, and segments are numbered in the order of their centres.
     """
     rows = materialize(rows)
-    n_rows, *spreads = rows.agg(F.count("*"), *map(F.stddev_pop, measures)).first()
-    if n_rows == 0:
+    spreads = rows.agg(*map(F.stddev_pop, measures)).first()
+    scales = [50 / float(f"{spread:.6g}") if spread and spread > 1e-12 else 0.0 for spread in spreads]
+    if not any(scales):
         return rows.withColumn("segment", F.lit(0))
-    scales = [50 / float(f"{spread:.6g}") if spread > 1e-12 else 0.0 for spread in spreads]
     cell = [F.rint(F.col(measure) * scale) for measure, scale in zip(measures, scales)]
     cells = rows.groupBy(F.array(*cell).alias("cell")).count().repartition(2, "cell").sortWithinPartitions("cell")
     points = cells.select(array_to_vector(F.col("cell")).alias("features"), "count")

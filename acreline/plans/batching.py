@@ -8,7 +8,7 @@ from acreline.operators import batches, ledger
 from acreline.operators.fetches import first_seen
 from acreline.operators.settings import unusable_batch_sizes, with_settings
 from acreline.plans.catalog import collected_datasets
-from acreline.sources.collection_files import write_state_documents
+from acreline.sources.collection_files import read_state_counts, write_state_documents
 from acreline.sources.problems import report_problems
 from acreline.sources.scratch import output_folder
 from acreline.sources.tables import read_files, read_table, read_tables
@@ -23,13 +23,10 @@ def pending_resources(spark: SparkSession, source: str) -> DataFrame:
 
 def write_collection_state(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write each collection's state document, with the number of resources to transform per dataset."""
+    output = output_folder(spark, output)
     counts = ledger.count_resources(read_table(spark, source, "fetch_log"), pending_resources(spark, source))
-    written = write_state_documents(batches.state_documents(counts), output_folder(spark, output))
-    return written.select(
-        "collection",
-        F.explode(batches.COUNTS).alias("dataset", "transform_count"),
-        state_path("collection").alias("state_path"),
-    )
+    collections = write_state_documents(batches.state_documents(counts), output)
+    return read_state_counts(spark, output, collections).withColumn("state_path", state_path("collection"))
 
 
 def state_counts(

@@ -5,19 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from acreline.functions import formats
 from acreline.functions.text import empty_to_null
 from acreline.model import SCHEMAS
 from acreline.sources import files
 
-# RFC 4180, with every cell kept as it is.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -62,12 +54,21 @@ def read_files(spark: SparkSession, source: str, table: str, folder: str | None,
 
 
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read the catalog's CSV file: the header's columns as text, null where empty, and ``row_no`` in file order."""
-    rows = spark.read.options(**CSV_OPTIONS).csv(path)
-    if "dataset" not in rows.columns:
-        raise ValueError(f"the catalog {path} has no dataset column; its header is {rows.columns}")
-    if len(rows.inputFiles()) > 1:
+    """Read the catalog's CSV file: the header's columns as text, null where empty, and ``row_no`` in file order.
+
+    Spark's CSV reader would neither number the rows nor leave line breaks within cells as they are.
+    """
+    file = spark.read.text(path, wholetext=True)
+    if len(file.inputFiles()) != 1:
         raise ValueError(f"the catalog {path} must be one file, because the order of its rows matters")
-    cells = [empty_to_null(rows[f"`{name}`"]).alias(name) for name in rows.columns]
-    # A file with quoted line breaks is never split, so the generated ids follow its rows.
-    return rows.select((F.monotonically_increasing_id() + 1).alias("row_no"), *cells)
+    text = formats.without_byte_order_mark(F.col("value"))
+    lines = formats.csv_rows(text)
+    names = F.transform(formats.csv_cells(F.get(lines, 0)), formats.header_name)
+    is_sound, header = file.select(formats.is_quoted_properly(text), names).first() or (True, None)
+    if not is_sound:
+        raise ValueError(f"the catalog {path} has broken quoting or line ends")
+    if "dataset" not in (header or []):
+        raise ValueError(f"the catalog {path} has no dataset column; its header is {header}")
+    rows = file.select(F.posexplode(F.transform(lines, formats.csv_cells)).alias("row_no", "cells"))
+    cells = [empty_to_null(F.get("cells", place)).alias(name) for place, name in enumerate(header)]
+    return rows.where(F.col("row_no") > 0).select(F.col("row_no").cast("bigint"), *cells)
