@@ -86,6 +86,12 @@ def polygons(area: Column) -> Column:
     return F.split(area, r"(?<=\)\)), ")
 
 
+def area_text(listed_polygons: Column, is_multi: Column) -> Column:
+    """A POLYGON or MULTIPOLYGON from the text of its polygons, each in brackets."""
+    multi = F.concat(F.lit("MULTIPOLYGON ("), listed_polygons, F.lit(")"))
+    return F.when(is_multi, multi).otherwise(F.concat(F.lit("POLYGON "), listed_polygons))
+
+
 def rings(geometry: Column) -> Column:
     """The text of each ring, without its brackets. A point has none."""
     return F.regexp_extract_all(geometry, F.lit(r"(?<!POINT )\(([^()]++)\)"))

@@ -7,6 +7,7 @@ from acreline.functions import geometry
 from acreline.functions.rings import corners, cut_ring, ring_text, signed_area, vertex, without_repeats
 from acreline.functions.tiles import map_x, map_y, tile_index, tiles_across
 from acreline.model import ENTITY_KEY
+from acreline.operators.aggregates import dataset_last
 from acreline.operators.tiles import MAX_ZOOM, map_box, tiles_between, with_zooms
 from acreline.sources.scratch import materialize
 
@@ -82,6 +83,7 @@ def _assemble(rings: DataFrame) -> DataFrame:
     """Put the rings of each feature and tile together again, leaving out parts that have no area there."""
     area, ring = F.col("area"), F.col("ring")
     is_outer = F.col("ring_no") == 0
+    drawing = dataset_last([*ENTITY_KEY, "z", "x", "y"])
 
     def position(point: Column) -> Column:
         return F.concat_ws(" ", *[point[axis] - F.col(axis).cast("bigint") * EXTENT for axis in "xy"])
@@ -94,15 +96,15 @@ def _assemble(rings: DataFrame) -> DataFrame:
         rings.withColumn("area", signed_area(ring))
         .withColumn("ring", F.when((area > 0) == is_outer, ring).otherwise(F.reverse(ring)))
         .withColumn("text", ring_text(ring, position))
-        .groupBy(*_DRAWING, "part")
+        .groupBy(*drawing, "part")
         .agg(
             F.concat(F.lit("("), listed("ring_no", area != 0), F.lit(")")).alias("text"),
             F.sum(F.when(is_outer, F.abs(area)).otherwise(-F.abs(area))).alias("area"),
         )
         .where(area > 0)
     )
-    form = F.when(F.count("*") == 1, "POLYGON %s").otherwise("MULTIPOLYGON (%s)")
-    return parts.groupBy(_DRAWING).agg(F.printf(form, listed("part", F.lit(True))).alias("geometry"))
+    text = geometry.area_text(listed("part", F.lit(True)), is_multi=F.count("*") > 1)
+    return parts.groupBy(drawing).agg(text.alias("geometry"))
 
 
 def _markers(features: DataFrame, max_zoom: int) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acreline.functions.values import typed
-from acreline.model import ENTITY_KEY, FIELD_KEY, FIELD_TYPES, FIELDS, PRECEDENCE
+from acreline.model import ENTITY_KEY, FIELDS, FIELD_KEY, FIELD_TYPES, PRECEDENCE
+from acreline.operators.aggregates import aggregate_by
 
 
 def ranked(*columns: Column | str) -> Column:
@@ -20,7 +21,7 @@ def ranked(*columns: Column | str) -> Column:
 
 def current_values(facts: DataFrame, *keep: str) -> DataFrame:
     """The winning fact of each (dataset, entity, field). Columns to ``keep`` take their greatest value in a tie."""
-    winners = facts.groupBy(FIELD_KEY).agg(F.max(ranked("value", *keep)).alias("winner"))
+    winners = aggregate_by(facts, FIELD_KEY, F.max(ranked("value", *keep)).alias("winner"))
     return winners.select(*FIELD_KEY, *[f"winner.{name}" for name in ("value", *PRECEDENCE, *keep)])
 
 
@@ -35,11 +36,9 @@ def assemble_dataset(facts: DataFrame, fields: Sequence[str] = tuple(FIELDS)) ->
 
     ``organisation`` and ``entry_date`` are those of the entity's greatest fact of any field.
     """
-    latest = F.max(ranked("organisation"))
+    origin = [F.max(ranked("organisation"))[name].alias(name) for name in ("organisation", "entry_date")]
     values = [F.max(F.when(F.col("field") == field, ranked("value")))["value"].alias(field) for field in fields]
-    return facts.groupBy(ENTITY_KEY).agg(
-        latest["organisation"].alias("organisation"), latest["entry_date"].alias("entry_date"), *values
-    )
+    return aggregate_by(facts, ENTITY_KEY, *origin, *values)
 
 
 def with_types(entities: DataFrame, field_types: Mapping[str, str] = FIELD_TYPES) -> DataFrame:

@@ -6,8 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acreline.functions.times import instant
-from acreline.model import ENTITY_KEY, FIELD_KEY, FIELDS
+from acreline.model import ENTITY_KEY, FIELDS, FIELD_KEY
+from acreline.operators.aggregates import aggregate_by, dataset_last
 from acreline.operators.entities import current_values, ranked
+from acreline.sources.scratch import materialize
 
 
 def provenance(facts: DataFrame) -> DataFrame:
@@ -16,15 +18,32 @@ def provenance(facts: DataFrame) -> DataFrame:
     Statements meet the winners on the value too. Both sides are unique in that key, so the join cannot skew.
     """
     statement = [*FIELD_KEY, "value"]
-    by_resource = facts.groupBy(statement).agg(
-        F.count_distinct("resource").alias("n_resources"),
-        F.count_distinct("organisation").alias("n_organisations"),
-        F.min(F.struct("collected_at", "resource"))["resource"].alias("first_resource"),
-        F.min("collected_at").alias("first_collected_at"),
-        F.max("collected_at").alias("last_collected_at"),
+    by_resource = facts.groupBy(*statement, "resource").agg(
+        F.min("collected_at").alias("first_at"), F.max("collected_at").alias("last_at")
+    )
+    made = aggregate_by(
+        by_resource,
+        statement,
+        F.count("*").alias("n_resources"),
+        F.min(F.struct("first_at", "resource")).alias("first"),
+        F.max("last_at").alias("last_collected_at"),
+    )
+    providers = aggregate_by(facts, statement, F.count_distinct("organisation").alias("n_organisations"))
+    winners = current_values(facts).select(*statement, F.lit(True).alias("wins"))
+    key = dataset_last(statement)
+    return (
+        made.join(providers, key)
+        .join(winners, key, "left")
+        .select(
+            *statement,
+            "n_resources",
+            "n_organisations",
+            F.col("first.resource").alias("first_resource"),
+            F.col("first.first_at").alias("first_collected_at"),
+            "last_collected_at",
+            F.col("wins").isNotNull().alias("is_current"),
+        )
     )
-    winners = current_values(facts).select(*statement, F.lit(True).alias("is_current"))
-    return by_resource.join(winners, statement, "left").fillna({"is_current": False})
 
 
 def field_history(facts: DataFrame) -> DataFrame:
@@ -32,12 +51,9 @@ def field_history(facts: DataFrame) -> DataFrame:
 
     Facts are reduced to one per day before the window, so a field's rows there are bounded by the calendar.
     """
-    days = (
-        facts.where(F.col("entry_date").isNotNull())
-        .groupBy(*FIELD_KEY, F.col("entry_date").alias("valid_from"))
-        .agg(F.max(ranked("value"))["value"].alias("value"))
-    )
-    by_date = Window.partitionBy(FIELD_KEY).orderBy("valid_from")
+    dated = facts.where(F.col("entry_date").isNotNull()).withColumn("valid_from", F.col("entry_date"))
+    days = aggregate_by(dated, [*FIELD_KEY, "valid_from"], F.max(ranked("value"))["value"].alias("value"))
+    by_date = Window.partitionBy(dataset_last(FIELD_KEY)).orderBy("valid_from")
     starts = days.withColumn("starts", ~F.lag("value").over(by_date).eqNullSafe(F.col("value"))).where("starts")
     return starts.select(
         *FIELD_KEY,
@@ -51,9 +67,8 @@ def field_history(facts: DataFrame) -> DataFrame:
 def values_then_and_now(facts: DataFrame, since: datetime) -> DataFrame:
     """Per field, the ``old_value`` among facts collected before ``since``, and the ``new_value`` among all."""
     then, now = F.max(F.when(F.col("collected_at") < instant(since), ranked("value"))), F.max(ranked("value"))
-    return facts.groupBy(FIELD_KEY).agg(
-        then["value"].alias("old_value"), now["value"].alias("new_value"), now["resource"].alias("resource")
-    )
+    values = [then["value"].alias("old_value"), now["value"].alias("new_value"), now["resource"].alias("resource")]
+    return aggregate_by(facts, FIELD_KEY, *values)
 
 
 def has_changed() -> Column:
@@ -62,33 +77,37 @@ def has_changed() -> Column:
 
 def change_feed(facts: DataFrame, since: datetime) -> DataFrame:
     """The current values that differ from those at ``since``. The window holds one row per field of an entity."""
-    existed = F.count("old_value").over(Window.partitionBy(ENTITY_KEY)) > 0
+    existed = F.count("old_value").over(Window.partitionBy(dataset_last(ENTITY_KEY))) > 0
     kind = F.when(~existed, "new_entity").when(F.col("old_value").isNull(), "new_field").otherwise("changed")
     return values_then_and_now(facts, since).withColumn("change_type", kind).where(has_changed())
 
 
 def conflicts(facts: DataFrame) -> DataFrame:
-    """The fields on which providers' latest opinions differ, with the one that is published."""
-    opinions = (
-        facts.where(F.col("organisation").isNotNull())
-        .groupBy(*FIELD_KEY, "organisation")
-        .agg(F.max(ranked("value")).alias("opinion"))
-    )
-    camps = opinions.groupBy(*FIELD_KEY, "opinion.value").agg(
-        F.count("*").alias("n_agreeing"), F.max(F.struct("opinion", "organisation")).alias("leader")
+    """The fields on which providers' latest opinions differ, with the one that is published.
+
+    Most entities have one provider. A pass over three narrow columns finds the others, and only they are ranked.
+    """
+    named = facts.where(F.col("organisation").isNotNull())
+    providers = named.groupBy(ENTITY_KEY).agg(F.count_distinct("organisation").alias("n"))
+    shared = named.join(materialize(providers.where(F.col("n") > 1)), ENTITY_KEY, "left_semi")
+    opinions = aggregate_by(shared, [*FIELD_KEY, "organisation"], F.max(ranked("value")).alias("opinion"))
+    camps = aggregate_by(
+        opinions.withColumn("value", F.col("opinion.value")),
+        [*FIELD_KEY, "value"],
+        F.count("*").alias("n_agreeing"),
+        F.max(F.struct("opinion", "organisation")).alias("leader"),
     )
-    winner = F.max(F.struct("leader", "n_agreeing"))
-    return (
-        camps.groupBy(FIELD_KEY)
-        .agg(
-            F.sum("n_agreeing").alias("n_organisations"),
-            F.count("*").alias("n_values"),
-            winner["leader"]["opinion"]["value"].alias("winning_value"),
-            winner["leader"]["organisation"].alias("winning_organisation"),
-            winner["n_agreeing"].alias("n_agreeing"),
-        )
-        .where(F.col("n_values") > 1)
+    winner = F.max(F.struct("leader", "value", "n_agreeing"))
+    fields = aggregate_by(
+        camps,
+        FIELD_KEY,
+        F.sum("n_agreeing").alias("n_organisations"),
+        F.count("*").alias("n_values"),
+        winner["value"].alias("winning_value"),
+        winner["leader"]["organisation"].alias("winning_organisation"),
+        winner["n_agreeing"].alias("n_agreeing"),
     )
+    return fields.where(F.col("n_values") > 1)
 
 
 def completeness(facts: DataFrame) -> DataFrame:

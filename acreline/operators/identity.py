@@ -7,6 +7,7 @@ from acreline.functions.text import ascii_lower
 from acreline.functions.values import typed
 from acreline.operators.entities import current_field, current_values
 from acreline.operators.graph import connected_components, follow_links
+from acreline.operators.joins import splittable
 from acreline.sources.scratch import materialize
 
 # What providers write when they have no reference or geometry. Sharing these says nothing.
@@ -27,7 +28,7 @@ def resolve_redirects(facts: DataFrame) -> DataFrame:
     entities = facts.select("dataset", F.col("entity").alias("target"))
     existing = entities.join(followed.select(targets).distinct(), targets, "left_semi").distinct()
     ends = F.col("ends")
-    return followed.join(materialize(existing).withColumn("exists", F.lit(True)), targets, "left").select(
+    return followed.join(splittable(existing).withColumn("exists", F.lit(True)), targets, "left").select(
         "dataset",
         F.col("node").alias("entity"),
         F.when(ends, F.col("target")).alias("final_entity"),
@@ -52,7 +53,7 @@ def duplicate_clusters(facts: DataFrame) -> DataFrame:
     )
     shared = marks.groupBy(mark).agg(F.min("a").alias("b"), F.count("*").alias("n")).where(F.col("n") > 1)
     members = materialize(connected_components(marks.join(materialize(shared), mark), ["dataset"]))
-    sizes = materialize(members.groupBy("dataset", "component").count())
+    sizes = splittable(members.groupBy("dataset", "component").count())
     return members.join(sizes, ["dataset", "component"]).select(
         "dataset",
         F.col("node").alias("entity"),

@@ -20,6 +20,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*theirs.values())
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join on its own keys with rows among which one key may be very frequent.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and an aggregate on
+    the join's keys does not. Reshuffling it costs little, and also reveals whether it is small enough to broadcast.
+    """
+    return aggregate.hint("rebalance")
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """An inner join for keys that may be frequent on both sides.
 
@@ -38,20 +47,3 @@ def salted_join(left: DataFrame, right: DataFrame, keys: list[str], rows_per_sal
     salted = [*keys, "_salt"]
     sides = [side.drop("_parts").repartition(width, *salted) for side in (dealt, copied)]
     return sides[0].join(sides[1], salted).drop("_salt")
-
-
-def add_up(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
-    """Sum the counts of several tables per key, with 0 where a table lacks the key or the column.
-
-    This is a full outer join of aggregates in one shuffle, and a null key matches null.
-    """
-    stacked = tables[0]
-    for table in tables[1:]:
-        stacked = stacked.unionByName(table, allowMissingColumns=True)
-    counts = [name for name in stacked.columns if name not in keys]
-    return stacked.groupBy(*keys).agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
-
-
-def tally(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The rows as input for ``add_up``, each counting 1 under ``name``."""
-    return rows.select(*keys, F.lit(1).alias(name))

@@ -43,7 +43,9 @@ def fetch_history(log: DataFrame) -> DataFrame:
     failed = F.col("failed")
     fetches = distinct_fetches(log, "endpoint", "fetched_at", "status", (~succeeded()).alias("failed"))
     moments = fetches.groupBy("endpoint", "fetched_at").agg(
-        F.count("*").alias("n"), F.count_if(failed).alias("n_bad"), F.max(in_fetch_order("failed", "status")).alias("end")
+        F.count("*").alias("n"),
+        F.count_if(failed).alias("n_bad"),
+        F.max(in_fetch_order("failed", "status")).alias("end"),
     )
     past = with_preceding(
         moments,
@@ -99,7 +101,8 @@ def predict_durations(runs: DataFrame, cutoff: datetime) -> DataFrame:
 
     x, y = size.cast("decimal(8,4)"), time.cast("decimal(8,4)")
     spreads = [
-        (F.sum(x * other) - F.sum(x) * F.sum(other) / F.count("*")).alias(name) for name, other in (("xx", x), ("xy", y))
+        (F.sum(x * other) - F.sum(x) * F.sum(other) / F.count("*")).alias(name)
+        for name, other in (("xx", x), ("xy", y))
     ]
     by_dataset = training.where(size.isNotNull()).groupBy("dataset").agg(*spreads)
     xx, xy = by_dataset.agg(F.sum("xx"), F.sum("xy")).first()

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acreline.model import RESOURCE_KEY
+from acreline.operators.aggregates import add_up, aggregate_by, tally
 from acreline.operators.fetches import first_seen, succeeded
-from acreline.operators.joins import add_up, tally
 from acreline.operators.settings import with_settings
 
 
@@ -20,7 +20,9 @@ def done_resources(runs: DataFrame) -> DataFrame:
 
 def attempts(runs: DataFrame) -> DataFrame:
     """Per (dataset, resource): how often it was tried, since when, how that last ended and whether it is done."""
-    return runs.groupBy(RESOURCE_KEY).agg(
+    return aggregate_by(
+        runs,
+        RESOURCE_KEY,
         F.count("*").alias("n_attempts"),
         F.min("started_at").alias("first_started_at"),
         F.max(F.struct("started_at", "run_id", "status"))["status"].alias("last_status"),

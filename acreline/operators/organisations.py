@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from acreline.functions.formats import is_json_object
 from acreline.functions.text import non_empty
+from acreline.operators.aggregates import total, union_all
 from acreline.operators.graph import ancestors
 from acreline.operators.ordered import dedupe_last
 from acreline.operators.quality import count_rows, with_quality
@@ -26,10 +27,7 @@ def build_package(members: Sequence[DataFrame], key: str, order: str = "row_no")
     The last row of the last member wins whole: its nulls are not filled from earlier rows.
     """
     placed = [member.withColumn(order, F.struct(F.lit(i).alias("member"), order)) for i, member in enumerate(members)]
-    united = placed[0]
-    for member in placed[1:]:
-        united = united.unionByName(member, allowMissingColumns=True)
-    return dedupe_last(united.where(non_empty(key)), key, order).drop("first_row")
+    return dedupe_last(union_all(placed).where(non_empty(key)), key, order).drop("first_row")
 
 
 def with_attributes(rows: DataFrame, names: Sequence[str] = tuple(PACKAGE_ATTRIBUTES)) -> DataFrame:
@@ -56,8 +54,5 @@ def family_quality(rows: DataFrame, facts: DataFrame, issues: DataFrame) -> Data
     return with_quality(
         families.join(own, "node", "left")
         .groupBy("organisation")
-        .agg(
-            F.count("*").alias("n_family"),
-            *[F.coalesce(F.sum(column), F.lit(0)).alias(column) for column in ("n_facts", "n_issues")],
-        )
+        .agg(F.count("*").alias("n_family"), total("n_facts"), total("n_issues"))
     )

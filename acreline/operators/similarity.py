@@ -8,13 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acreline.model import RESOURCE_KEY
-from acreline.operators.joins import salted_join
+from acreline.operators.aggregates import dataset_last
+from acreline.operators.joins import salted_join, splittable
 from acreline.sources.scratch import materialize
 
 # Two sets with similarity 0.85 agree on some band with probability 0.9995, and two with 0.4 with 0.06.
 BANDS = 16
 HASHES_PER_BAND = 6
 
+# Room for all entries of two sketches, so that their union loses nothing.
+LOG2_UNION_ENTRIES = 14
+
 
 def _statements(facts: DataFrame) -> DataFrame:
     halves = [F.xxhash64(F.lit(half), "entity", "field", "value").alias(half) for half in ("high", "low")]
@@ -33,7 +37,7 @@ def compare_resources(switches: DataFrame, facts: DataFrame) -> DataFrame:
     switch between the two, by looking up the smaller resource's entities in the larger.
     """
     entities = materialize(_statements(facts).groupBy(*RESOURCE_KEY, "entity").agg(_content().alias("content")))
-    sizes = entities.groupBy(RESOURCE_KEY).count()
+    sizes = splittable(entities.groupBy(RESOURCE_KEY).count())
     old, new = (F.struct(F.col(f"n_{age}").alias("n"), F.col(f"{age}_resource").alias("id")) for age in ("old", "new"))
     sized = materialize(
         switches.join(sizes.toDF("dataset", "old_resource", "n_old"), ["dataset", "old_resource"])
@@ -70,51 +74,18 @@ def near_duplicates(facts: DataFrame, threshold: float = 0.8) -> DataFrame:
     candidates and theta sketches measure them: exactly up to 4,096 statements, and within about 0.02 beyond.
     Pairs of resources are spelt out only at the very end, where they are the result.
     """
-
-    def band(number: int) -> Column:
-        seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
-        return F.xxhash64(F.lit(number), *[F.min(F.xxhash64(F.lit(seed), "high")) for seed in seeds])
-
-    resources = materialize(
-        _statements(facts)
-        .groupBy(RESOURCE_KEY)
-        .agg(
-            _content().alias("content"),
-            F.count("*").alias("n"),
-            F.theta_sketch_agg("high").alias("sketch"),
-            F.array(*map(band, range(BANDS))).alias("bands"),
-        )
-    )
-
-    def side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-        return rows.select("dataset", *[F.col(column).alias(f"{column}_{name}") for column in columns])
-
-    buckets = resources.select("dataset", "content", "n", F.explode("bands").alias("band")).distinct()
-    first, second = (buckets.toDF("dataset", f"content_{name}", f"n_{name}", "band") for name in "ab")
-    candidates = (
-        salted_join(first, second, ["dataset", "band"])
-        .where(F.col("content_a") <= F.col("content_b"))
-        .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold)
-        .select("dataset", "content_a", "content_b")
-        .distinct()
-    )
-
-    sketches = resources.groupBy("dataset", "content").agg(F.min_by("sketch", "resource").alias("sketch"))
-    common = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", 14))
-    equal = F.col("content_a") == F.col("content_b")
-    similar = materialize(
-        candidates.join(side(sketches, "a", "content", "sketch"), ["dataset", "content_a"])
-        .join(side(sketches, "b", "content", "sketch"), ["dataset", "content_b"])
-        .select("dataset", "content_a", "content_b", F.when(equal, 1.0).otherwise(common / either).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-        .join(side(resources, "a", "content", "resource", "n"), ["dataset", "content_a"])
-    )
-
+    resources = materialize(_summarise_resources(facts))
+    summary = F.min_by(F.struct("n", "sketch", "bands"), "resource").alias("summary")
+    sets = resources.groupBy("content", "dataset").agg(summary, F.count("*").alias("copies"))
+    sets = materialize(sets.select("dataset", "content", "copies", "summary.*"))
+    equal = sets.where(F.col("copies") > 1).select("dataset", "content", "content", F.lit(1.0))
+    matches = _similar_sets(sets, threshold).union(equal)
+
+    firsts = materialize(matches.join(_side(resources, "a", "content", "resource", "n"), ["dataset", "content_a"]))
     a, b = (F.struct(F.col(f"resource_{name}").alias("id"), F.col(f"n_{name}").alias("n")) for name in "ab")
     earlier, later = F.least(a, b), F.greatest(a, b)
     return (
-        salted_join(similar, side(resources, "b", "content", "resource", "n"), ["dataset", "content_b"])
+        salted_join(firsts, _side(resources, "b", "content", "resource", "n"), ["dataset", "content_b"])
         .where((F.col("content_a") != F.col("content_b")) | (F.col("resource_a") < F.col("resource_b")))
         .select(
             "dataset",
@@ -125,3 +96,42 @@ def near_duplicates(facts: DataFrame, threshold: float = 0.8) -> DataFrame:
             later["n"].alias("n_b"),
         )
     )
+
+
+def _side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
+    return rows.select("dataset", *[F.col(column).alias(f"{column}_{name}") for column in columns])
+
+
+def _summarise_resources(facts: DataFrame) -> DataFrame:
+    """The ``content``, size ``n``, theta ``sketch`` and MinHash ``bands`` of each resource."""
+
+    def band(number: int) -> Column:
+        seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
+        return F.expr(f"xxhash64({number}, {', '.join(f'min(xxhash64({seed}, high))' for seed in seeds)})")
+
+    # Plain aggregates run as generated code, and a sketch among them would make all of them interpreted.
+    by_resource = _statements(facts).groupBy(dataset_last(RESOURCE_KEY))
+    signatures = by_resource.agg(F.array(*map(band, range(BANDS))).alias("bands"))
+    summaries = by_resource.agg(
+        _content().alias("content"), F.count("*").alias("n"), F.theta_sketch_agg("high").alias("sketch")
+    )
+    return summaries.join(signatures, dataset_last(RESOURCE_KEY))
+
+
+def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
+    """The (dataset, content_a, content_b, similarity) of different sets that share a band and are similar enough."""
+    buckets = sets.select("dataset", "content", "n", F.explode("bands").alias("band"))
+    first, second = (buckets.toDF("dataset", f"content_{name}", f"n_{name}", "band") for name in "ab")
+    common = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", LOG2_UNION_ENTRIES))
+    return (
+        salted_join(first, second, ["band", "dataset"])
+        .where(F.col("content_a") < F.col("content_b"))
+        .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold)
+        .select("dataset", "content_a", "content_b")
+        .distinct()
+        .join(_side(sets, "a", "content", "sketch"), ["dataset", "content_a"])
+        .join(_side(sets, "b", "content", "sketch"), ["dataset", "content_b"])
+        .select("dataset", "content_a", "content_b", (common / either).alias("similarity"))
+        .where(F.col("similarity") >= threshold)
+    )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from acreline.functions.paths import is_hidden, parent_folder
 from acreline.functions.times import instant
+from acreline.operators.aggregates import add_up
+from acreline.operators.batches import pack_by_size
 from acreline.operators.catalog import with_artifact_paths
-from acreline.operators.joins import add_up
-from acreline.operators.ordered import with_preceding
+from acreline.operators.joins import splittable
 
 MIB = 1024 * 1024
 SMALL_FILE_BYTES = 32 * MIB
@@ -81,18 +82,17 @@ def files_to_compact(objects: DataFrame) -> DataFrame:
     """The small live files of the folders that have at least two."""
     small = objects.where("is_small").select("object_id", "table_name", "folder", "path", "n_bytes")
     crowded = small.groupBy("folder").agg((F.min("object_id") < F.max("object_id")).alias("several")).where("several")
-    return small.join(crowded, "folder", "left_semi").select(small.columns).distinct()
+    return small.join(splittable(crowded), "folder", "left_semi").select(small.columns).distinct()
 
 
 def pack_files(small: DataFrame) -> DataFrame:
     """Add ``group_no``, which says which files of a folder become one.
 
-    A folder's files are laid end to end and cut wherever a stride ends. The stride is the target less the
-    largest small file, so no group exceeds the target and only the last holds less than half of it.
+    The stride is the target less the largest small file, so no group exceeds the target and only a folder's last
+    one holds less than half of it.
     """
-    stride = F.lit(TARGET_FILE_BYTES - SMALL_FILE_BYTES)
-    laid_out = with_preceding(small, ["folder"], ["object_id"], sums={"start": F.greatest("n_bytes", F.lit(0))})
-    return laid_out.withColumn("group_no", F.call_function("div", F.col("start"), stride)).drop("start")
+    packed = pack_by_size(small, ["folder"], ["object_id"], F.col("n_bytes"), TARGET_FILE_BYTES - SMALL_FILE_BYTES)
+    return packed.withColumnRenamed("pack_no", "group_no")
 
 
 def maintenance_summary(objects: DataFrame, rewritten: DataFrame, expired: DataFrame) -> DataFrame:

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from acreline.functions.paths import STATE_FILE, state_path
 from acreline.operators import batches, ledger
-from acreline.operators.fetches import first_seen
+from acreline.operators.aggregates import total
+from acreline.operators.fetches import first_seen, succeeded
+from acreline.operators.ordered import with_preceding
 from acreline.operators.settings import unusable_batch_sizes, with_settings
 from acreline.plans.catalog import collected_datasets
 from acreline.sources.collection_files import read_state_counts, write_state_documents
@@ -73,6 +75,25 @@ def assign_resource_batches(spark: SparkSession, source: str, output: str | None
     return assigned.select(*keys, "resource", "place", "batch_no")
 
 
+def balance_transform_batches(spark: SparkSession, source: str, *, batch_bytes: int = 256 * 1024) -> DataFrame:
+    """Cut each dataset's pending resources, oldest first, into batches of about equal bytes rather than number.
+
+    That spares tuning a batch size for every collection with large resources. Offset and limit count in the places
+    that ``assign_resource_batches`` gives. A resource of unknown size weighs nothing.
+    """
+    keys = ["collection", "dataset"]
+    fetched = read_table(spark, source, "fetch_log").where(succeeded())
+    sizes = fetched.groupBy(*keys, "resource").agg(F.max("n_bytes").alias("n_bytes"))
+    pending = pending_resources(spark, source).join(sizes, [*keys, "resource"]).select(*keys, *OLDEST_FIRST, "n_bytes")
+    packs = (
+        batches.pack_by_size(pending, keys, OLDEST_FIRST, F.col("n_bytes"), batch_bytes)
+        .groupBy(*keys, "pack_no")
+        .agg(F.count("*").alias("batch_limit"), total("n_bytes"))
+    )
+    counts = {"batch_no": F.lit(1), "batch_offset": F.col("batch_limit")}
+    return with_preceding(packs, keys, ["pack_no"], sums=counts).select(*keys, *counts, "batch_limit", "n_bytes")
+
+
 def slice_transform_batch(spark: SparkSession, source: str, *, offset: int = 50, limit: int = 50) -> DataFrame:
     """Take one slice of every dataset's resources, done or not, oldest first."""
     resources = first_seen(read_table(spark, source, "fetch_log"))
@@ -86,5 +107,6 @@ JOBS = [
     state_counts,
     plan_transform_batches,
     assign_resource_batches,
+    balance_transform_batches,
     slice_transform_batch,
 ]

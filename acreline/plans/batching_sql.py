@@ -5,7 +5,8 @@ from acreline.plans.shared_sql import CATALOG, FETCHES, FORCED, statement
 _PENDING = """
 pending AS (
     SELECT collection, dataset, resource,
-           CASE WHEN count(run_id) = 0 THEN 'new' WHEN bool_or(status = 'done') THEN 'forced' ELSE 'retry' END AS reason,
+           CASE WHEN count(run_id) = 0 THEN 'new' WHEN bool_or(status = 'done') THEN 'forced'
+                ELSE 'retry' END AS reason,
            first_seen, count(run_id) AS n_attempts
     FROM (SELECT collection, dataset, resource, min(fetched_at) AS first_seen FROM fetches WHERE ok GROUP BY ALL)
     LEFT JOIN transform_runs USING (dataset, resource)
@@ -30,7 +31,8 @@ WRITE_COLLECTION_STATE = statement(
     FETCHES,
     FORCED,
     _PENDING,
-    """SELECT collection, dataset, count(resource) AS transform_count, collection || '-collection/state.json' AS state_path
+    """SELECT collection, dataset, count(resource) AS transform_count,
+              collection || '-collection/state.json' AS state_path
        FROM (SELECT DISTINCT collection, dataset FROM fetch_log) LEFT JOIN pending USING (collection, dataset)
        GROUP BY ALL""",
 )
@@ -57,6 +59,22 @@ ASSIGN_RESOURCE_BATCHES = statement(
              FROM pending LEFT JOIN collection_settings USING (collection))""",
 )
 
+BALANCE_TRANSFORM_BATCHES = statement(
+    FETCHES,
+    FORCED,
+    _PENDING,
+    """packed AS (
+        SELECT *, row_number() OVER w - 1 AS place,
+               (sum(greatest(size, 0)) OVER w - greatest(size, 0)) // 262144 AS pack
+        FROM pending JOIN (SELECT collection, dataset, resource, max(n_bytes) AS size FROM fetches WHERE ok
+                           GROUP BY ALL)
+        USING (collection, dataset, resource)
+        WINDOW w AS (PARTITION BY collection, dataset ORDER BY first_seen, resource))""",
+    """SELECT collection, dataset, row_number() OVER (PARTITION BY collection, dataset ORDER BY pack) - 1 AS batch_no,
+              min(place) AS batch_offset, count(*) AS batch_limit, coalesce(sum(size), 0)::BIGINT AS n_bytes
+       FROM packed GROUP BY collection, dataset, pack""",
+)
+
 SLICE_TRANSFORM_BATCH = statement(
     FETCHES,
     """SELECT dataset, resource, row_number() OVER (PARTITION BY dataset ORDER BY first_seen, resource) - 1 AS place,

@@ -1,5 +1,8 @@
 """Jobs that answer which datasets exist, where they belong and who can see them."""
 
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +30,20 @@ def dataset_names(datasets: DataFrame) -> list[str]:
     return sorted(row.dataset for row in collect_small(datasets.select("dataset"), "datasets"))
 
 
+def dataset_homes(
+    spark: SparkSession, source: str, environment: str | None = None, typology: str | None = None
+) -> dict[str, str]:
+    """The collection of each dataset that has one, optionally only for an environment or a typology."""
+    datasets = collected_datasets(spark, source, environment, typology).select("dataset", "collection")
+    return dict(sorted(collect_small(datasets, "datasets")))
+
+
+def homes_table(spark: SparkSession, homes: Mapping[str, str]) -> DataFrame:
+    """The collection of each dataset as a (dataset, collection) table."""
+    columns = {"dataset": pa.array(homes, pa.string()), "collection": pa.array(homes.values(), pa.string())}
+    return spark.createDataFrame(pa.table(columns))
+
+
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """Read the catalog's CSV file into one row per dataset: its last row's values at its first row's ``place``."""
     datasets = catalog.current_datasets(read_catalog_file(spark, path))

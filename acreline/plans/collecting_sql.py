@@ -30,7 +30,8 @@ ENDPOINT_OUTAGES = statement(
     """SELECT first(fetch_id ORDER BY place) AS first_fetch_id, endpoint, min(fetched_at) AS started_at,
               first(status ORDER BY place) AS first_status, max(fetched_at) AS last_failed_at, count(*) AS n_failures,
               last(next_at ORDER BY place) AS recovered_at
-       FROM (SELECT *, row_number() OVER w AS place, sum(ok::INT) OVER w AS successes, lead(fetched_at) OVER w AS next_at
+       FROM (SELECT *, row_number() OVER w AS place, sum(ok::INT) OVER w AS successes,
+                    lead(fetched_at) OVER w AS next_at
              FROM fetches WINDOW w AS (PARTITION BY endpoint ORDER BY fetched_at, fetch_id))
        WHERE NOT ok GROUP BY endpoint, successes""",
 )

@@ -8,7 +8,7 @@ _SHEETS = csv_cells(
 )
 
 
-def _lookup_cell(name: str) -> str:
+def _cell(name: str) -> str:
     return trimmed(f"max(cell) FILTER (column_name = '{name}')")
 
 
@@ -22,8 +22,8 @@ LOAD_CONFIGURATION = statement(
 ASSIGN_ENTITY_NUMBERS = statement(
     _SHEETS,
     f"""lookup_rows AS (
-        SELECT {_lookup_cell("dataset")} AS dataset, {_lookup_cell("organisation")} AS organisation,
-               {_lookup_cell("reference")} AS reference, {_lookup_cell("entity")} AS number
+        SELECT {_cell("dataset")} AS dataset, {_cell("organisation")} AS organisation,
+               {_cell("reference")} AS reference, {_cell("entity")} AS number
         FROM csv_cells WHERE split_part(path, '/', 3) = 'lookup' GROUP BY path, row_no)""",
     f"""lookups AS (
         SELECT dataset, organisation, reference, list_distinct(list({typed("number", "integer")})) AS numbers
@@ -35,3 +35,27 @@ ASSIGN_ENTITY_NUMBERS = statement(
               FROM (SELECT DISTINCT * FROM source_records WHERE entity IS NULL))
         LEFT JOIN lookups USING (dataset, organisation, reference)""",
 )
+
+ENDPOINT_CONFIGURATION_AUDIT = statement(
+    _SHEETS,
+    f"""definitions AS (
+        SELECT DISTINCT {typed("number", "integer")} AS endpoint, nullif(COLUMNS(['dataset', 'organisation']), '')
+        FROM (SELECT {_cell("endpoint")} AS number, {_cell("dataset")} AS dataset,
+                     {_cell("organisation")} AS organisation
+              FROM csv_cells WHERE split_part(path, '/', 3) = 'endpoint' GROUP BY path, row_no)
+        WHERE endpoint IS NOT NULL)""",
+    """latest AS (
+        FROM fetch_log
+        QUALIFY row_number() OVER (PARTITION BY endpoint ORDER BY fetched_at DESC, fetch_id DESC) = 1)""",
+    """SELECT endpoint, count(d.endpoint) AS n_definitions,
+              CASE n_definitions WHEN 1 THEN max(d.dataset) END AS configured_dataset,
+              CASE n_definitions WHEN 1 THEN max(d.organisation) END AS configured_organisation,
+              l.dataset AS fetched_dataset, l.organisation AS fetched_organisation, fetched_at AS last_fetched_at,
+              CASE WHEN n_definitions = 0 THEN 'unconfigured' WHEN n_definitions > 1 THEN 'contradictory'
+                   WHEN fetched_at IS NULL THEN 'never_fetched'
+                   WHEN configured_dataset IS DISTINCT FROM l.dataset
+                        OR configured_organisation IS DISTINCT FROM l.organisation THEN 'mismatched'
+                   ELSE 'ok' END AS verdict
+       FROM definitions d FULL JOIN latest l USING (endpoint)
+       GROUP BY endpoint, l.dataset, l.organisation, fetched_at""",
+)

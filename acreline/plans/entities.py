@@ -3,9 +3,12 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acreline import defaults
+from acreline.functions.times import instant
 from acreline.operators import history, identity
+from acreline.operators.entities import assemble_dataset
 from acreline.sources.tables import read_table
 
 
@@ -19,6 +22,12 @@ def entity_field_history(spark: SparkSession, source: str) -> DataFrame:
     return history.field_history(read_table(spark, source, "fact_store"))
 
 
+def entities_at_build(spark: SparkSession, source: str, *, built_at: datetime = defaults.PREVIOUS_BUILD) -> DataFrame:
+    """Assemble the entities as an earlier build published them, from the facts collected before its time."""
+    facts = read_table(spark, source, "fact_store")
+    return assemble_dataset(facts.where(F.col("collected_at") < instant(built_at)))
+
+
 def entity_change_feed(spark: SparkSession, source: str, *, since: datetime = defaults.PREVIOUS_BUILD) -> DataFrame:
     """List the published values that have changed since a time, for those who keep a copy of a dataset."""
     return history.change_feed(read_table(spark, source, "fact_store"), since)
@@ -47,6 +56,7 @@ def duplicate_entity_clusters(spark: SparkSession, source: str) -> DataFrame:
 JOBS = [
     fact_provenance,
     entity_field_history,
+    entities_at_build,
     entity_change_feed,
     provider_conflicts,
     field_completeness,

@@ -1,7 +1,7 @@
 """The results of the jobs that explain entities, in DuckDB SQL."""
 
 from acreline.model import FIELDS
-from acreline.plans.shared_sql import CURRENT, EARLIER, WINNER_FIRST, statement, typed
+from acreline.plans.shared_sql import CURRENT, EARLIER, PREVIOUS_BUILD, WINNER_FIRST, assembled, statement, typed
 
 FACT_PROVENANCE = statement(
     CURRENT,
@@ -25,11 +25,16 @@ ENTITY_FIELD_HISTORY = statement(
        FROM starts WINDOW w AS (PARTITION BY dataset, entity, field ORDER BY entry_date)""",
 )
 
+ENTITIES_AT_BUILD = statement(
+    assembled("entities", f"(SELECT * FROM fact_store WHERE collected_at < {PREVIOUS_BUILD})"), "SELECT * FROM entities"
+)
+
 ENTITY_CHANGE_FEED = statement(
     CURRENT,
     EARLIER,
     """SELECT dataset, entity, field, e.value AS old_value, c.value AS new_value, c.resource,
-              CASE WHEN NOT EXISTS (FROM earlier k WHERE k.dataset = c.dataset AND k.entity = c.entity) THEN 'new_entity'
+              CASE WHEN NOT EXISTS (FROM earlier k WHERE k.dataset = c.dataset AND k.entity = c.entity)
+                   THEN 'new_entity'
                    WHEN e.value IS NULL THEN 'new_field' ELSE 'changed' END AS change_type
        FROM current c LEFT JOIN earlier e USING (dataset, entity, field) WHERE e.value IS DISTINCT FROM c.value""",
 )
@@ -70,7 +75,8 @@ RESOLVE_ENTITY_REDIRECTS = statement(
         FROM chains c JOIN links l ON l.dataset = c.dataset AND l.target = c.entity)""",
     """SELECT dataset, entity, final_entity, n_hops,
               CASE WHEN n_hops IS NULL THEN 'loop'
-                   WHEN EXISTS (FROM fact_store f WHERE f.dataset = l.dataset AND f.entity = final_entity) THEN 'resolved'
+                   WHEN EXISTS (FROM fact_store f WHERE f.dataset = l.dataset AND f.entity = final_entity)
+                        THEN 'resolved'
                    ELSE 'dangling' END AS outcome
        FROM links l LEFT JOIN chains USING (dataset, entity)""",
 )
@@ -78,7 +84,8 @@ RESOLVE_ENTITY_REDIRECTS = statement(
 DUPLICATE_ENTITY_CLUSTERS = statement(
     CURRENT,
     """marks AS (
-        SELECT dataset, entity, field, translate(value, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS mark
+        SELECT dataset, entity, field,
+               translate(value, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS mark
         FROM current WHERE field = 'reference' AND mark NOT IN ('', 'tbc')
         UNION ALL SELECT dataset, entity, field, value FROM current
         WHERE field = 'geometry' AND value NOT IN ('', 'POINT (0 0)'))""",

@@ -9,7 +9,7 @@ from acreline import defaults
 from acreline.concurrency import run_together
 from acreline.model import SCHEMAS
 from acreline.operators import storage
-from acreline.operators.joins import add_up, tally
+from acreline.operators.aggregates import add_up, tally
 from acreline.plans.catalog import collected_datasets
 from acreline.sources.parquet import ROWS_PER_FILE, compact_table, read_stored, write_table
 from acreline.sources.scratch import output_folder

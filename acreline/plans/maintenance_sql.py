@@ -36,10 +36,12 @@ MAINTAIN_TABLES = statement(
     """folders AS (
         SELECT table_name, count(*) AS n, sum(n_bytes) AS bytes, greatest((bytes + 134217727) // 134217728, 1) AS made
         FROM small GROUP BY table_name, folder)""",
-    """SELECT table_name, n_live, coalesce(r.n, 0)::BIGINT AS n_rewritten, coalesce(r.bytes, 0)::BIGINT AS bytes_rewritten,
+    """SELECT table_name, n_live, coalesce(r.n, 0)::BIGINT AS n_rewritten,
+              coalesce(r.bytes, 0)::BIGINT AS bytes_rewritten,
               (n_live - coalesce(r.n - r.made, 0))::BIGINT AS n_live_after, coalesce(e.n, 0) AS n_expired,
               coalesce(e.bytes, 0)::BIGINT AS bytes_expired
-       FROM (SELECT table_name, count(*) FILTER (is_data AND is_live) AS n_live FROM objects WHERE versioned GROUP BY ALL)
+       FROM (SELECT table_name, count(*) FILTER (is_data AND is_live) AS n_live FROM objects WHERE versioned
+             GROUP BY ALL)
        LEFT JOIN (SELECT table_name, sum(n) AS n, sum(bytes) AS bytes, sum(made) AS made FROM folders GROUP BY ALL) r
            USING (table_name)
        LEFT JOIN (SELECT table_name, count(*) AS n, sum(n_bytes) AS bytes FROM expired GROUP BY ALL) e

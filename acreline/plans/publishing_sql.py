@@ -45,7 +45,8 @@ DOWNLOAD_CONTENTS = statement(
 LOAD_DATASET_DATABASE = statement(
     CATALOG,
     ENTITIES,
-    f"SELECT dataset, entity, organisation, entry_date, {TYPED_FIELDS} FROM entities e SEMI JOIN collected USING (dataset)",
+    f"""SELECT dataset, entity, organisation, entry_date, {TYPED_FIELDS}
+        FROM entities e SEMI JOIN collected USING (dataset)""",
 )
 
 BUILD_ORGANISATION_PACKAGE = statement(

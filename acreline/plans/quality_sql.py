@@ -30,7 +30,8 @@ ASSEMBLE_TASKS = statement(
     ISSUES,
     """SELECT dataset, organisation, field, issue_type,
               sha256(json_merge_patch('{}', json_object(
-                  'dataset', dataset, 'organisation', organisation, 'field', field, 'issue_type', issue_type))) AS task_id,
+                  'dataset', dataset, 'organisation', organisation, 'field', field, 'issue_type',
+                  issue_type))) AS task_id,
               count(*) AS n_issues, count(DISTINCT resource) AS n_resources, count(DISTINCT entity) AS n_entities,
               min(collected_at) AS first_seen, max(collected_at) AS last_seen
        FROM issues GROUP BY ALL""",
@@ -39,7 +40,8 @@ ASSEMBLE_TASKS = statement(
 MERGE_TASK_TABLE = statement(
     DONE,
     ISSUES,
-    f"""SELECT dataset, organisation, field, issue_type, coalesce(max(a), 0) AS n_before, coalesce(max(b), 0) AS n_after,
+    f"""SELECT dataset, organisation, field, issue_type, coalesce(max(a), 0) AS n_before,
+               coalesce(max(b), 0) AS n_after,
                CASE WHEN n_before = 0 THEN 'inserted' WHEN n_after = 0 THEN 'deleted'
                     WHEN n_before <> n_after THEN 'updated' ELSE 'unchanged' END AS change_type
         FROM ({_open_tasks("a", PREVIOUS_BUILD)}

@@ -44,7 +44,8 @@ def _rows_in(table: str, condition: str = "true") -> str:
 _HOLDINGS = f"""
     SELECT dataset, collection, {_rows_in("redone")} AS n_transformed, {_rows_in("new_facts")} AS n_facts,
            {_rows_in("new_issues")} AS n_issues, {_rows_in("entities")} AS n_entities,
-           CASE WHEN typology = 'geography' THEN {_rows_in("entities", is_geometry("geometry"))} ELSE 0 END AS n_features
+           CASE WHEN typology = 'geography' THEN {_rows_in("entities", is_geometry("geometry"))}
+                ELSE 0 END AS n_features
     FROM taken"""
 
 _DUE_TONIGHT = is_due("schedule_rrule", "DATE '2025-03-03'")

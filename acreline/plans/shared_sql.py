@@ -1,6 +1,6 @@
 """Common table expressions from which the DuckDB statements of the jobs' results are put together."""
 
-from acreline.model import FIELD_TYPES, FIELDS
+from acreline.model import FIELDS, FIELD_TYPES
 
 FIELD_LIST = ", ".join(FIELDS)
 WINNER_FIRST = "entry_date DESC NULLS LAST, resource DESC, entry_number DESC"
@@ -71,7 +71,8 @@ production AS (SELECT * FROM collected WHERE environment = 'production')"""
 
 FETCHES = f"fetches AS (SELECT DISTINCT *, {SUCCEEDED} AS ok FROM fetch_log)"
 DONE = "done AS (SELECT DISTINCT dataset, resource FROM transform_runs WHERE status = 'done')"
-FORCED = "forced AS (SELECT collection FROM collection_settings WHERE force_reprocessing OR incremental_loading_override)"
+FORCED = """
+forced AS (SELECT collection FROM collection_settings WHERE force_reprocessing OR incremental_loading_override)"""
 FACTS = "facts AS (SELECT DISTINCT * FROM fact_store)"
 ISSUES = "issues AS (SELECT DISTINCT * FROM issue_store)"
 
@@ -110,7 +111,8 @@ def outcomes(records: str) -> str:
     origin = "dataset, resource, entry_number, organisation, entity, entry_date"
     cells = [
         f"""SELECT {origin}, '{field}', nullif(cell, ''),
-                   CASE WHEN cell = '' THEN 'missing' WHEN ({typed("cell", kind)}) IS NULL THEN 'invalid' ELSE 'fact' END
+                   CASE WHEN cell = '' THEN 'missing' WHEN ({typed("cell", kind)}) IS NULL THEN 'invalid'
+                        ELSE 'fact' END
             FROM (SELECT *, {trimmed(field)} AS cell FROM once WHERE entity IS NOT NULL AND {field} IS NOT NULL)"""
         for field, kind in FIELD_TYPES.items()
     ]
@@ -128,7 +130,8 @@ new_facts AS (
 NEW_ISSUES = """
 new_issues AS (
     SELECT * FROM issue_store ANTI JOIN redone USING (dataset, resource)
-    UNION BY NAME SELECT * EXCLUDE (outcome, entry_date), outcome AS issue_type FROM outcomes WHERE outcome <> 'fact')"""
+    UNION BY NAME SELECT * EXCLUDE (outcome, entry_date), outcome AS issue_type FROM outcomes
+                  WHERE outcome <> 'fact')"""
 
 
 def tile_of(lon: str, lat: str) -> tuple[str, str]:
@@ -163,7 +166,8 @@ def csv_cells(documents: str) -> str:
               FROM (SELECT path, regexp_replace(text, '^\\x{{FEFF}}', '') AS text FROM {documents})
               WHERE regexp_full_match(text, '{cell}((,|\\r?\\n){cell})*'))),
     csv_grid AS (
-        SELECT path, row_no, width, place, CASE WHEN raw LIKE '"%' THEN replace(raw[2:-2], '""', '"') ELSE raw END AS cell
+        SELECT path, row_no, width, place, CASE WHEN raw LIKE '"%' THEN replace(raw[2:-2], '""', '"')
+               ELSE raw END AS cell
         FROM (SELECT path, row_no, len(raws) AS width, unnest(raws) AS raw, generate_subscripts(raws, 1) AS place
               FROM (SELECT *, regexp_extract_all(line || ',', '{cell},', 1) AS raws FROM csv_lines))),
     csv_names AS (SELECT path, place, lower({trimmed("cell")}) AS column_name FROM csv_grid WHERE row_no = 0),
@@ -194,7 +198,8 @@ LANDED_RECORDS = f"""{LANDING_LOG},
 texts AS (SELECT path, TRY(decode(content)) AS text FROM landing_log WHERE is_first),
 {csv_cells("(SELECT * FROM texts WHERE path LIKE '%.csv')")},
 json_lines AS (
-    SELECT path, row_no, CASE WHEN json_valid(line) AND NOT regexp_matches(line, ',\\s*}}\\s*$') THEN line ELSE '[]' END AS line
+    SELECT path, row_no, CASE WHEN json_valid(line) AND NOT regexp_matches(line,
+           ',\\s*}}\\s*$') THEN line ELSE '[]' END AS line
     FROM (SELECT path, unnest(lines) AS line, generate_subscripts(lines, 1) AS row_no
           FROM (SELECT path, list_filter(regexp_split_to_array(text, '\\r?\\n'), lambda l: l <> '') AS lines
                 FROM texts WHERE path LIKE '%.jsonl'))),

@@ -44,7 +44,8 @@ RECONCILE_TRANSFORM_LEDGER = statement(
     DONE,
     "output AS (SELECT dataset, resource FROM fact_store UNION ALL SELECT dataset, resource FROM issue_store)",
     """SELECT dataset, resource, problem, count(*) AS n_rows FROM (
-           SELECT dataset, resource, 'output_without_done' AS problem FROM output ANTI JOIN done USING (dataset, resource)
+           SELECT dataset, resource, 'output_without_done' AS problem
+           FROM output ANTI JOIN done USING (dataset, resource)
            UNION ALL SELECT dataset, resource, 'done_without_output'
                      FROM transform_runs ANTI JOIN output USING (dataset, resource) WHERE status = 'done'
            UNION ALL SELECT dataset, resource, 'not_in_log'

@@ -11,16 +11,28 @@ SETTINGS = {
     # One dataset, resource or map cell can hold a large share of all rows, so a skewed join is always split.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and geometry cost much per byte, so even small shuffles are worth spreading over all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Recording the Python call site of every column operation slows down building wide plans.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A run has a few hundred stages, many of them alike. Keep their generated code and share it between them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    # Describing plans and the Python call site of every column costs time, and without the UI nobody reads it.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# With no other machines to share the work, listing folders directly beats starting a job for it.
+SINGLE_PROCESS_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master`` it runs wherever ``spark-submit`` says."""
-    builder = SparkSession.builder.appName("acreline").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    settings = settings or {}
+    builder = SparkSession.builder.appName("acreline").config(map={**SETTINGS, **settings})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_single_process(spark):
+        for name, value in SINGLE_PROCESS_SETTINGS.items():
+            spark.conf.set(name, settings.get(name, value))
+    return spark
 
 
 def is_single_process(spark: SparkSession) -> bool:

@@ -32,14 +32,13 @@ def open_database(spark: SparkSession, url: str | None, output: str) -> "Databas
     folder = folder.removeprefix("file:")
     files.write_text(spark, f"{output}/database/README.txt", "An embedded Derby database; open it over JDBC.\n")
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/database/derby.log")
-    # Derby's writers of one table wait for each other, so a second one only slows the load down.
-    return Database(spark, f"jdbc:derby:{folder}/database/serving;create=true", writers=1)
+    return Database(spark, f"jdbc:derby:{folder}/database/serving;create=true")
 
 
 class Database:
     """Loads go to a staging table in parallel and reach readers in one transaction, whole or not at all."""
 
-    def __init__(self, spark: SparkSession, url: str, writers: int = 16, readers: int = 4):
+    def __init__(self, spark: SparkSession, url: str, writers: int = 8, readers: int = 4):
         self.spark = spark
         self.url = url
         self.writers = writers
@@ -87,7 +86,7 @@ class Database:
     def _stage(self, rows: DataFrame, table: str, name_columns: Sequence[str]) -> str:
         """Fill a staging table. A task that is lost after its commit runs again, so the rows are counted."""
         staging, expected = quoted(f"{table}__staging"), rows.count()
-        writer = rows.write.options(numPartitions=self.writers, batchsize=10_000)
+        writer = rows.write.options(numPartitions=self.writers, batchsize=2_000)
         if name_columns:
             types = ", ".join(f"{name} VARCHAR({MAX_NAME_LENGTH})" for name in name_columns)
             writer = writer.option("createTableColumnTypes", types)

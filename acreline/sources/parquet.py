@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from acreline.sources import files
+from acreline.sources.scratch import materialize
 
 ROWS_PER_FILE = 1_000_000
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -39,9 +40,10 @@ def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame
 
 
 def append_new(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
-    """Append the rows whose key the table does not hold yet, so that a rerun adds nothing twice."""
+    """Append one row for each key that the table does not hold yet, so that a rerun adds nothing twice."""
     spark = rows.sparkSession
-    rows.join(read_stored(spark, path, rows.schema), key, "left_anti").write.parquet(path, mode="append")
+    new = rows.join(read_stored(spark, path, rows.schema), key, "left_anti").dropDuplicates(key)
+    new.select(rows.columns).write.parquet(path, mode="append")
     return read_stored(spark, path, rows.schema)
 
 
@@ -85,7 +87,7 @@ def compact_table(
     if old.startswith(new) or new.startswith(old):
         raise ValueError(f"the compacted table needs a location apart from {path}")
     rows = read_stored(spark, path, schema, ["dataset"])
-    plan = rows.groupBy("dataset").agg(F.ceil(F.count("*") / rows_per_file).alias("_files"))
+    plan = materialize(rows.groupBy("dataset").agg(F.ceil(F.count("*") / rows_per_file).alias("_files")))
     dealt = (
         rows.withColumn("_place", F.monotonically_increasing_id())
         .join(plan, "dataset")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from acreline.model import RESOURCE_KEY, SCHEMAS
 from acreline.sources.parquet import restore_empty_names
+from acreline.sources.scratch import output_folder
 from acreline.sources.tables import read_table
 from acreline.sources.versions import VersionedTable
 
@@ -25,31 +26,42 @@ class Batch:
     number: int | None
     resources: DataFrame
 
+    @property
+    def numbers(self) -> list[int]:
+        return [] if self.number is None else [self.number]
+
 
 class FactStore:
-    """Replaces the facts and issues of single resources without rewriting, or touching, the stored tables.
+    """Replaces the facts and issues of single resources without rewriting, or touching, the input tables.
 
     Each transform adds a batch: the list of its resources, and their facts and issues as two tables by dataset.
-    A resource's rows are those of the last batch that lists it, or else the stored ones. So the cost of a write
-    follows the new data, both tables of a batch appear at once, and redoing a resource never doubles it.
+    A resource's rows are those of the last batch that lists it, or else the input's. So the cost of a write
+    follows the new data, both tables of a batch appear at once, and redoing a resource never doubles it. An
+    output folder takes one writing job at a time.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str):
+    def __init__(self, spark: SparkSession, source: str, output: str | None):
         self.spark = spark
         self.source = source
-        self._resources = VersionedTable(spark, f"{output}/store/resource", _RESOURCE_SCHEMA)
-        self._outcomes = VersionedTable(spark, f"{output}/store/outcome", _OUTCOME_SCHEMA)
-        self._runs = VersionedTable(spark, f"{output}/store/run", SCHEMAS["transform_runs"])
+        self.output = output_folder(spark, output)
+        self._resources = VersionedTable(spark, f"{self.output}/store/resource", _RESOURCE_SCHEMA)
+        self._outcomes = VersionedTable(spark, f"{self.output}/store/outcome", _OUTCOME_SCHEMA)
+        self._runs = VersionedTable(spark, f"{self.output}/store/run", SCHEMAS["transform_runs"])
 
-    def facts(self) -> DataFrame:
-        return self._overlaid("fact_store", "fact")
+    def facts(self, batch: Batch | None = None) -> DataFrame:
+        """All current facts, or only those that one batch wrote."""
+        return self._rows("fact_store", "fact", batch)
 
-    def issues(self) -> DataFrame:
-        return self._overlaid("issue_store", "issue")
+    def issues(self, batch: Batch | None = None) -> DataFrame:
+        """All current issues, or only those that one batch wrote."""
+        return self._rows("issue_store", "issue", batch)
 
     def runs(self) -> DataFrame:
-        recorded = self._runs.read_versions(self._runs.versions()).drop("version")
-        return read_table(self.spark, self.source, "transform_runs").unionByName(recorded)
+        return read_table(self.spark, self.source, "transform_runs").unionByName(self.own_runs())
+
+    def own_runs(self) -> DataFrame:
+        """The runs recorded in the output folder, without those of the input."""
+        return self._runs.read_all()
 
     def replace(self, resources: DataFrame, transform: Callable[[DataFrame], DataFrame]) -> Batch:
         """Replace all rows of the (dataset, resource, collected_at) given, also of those that now yield none.
@@ -57,8 +69,7 @@ class FactStore:
         ``transform`` gets the list as written and returns the facts and issues of exactly those resources.
         """
         number = self._outcomes.next_version()
-        self._resources.write(resources, number)
-        listed = self._resources.read(number)
+        listed = self._resources.write(resources, number)
         if listed.isEmpty():
             return Batch(None, listed.limit(0))
         table = F.when(F.col("outcome") == "fact", "fact").otherwise("issue")
@@ -67,7 +78,7 @@ class FactStore:
 
     def outcomes(self, batch: Batch) -> DataFrame:
         """The facts and issues that a batch wrote."""
-        return self._written([] if batch.number is None else [batch.number]).drop("table", "version")
+        return self._written(batch.numbers).drop("table", "version")
 
     def mark_done(self, batch: Batch) -> None:
         """Record a 'done' run for each resource. Call it last: until then a restart takes them up again."""
@@ -75,7 +86,7 @@ class FactStore:
             return
         runs = batch.resources.withColumns(
             {
-                "run_id": F.xxhash64(F.lit(batch.number), *RESOURCE_KEY),
+                "run_id": F.xxhash64(F.current_timestamp(), *RESOURCE_KEY),
                 "started_at": F.current_timestamp(),
                 "status": F.lit("done"),
                 "n_bytes": F.lit(None).cast("bigint"),
@@ -87,11 +98,11 @@ class FactStore:
     def _written(self, batches: list[int]) -> DataFrame:
         return restore_empty_names(self._outcomes.read_versions(batches), ["dataset"])
 
-    def _overlaid(self, stored_table: str, written_table: str) -> DataFrame:
-        stored = read_table(self.spark, self.source, stored_table)
-        batches = self._outcomes.versions()
+    def _rows(self, input_table: str, written_table: str, only: Batch | None) -> DataFrame:
+        stored = read_table(self.spark, self.source, input_table)
+        batches = only.numbers if only else self._outcomes.versions()
         if not batches:
-            return stored
+            return stored.limit(0) if only else stored
         listed = self._resources.read_versions(batches)
         latest = listed.groupBy(RESOURCE_KEY).agg(
             F.max("version").alias("version"), F.max_by("collected_at", "version").alias("collected_at")
@@ -101,6 +112,6 @@ class FactStore:
             .where(F.col("table") == written_table)
             .join(latest if len(batches) > 1 else listed, [*RESOURCE_KEY, "version"])
             .withColumnRenamed("outcome", "issue_type")
+            .select(stored.columns)
         )
-        kept = stored.join(listed, RESOURCE_KEY, "left_anti")
-        return kept.select(stored.columns).unionByName(written.select(stored.columns))
+        return written if only else written.unionByName(stored.join(listed, RESOURCE_KEY, "left_anti"))

@@ -3,19 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from acreline.functions import formats
 from acreline.functions.text import empty_to_null
 from acreline.model import SCHEMAS
 from acreline.sources import files
+from acreline.sources.parquet import restore_empty_names
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """Read ``<source>/<name>.parquet``, which may be one file or a partitioned folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet")
+    """Read ``<source>/<name>.parquet``, which may be one file, a folder of files or a folder per dataset."""
+    return _as_declared(spark.read.schema(SCHEMAS[name]).parquet(f"{source}/{name}.parquet"), name)
+
+
+def _as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Undo what partitioning does to a table: it moves columns to the end, and turns the dataset '' into null."""
+    columns = [definition.split()[0] for definition in SCHEMAS[table].split(",")]
+    if rows.columns == columns:
+        return rows
+    return restore_empty_names(rows, ["dataset"] if "dataset" in columns else []).select(columns)
 
 
 def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame]:
@@ -27,7 +35,7 @@ def read_arriving(spark: SparkSession, source: str, name: str, files_per_increme
     reader = _stream_reader(spark).schema(SCHEMAS[name])
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return reader.parquet(f"{source}/{name}.parquet").select(StructType.fromDDL(SCHEMAS[name]).names)
+    return _as_declared(reader.parquet(f"{source}/{name}.parquet"), name)
 
 
 def _stream_reader(spark: SparkSession) -> DataStreamReader:

@@ -1,5 +1,7 @@
 """Tables that keep their earlier versions, as numbered Parquet folders."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -8,7 +10,7 @@ from acreline.sources.parquet import empty_table
 
 
 class VersionedTable:
-    """Folders ``version=<n>``, of which only those with a marker count.
+    """Folders ``version=<n>``, of which only those with a marker in ``_log`` count.
 
     The marker is written after the rows, so a write that stops half-way is invisible and can simply be repeated.
     """
@@ -17,6 +19,7 @@ class VersionedTable:
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._listed: dict[tuple[int, ...], DataFrame] = {}
 
     def versions(self) -> list[int]:
         return sorted(int(name) for name in files.list_names(self.spark, f"{self.path}/_log") if name.isdigit())
@@ -24,9 +27,12 @@ class VersionedTable:
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def write(self, rows: DataFrame, version: int, by: tuple[str, ...] = ()) -> None:
+    def write(self, rows: DataFrame, version: int, by: Sequence[str] = ()) -> DataFrame:
+        """Write one version and return it as read back."""
+        self._listed.clear()
         rows.select(*self.schema.names).write.parquet(self._folder(version), mode="overwrite", partitionBy=list(by))
         files.write_text(self.spark, f"{self.path}/_log/{version:08d}", "")
+        return self.read_versions([version]).drop("version")
 
     def read(self, version: int | None = None) -> DataFrame:
         """One version, by default the latest. A table without versions is empty."""
@@ -35,13 +41,19 @@ class VersionedTable:
             raise ValueError(f"{self.path} has no version {version}")
         return self.read_versions(known[-1:] if version is None else [version]).drop("version")
 
-    def read_versions(self, versions: list[int]) -> DataFrame:
-        """Several versions in one scan, told apart by the column ``version``."""
-        schema = StructType(list(self.schema.fields)).add("version", "long")
+    def read_all(self) -> DataFrame:
+        """The rows of all versions, for a table whose versions are successive additions."""
+        return self.read_versions(self.versions()).drop("version")
+
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        """Several versions in one scan, told apart by the column ``version``. Their files are listed only once."""
+        schema, key = StructType(list(self.schema.fields)).add("version", "long"), tuple(versions)
         if not versions:
             return empty_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions)).select(*schema.names)
+        if key not in self._listed:
+            reader = self.spark.read.schema(schema).option("basePath", self.path)
+            self._listed[key] = reader.parquet(*map(self._folder, versions)).select(*schema.names)
+        return self._listed[key]
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/version={version}"

@@ -3,18 +3,22 @@
 Each function processes what has arrived since its last call with the same ``output``, and returns its table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acreline.concurrency import run_together
 from acreline.functions.text import digest
 from acreline.model import FIELD_KEY, PRECEDENCE, RESOURCE_KEY
+from acreline.operators.aggregates import add_up, tally
 from acreline.operators.entities import current_values
-from acreline.operators.joins import add_up, tally
 from acreline.operators.landing import identify_resources
 from acreline.operators.ledger import select_incremental
 from acreline.operators.transform import transform_records
+from acreline.sources.scratch import materialize
 from acreline.sources.versions import VersionedTable
-from acreline.streaming.sinks import drain, keep_merged, skip
+from acreline.streaming.sinks import drain, keep_merged
 
 # The table of current values is as large as the facts' keys, so it is rewritten only now and then.
 VALUE_DELTAS_PER_SNAPSHOT = 16
@@ -44,27 +48,22 @@ def stream_transform(records: DataFrame, runs: DataFrame, output: str) -> DataFr
         .dropDuplicates(["digest"])
         .drop("digest")
     )
-    is_fact = F.col("outcome") == "fact"
-    contents = {
-        "fact": lambda rows: transform_records(rows).where(is_fact),
-        "issue": lambda rows: transform_records(rows).where(~is_fact),
-        "progress": lambda rows: rows.groupBy(RESOURCE_KEY).agg(F.count("*").alias("n_records")),
-    }
-    tables = {name: VersionedTable(spark, f"{path}/{name}", make(fresh).schema) for name, make in contents.items()}
+
+    def contents(rows: DataFrame) -> dict[str, DataFrame]:
+        outcomes, is_fact = transform_records(rows), F.col("outcome") == "fact"
+        progress = rows.groupBy(RESOURCE_KEY).agg(F.count("*").alias("n_records"))
+        return {"fact": outcomes.where(is_fact), "issue": outcomes.where(~is_fact), "progress": progress}
+
+    tables = {name: VersionedTable(spark, f"{path}/{name}", rows.schema) for name, rows in contents(fresh).items()}
 
     def append(increment: DataFrame, number: int) -> None:
+        """Each table takes an increment once, under its number, however often it is delivered."""
+        made = contents(materialize(increment))
         missing = [name for name, table in tables.items() if number not in table.versions()]
-        if not missing:
-            return skip(increment)
-        increment.persist()
-        try:
-            for name in missing:
-                tables[name].write(contents[name](increment), number)
-        finally:
-            increment.unpersist()
+        run_together(spark, {name: partial(tables[name].write, made[name], number) for name in missing})
 
     drain(fresh.writeStream.foreachBatch(append), f"{path}/checkpoint")
-    facts, issues, progress = (table.read_versions(table.versions()).drop("version") for table in tables.values())
+    facts, issues, progress = (table.read_all() for table in tables.values())
     return add_up(
         RESOURCE_KEY,
         progress,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from acreline.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, seconds_between, utc_date
 from acreline.model import RESOURCE_KEY
+from acreline.operators.aggregates import add_up
 from acreline.operators.fetches import FETCH_ORDER, in_fetch_order, succeeded
-from acreline.operators.joins import add_up
+from acreline.operators.joins import splittable
 from acreline.operators.ledger import is_done
 from acreline.streaming.sinks import keep_merged
 
@@ -41,9 +42,9 @@ def since_last_success(fetches: DataFrame) -> DataFrame:
     That is all that can still matter: a success that arrives late clears the failures before it and no others.
     """
     successes = fetches.where(F.col("resource").isNotNull())
-    last = successes.groupBy("endpoint").agg(F.max(in_fetch_order()).alias("last_success"))
-    cleared = (fetches.endpoint == F.col("served_by")) & (in_fetch_order() < F.col("last_success"))
-    return fetches.join(last.withColumnRenamed("endpoint", "served_by"), cleared, "left_anti").distinct()
+    last = successes.groupBy(F.col("endpoint").alias("served_by")).agg(F.max(in_fetch_order()).alias("last_success"))
+    cleared = (F.col("endpoint") == F.col("served_by")) & (in_fetch_order() < F.col("last_success"))
+    return fetches.join(splittable(last), cleared, "left_anti").distinct()
 
 
 def stream_endpoint_states(log: DataFrame, output: str) -> DataFrame:

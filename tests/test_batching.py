@@ -6,7 +6,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from acreline.operators.batches import assign_batches, batch_ranges, slice_batch
-from acreline.plans.batching import assign_resource_batches, plan_transform_batches, state_counts, write_collection_state
+from acreline.plans.batching import (
+    assign_resource_batches,
+    plan_transform_batches,
+    state_counts,
+    write_collection_state,
+)
 from acreline.sources.collection_files import read_state_counts
 from tests.compare import assert_rows
 from tests.tables import frame, write_files
@@ -64,12 +69,18 @@ def test_planning_from_a_folder_reports_each_collection_that_cannot_be_planned(s
     )
     whole = json.dumps({"transform_count_by_dataset": dict.fromkeys(names, 201)}, indent=2)
     documents = {"good": whole, "cut": whole[:-1], "tiny": whole}
-    folder = write_files(tmp_path / "state", {f"{name}-collection/state.json": text for name, text in documents.items()})
+    folder = write_files(
+        tmp_path / "state", {f"{name}-collection/state.json": text for name, text in documents.items()}
+    )
     planned = plan_transform_batches(spark, source, output, state_folder=folder)
     assert_rows(planned, [("good", "good", 0, 0, 200), ("good", "good", 1, 200, 200)])
     assert_rows(
         spark.read.parquet(f"{output}/problem/batch_plan"),
-        [("absent", "missing state document"), ("cut", "malformed state document"), ("tiny", "batch size 0 is below 1")],
+        [
+            ("absent", "missing state document"),
+            ("cut", "malformed state document"),
+            ("tiny", "batch size 0 is below 1"),
+        ],
     )
     with pytest.raises(AnalysisException, match="absent-collection"):
         read_state_counts(spark, folder, ["good", "absent"])

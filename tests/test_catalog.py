@@ -26,7 +26,12 @@ def test_environments_are_nested(spark, environment, visible):
 
 
 def test_filter_catalog_combines_properties(spark):
-    rows = [("dataset", "geography", "a"), ("dataset", "geography", ""), (None, "geography", "b"), ("dataset", None, "c")]
+    rows = [
+        ("dataset", "geography", "a"),
+        ("dataset", "geography", ""),
+        (None, "geography", "b"),
+        ("dataset", None, "c"),
+    ]
     datasets = frame(spark, "realm string, typology string, collection string", rows)
     assert_rows(catalog.filter_catalog(datasets, realm="dataset", typology="geography"), rows[:2])
     assert_rows(catalog.filter_catalog(datasets, typology="geography", has_collection=True), [rows[0], rows[2]])
@@ -40,7 +45,9 @@ def test_selection_modes(spark, mode, kept):
 
 def test_a_selection_can_replace_the_environments_own(spark, small_source):
     for mode, selected in [("all", True), ("none", False)]:
-        assert_rows(collection_run_order(spark, small_source, selection=mode).select("selected").distinct(), [(selected,)])
+        assert_rows(
+            collection_run_order(spark, small_source, selection=mode).select("selected").distinct(), [(selected,)]
+        )
     with pytest.raises(ValueError, match="selection must be one of"):
         collection_run_order(spark, small_source, selection="some")
 
@@ -54,9 +61,13 @@ def test_grouping_keeps_order_and_repeats_and_skips_blanks(spark):
 
 
 def test_pruning_drops_unseen_members_and_emptied_collections(spark):
-    groups = frame(spark, COLLECTIONS, [("bodies", ["towns", "trial", "unlisted", "parks"], 1), ("future", ["draft"], 2)])
+    groups = frame(
+        spark, COLLECTIONS, [("bodies", ["towns", "trial", "unlisted", "parks"], 1), ("future", ["draft"], 2)]
+    )
     releases = [("towns", "production"), ("trial", "development"), ("parks", "staging"), ("draft", "development")]
-    pruned = catalog.prune_collections(groups, frame(spark, "dataset string, environment string", releases), ["staging"])
+    pruned = catalog.prune_collections(
+        groups, frame(spark, "dataset string, environment string", releases), ["staging"]
+    )
     assert tuples(pruned.select("collection", "datasets")) == [("bodies", ["towns", "parks"])]
 
 
@@ -68,7 +79,12 @@ def test_lookup_takes_the_alias_then_the_first_collection(spark):
         catalog.with_artifact_paths(found, root="store/", extension="csv"),
         [
             ("shared", "b", "store/b-collection/dataset/shared.csv", "store/b-collection/state.json"),
-            ("special", "builder", "store/builder-collection/dataset/special.csv", "store/builder-collection/state.json"),
+            (
+                "special",
+                "builder",
+                "store/builder-collection/dataset/special.csv",
+                "store/builder-collection/state.json",
+            ),
             ("stray", None, None, None),
         ],
     )

@@ -1,5 +1,6 @@
 """Properties that small data does not show in results: where scratch data goes, and the shape of plans."""
 
+import re
 from unittest.mock import Mock
 
 import pytest
@@ -69,4 +70,4 @@ def test_measuring_features_reads_only_geometry_facts_and_shuffles_once(spark, s
 
 @pytest.mark.parametrize("name", ["issue_review_sample", "slice_transform_batch", "frequent_invalid_values"])
 def test_top_k_is_trimmed_before_the_shuffle(spark, small_source, capsys, name):
-    assert "Partial" in plan_of(JOBS[name](spark, small_source), capsys).split("WindowGroupLimit\nInput")[1].split("\n\n")[0]
+    assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, small_source), capsys))

@@ -82,7 +82,10 @@ def test_json_lines_agree_with_a_json_parser(spark):
 
     def document() -> str:
         records = [
-            {key: random.choice(["", 'a"\\\n', "é", None, None, " x "] * 4 + [1, {}]) for key in random.sample("abAB.", n)}
+            {
+                key: random.choice(["", 'a"\\\n', "é", None, None, " x "] * 4 + [1, {}])
+                for key in random.sample("abAB.", n)
+            }
             for n in random.choices(range(4), k=random.randint(0, 3))
         ]
         lines = [json.dumps(record, ensure_ascii=random.random() < 0.5) for record in records]

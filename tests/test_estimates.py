@@ -29,17 +29,26 @@ def test_distinct_counts_are_close_per_week_and_overall(spark, unruly_source):
 
 
 def test_stored_sketches_estimate_longer_periods(spark, source_of, output):
-    facts = [{"entity": 20_000 * week + i, "collected_at": at(7 * week), "value": ""} for week in range(3) for i in range(30_000)]
+    facts = [
+        {"entity": 20_000 * week + i, "collected_at": at(7 * week), "value": ""}
+        for week in range(3)
+        for i in range(30_000)
+    ]
     estimates.approx_entity_counts(spark, source_of(fact_store=facts), output)
-    two_weeks = estimate_counts(spark.read.parquet(f"{output}/weekly_sketch").where("week_start < '2025-01-13'")).first()
+    stored = spark.read.parquet(f"{output}/weekly_sketch")
+    two_weeks = estimate_counts(stored.where("week_start < '2025-01-13'")).first()
     assert (two_weeks.n_rows, two_weeks.approx_entities) == (60_000, pytest.approx(50_000, rel=0.03))
 
 
 @pytest.mark.parametrize("source_name", ["sample_source", "unruly_source"])
 def test_quantiles_are_values_of_about_the_right_rank(spark, request, source_name):
     source = request.getfixturevalue(source_name)
-    lists = "SELECT collection, name, list(value) FROM (UNPIVOT (FROM fetches WHERE ok) ON n_bytes, elapsed_ms) GROUP BY ALL"
-    values = {(collection, name): np.array(found) for collection, name, found in tuples(run_sql(source, statement(FETCHES, lists)))}
+    lists = """SELECT collection, name, list(value)
+               FROM (UNPIVOT (FROM fetches WHERE ok) ON n_bytes, elapsed_ms) GROUP BY ALL"""
+    values = {
+        (collection, name): np.array(found)
+        for collection, name, found in tuples(run_sql(source, statement(FETCHES, lists)))
+    }
     for row in estimates.approx_fetch_quantiles(spark, source).collect():
         found = values.pop((row.collection, row.measure))
         assert (row.n_values, row.max_value) == (len(found), found.max())
@@ -78,7 +87,8 @@ def test_a_failure_score_knows_nothing_of_its_own_instant_or_later(spark, source
 
 def test_durations_beat_the_median(spark, sample_source):
     usable = "transform_runs WHERE status = 'done' AND seconds_taken > 0 AND isfinite(seconds_taken)"
-    summary = f"SELECT median(seconds_taken) FILTER (started_at < {CUTOFF}), count_if(started_at >= {CUTOFF}) FROM {usable}"
+    summary = f"""SELECT median(seconds_taken) FILTER (started_at < {CUTOFF}), count_if(started_at >= {CUTOFF})
+                  FROM {usable}"""
     [(median, n_later)] = tuples(run_sql(sample_source, summary))
     rows = estimates.predict_transform_seconds(spark, sample_source).toPandas()
     error, baseline = (np.log(guess / rows.seconds_taken).abs().mean() for guess in (rows.predicted_seconds, median))
@@ -97,7 +107,8 @@ def test_suggested_categories_beat_the_commonest(spark, sample_source):
     rows = estimates.suggest_entity_category(spark, sample_source).toPandas()
     assert len(rows) == len(named) - len(training) and rows.suggested.isin(training.category).all()
     held_out = rows.dropna(subset="category")
-    assert (held_out.category == held_out.suggested).mean() > (held_out.category == training.category.mode()[0]).mean() + 0.3
+    baseline = (held_out.category == training.category.mode()[0]).mean()
+    assert (held_out.category == held_out.suggested).mean() > baseline + 0.3
 
 
 def test_unknown_words_get_the_commonest_category_and_no_training_gives_none(spark, source_of):
@@ -105,7 +116,9 @@ def test_unknown_words_get_the_commonest_category_and_no_training_gives_none(spa
     labels = [{"entity": i, "field": "category", "value": label} for i, label in enumerate(["farm", "home", "home"], 1)]
     suggested = estimates.suggest_entity_category(spark, source_of(fact_store=named + labels))
     assert_rows(suggested.select("entity", "suggested"), [(0, "home"), (4, "home")])
-    assert_rows(estimates.suggest_entity_category(spark, source_of(fact_store=named)).select("suggested"), [(None,)] * 5)
+    assert_rows(
+        estimates.suggest_entity_category(spark, source_of(fact_store=named)).select("suggested"), [(None,)] * 5
+    )
 
 
 def test_segments_are_tight_and_repeatable(spark, sample_source, configure):

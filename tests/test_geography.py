@@ -52,7 +52,9 @@ def test_boxes_of_any_size_meet_exactly_once(spark, spread_out):
         return boxes, rows.select(name, F.struct(*rows.columns[1:]).alias(f"{name}_box"))
 
     (lefts, left), (rights, right) = side("a"), side("b")
-    expected = [(a[0], b[0]) for a in lefts for b in rights if all(a[i] <= b[i + 1] and b[i] <= a[i + 1] for i in (1, 3))]
+    expected = [
+        (a[0], b[0]) for a in lefts for b in rights if all(a[i] <= b[i + 1] and b[i] <= a[i + 1] for i in (1, 3))
+    ]
     assert_rows(overlapping_boxes(left, "a_box", right, "b_box").select("a", "b"), expected)
 
 
@@ -70,7 +72,12 @@ def test_points_on_edges_corners_and_cell_borders_are_located_exactly(spark, sou
     source = source_of(
         organisation_rows=[{"organisation": f"o{i}", "boundary": boundary(steps[i % 4])} for i in range(24)],
         fact_store=[
-            {"entity": i, "field": "geometry", "value": f"POINT ({position(steps[i % 4])})", "organisation": f"o{i % 28}"}
+            {
+                "entity": i,
+                "field": "geometry",
+                "value": f"POINT ({position(steps[i % 4])})",
+                "organisation": f"o{i % 28}",
+            }
             for i in range(900)
         ],
     )
@@ -165,7 +172,9 @@ def test_each_kind_of_flaw_is_named_and_mended(spark):
         "POLYGON ((0 0, 1 0, 1 1": ("unreadable", False, False, False, None),
         "POLYGON ((0 0, 1 0, 1 91, 0 0))": ("unreadable", False, False, False, None),
     }
-    rows = frame(spark, "given string, geometry string", [(text, text) for text in [*cases, "POINT (1 1)", "n/a", None]])
+    rows = frame(
+        spark, "given string, geometry string", [(text, text) for text in [*cases, "POINT (1 1)", "n/a", None]]
+    )
     found = {
         row.given: (row.outcome, *row[2:5], row.geometry and sum(map(signed_area, rings_of(row.geometry))))
         for row in repair_geometries(rows).collect()
@@ -178,7 +187,9 @@ def test_random_tangles_become_valid_and_keep_their_inside(spark, read_shape):
 
     def tangle(digits: int) -> str:
         def ring() -> str:
-            return ", ".join(" ".join(f"{random.uniform(0, 5):.{digits}f}" for _ in "xy") for _ in range(random.randint(3, 9)))
+            return ", ".join(
+                " ".join(f"{random.uniform(0, 5):.{digits}f}" for _ in "xy") for _ in range(random.randint(3, 9))
+            )
 
         return "POLYGON ((" + "), (".join(ring() for _ in range(random.choice([1, 1, 2, 3]))) + "))"
 

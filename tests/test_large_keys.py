@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from acreline.operators.aggregates import add_up, tally
 from acreline.operators.graph import ancestors, connected_components, follow_links
-from acreline.operators.joins import add_up, salted_join, tally
+from acreline.operators.joins import salted_join
 from acreline.operators.ordered import with_preceding
 from tests.compare import assert_rows, bag, tuples
 from tests.tables import frame
@@ -16,14 +17,16 @@ from tests.tables import frame
 
 def test_blocks_give_the_same_as_one_window(spark, spread_out):
     random = Random(1)
-    data = [(random.choice(["hot"] * 6 + ["a", "z", None]), i, random.choice([None] * 300 + [1, -5])) for i in range(3000)]
+    data = [
+        (random.choice(["hot"] * 6 + ["a", "z", None]), i, random.choice([None] * 300 + [1, -5])) for i in range(3000)
+    ]
     rows = frame(spark, "key string, time bigint, amount bigint", random.sample(data, len(data)))
     last_known = F.when(F.col("amount").isNotNull(), F.col("time"))
     earlier = Window.partitionBy("key").orderBy("time").rowsBetween(Window.unboundedPreceding, -1)
     expected = rows.select("*", F.coalesce(F.sum("amount").over(earlier), F.lit(0)), F.max(last_known).over(earlier))
     actual = with_preceding(rows, ["key"], ["time"], sums={"total": F.col("amount")}, maxima={"known": last_known})
     assert bag(actual) == bag(expected)
-    shares = actual.groupBy("key", F.spark_partition_id()).agg(F.count("total") + F.count("known") * 0)
+    shares = actual.groupBy("key", F.spark_partition_id()).agg(F.sum("total"))
     assert len([share for share in tuples(shares) if share[0] == "hot"]) > 2
 
 
@@ -80,7 +83,9 @@ def test_components_agree_with_flood_filling(spark):
     assert_rows(found, [(*key, label) for key, label in labels.items()])
 
 
-@pytest.mark.parametrize("parents", [{i: i + 1 for i in range(37)}, {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 1, 6: 6, 7: None}])
+@pytest.mark.parametrize(
+    "parents", [{i: i + 1 for i in range(37)}, {0: 1, 1: 2, 2: 3, 3: 4, 4: 5, 5: 1, 6: 6, 7: None}]
+)
 def test_ancestors_reach_any_depth_and_count_once_on_loops(spark, parents):
     expected = set()
     for node, ancestor in parents.items():

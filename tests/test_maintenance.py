@@ -59,7 +59,7 @@ def test_compacting_keeps_every_row_and_leaves_the_source_alone(spark, unruly_so
     before = {path: path.read_bytes() for path in source.rglob("*.snappy.parquet")}
 
     summary = maintenance.compact_fact_table(spark, str(source), output, rows_per_file=200).collect()
-    assert bag(read_table(spark, output, "fact_store").fillna("", "dataset").select(facts.columns)) == bag(facts.union(facts))
+    assert bag(read_table(spark, output, "fact_store")) == bag(facts.union(facts))
     assert {path: path.read_bytes() for path in source.rglob("*.snappy.parquet")} == before
     assert sum(row.files_before for row in summary) == len(before)
     assert sum(row.files_after for row in summary) == len(list(Path(output).rglob("*.snappy.parquet")))

@@ -79,7 +79,7 @@ def test_other_programs_read_the_downloads_back_unchanged(spark, source_of, edit
     def read(download: str, reader) -> dict:
         found = {}
         for part in Path(output, "water-collection/dataset", download).glob("part-*"):
-            with part.open(newline="\n" if reader is not csv.DictReader else "", encoding="utf-8") as lines:
+            with part.open(newline="", encoding="utf-8") as lines:
                 found |= {int(row["entity"]): row["name"] for row in reader(lines)}
         return found
 

@@ -43,7 +43,13 @@ def test_a_stop_between_facts_and_issues_doubles_neither(spark, tmp_path, output
 
 def test_only_a_higher_ranking_fact_overwrites_across_deltas_and_snapshots(spark, tmp_path, output, monkeypatch):
     monkeypatch.setattr(ingest, "VALUE_DELTAS_PER_SNAPSHOT", 2)
-    for value, year, current in [("a", 2020, "a"), ("b", 2022, "b"), ("c", None, "b"), ("d", 2021, "b"), ("e", 2023, "e")]:
+    for value, year, current in [
+        ("a", 2020, "a"),
+        ("b", 2022, "b"),
+        ("c", None, "b"),
+        ("d", 2021, "b"),
+        ("e", 2023, "e"),
+    ]:
         deliver(tmp_path, "fact_store", [{"value": value, "entry_date": year and date(year, 1, 1)}] * 2)
         assert_rows(jobs.stream_entity_upserts(spark, str(tmp_path), output).select("value"), [(current,)])
 
@@ -78,4 +84,6 @@ def test_a_run_may_arrive_before_its_fetch(spark, tmp_path, output):
     waiting = ("ponds", "waiting", at(0), None, None, True)
     assert_rows(jobs.stream_transform_lag(spark, str(tmp_path), output), [waiting])
     deliver(tmp_path, "fetch_log", [{"fetch_id": 2, "status": 200, "fetched_at": at(1)}])
-    assert_rows(jobs.stream_transform_lag(spark, str(tmp_path), output), [waiting, ("ponds", "r1", at(1), at(2), 86400, False)])
+    assert_rows(
+        jobs.stream_transform_lag(spark, str(tmp_path), output), [waiting, ("ponds", "r1", at(1), at(2), 86400, False)]
+    )

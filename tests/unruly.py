@@ -10,7 +10,7 @@ import json
 from datetime import date
 from random import Random
 
-from acreline.model import FIELD_TYPES, FIELDS
+from acreline.model import FIELDS, FIELD_TYPES
 from tests.tables import at
 
 DATASETS = ["plot-outline", "plot-outline", "ponds", "Ponds", "007", "é 🌳 a=b%20c", "x/y: *", "", "consolidated"]
@@ -30,7 +30,21 @@ AREAS = [
 ]
 POINTS = [f"POINT ({place})" for place in ("0 0", "0.07 0.07", "0.05 0.07", "0.2 0.2", "0.05 0.28", "-180 -90")]
 VALUES = {
-    "text": ["Mill", "mill", "MILL ", "TBC", "tbc", "É", "é", "ﬁ", "🌳", 'a,"b"\\', "two\r\nlines\rand\nmore", "\xa0", "#x"],
+    "text": [
+        "Mill",
+        "mill",
+        "MILL ",
+        "TBC",
+        "tbc",
+        "É",
+        "é",
+        "ﬁ",
+        "🌳",
+        'a,"b"\\',
+        "two\r\nlines\rand\nmore",
+        "\xa0",
+        "#x",
+    ],
     "integer": ["1", "2", "3", "04", "5", "6", "-0", "99", "+1", "1.0", "１", "9" * 18, "9" * 19, "3\n"],
     "decimal": ["1", "0.5", "-12.345678", ".5", "5.", "1e3", "0.1234567", "9" * 12 + ".5", "9" * 13],
     "date": ["2024-02-29", "2023-02-29", "0001-01-01", "0000-01-01", "1500-02-28", "9999-12-31", "2024-1-1", "2024"],
@@ -78,7 +92,14 @@ STATES = [
     "[{}]",
     "",
 ]
-ATTRIBUTES = [None, "{}", '{"seats": 12, "website": ""}', '{"Remit": "a", "remit": null}', '{"seats": "1"', '{"seats": "1"} x']
+ATTRIBUTES = [
+    None,
+    "{}",
+    '{"seats": 12, "website": ""}',
+    '{"Remit": "a", "remit": null}',
+    '{"seats": "1"',
+    '{"seats": "1"} x',
+]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
@@ -141,7 +162,12 @@ def tables(seed: int) -> dict[str, list[dict]]:
         elapsed_ms=[None, 5, 50],
     )
     fetches += [{"status": 200, "resource": f"daily {i}", "fetched_at": pick(TIMES)} for i in range(70)]
-    lookup = {"dataset": DATASETS, "organisation": ORGANISATIONS, "reference": VALUES["text"], "entity": ["1", " 01", "2", ""]}
+    lookup = {
+        "dataset": DATASETS,
+        "organisation": ORGANISATIONS,
+        "reference": VALUES["text"],
+        "entity": ["1", " 01", "2", ""],
+    }
     sheets = [sheet(rows(150, **lookup)) for _ in range(4)] + [text.decode(errors="replace") for text in DAMAGED]
     patches = [sheet([dict.fromkeys(names, "v")]) for names in (["path", "a.b", "`"], ["row_no", "a b", "x" * 200])]
     folders = ["tables/a", "tables/a", "tables/a/d=1", "tables/b", "tables/_c", "tables//d", "tables/a/_x", "tables"]
