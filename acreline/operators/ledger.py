@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from acreline.model import RESOURCE_KEY
 from acreline.operators.aggregates import add_up, aggregate_by, tally
 from acreline.operators.fetches import first_seen, succeeded
+from acreline.operators.joins import splittable
 from acreline.operators.settings import with_settings
 
 
@@ -32,7 +33,7 @@ def attempts(runs: DataFrame) -> DataFrame:
 
 def select_incremental(resources: DataFrame, runs: DataFrame, force: Column | bool = False) -> DataFrame:
     """Keep the rows whose (dataset, resource) is not done yet, and those for which ``force`` is true."""
-    done = done_resources(runs).toDF("_dataset", "_resource")
+    done = splittable(done_resources(runs)).toDF("_dataset", "_resource")
     same = (F.col("dataset") == F.col("_dataset")) & (F.col("resource") == F.col("_resource"))
     return resources.join(done, same & ~F.lit(force), "left_anti")
 

@@ -21,18 +21,19 @@ def open_database(spark: SparkSession, url: str | None, output: str) -> "Databas
     """The database at ``url``, else the one in the session's settings, else an embedded one in ``output``.
 
     The embedded database is Derby, which comes with Spark and needs no server. Only its own process can see it,
-    so a job on a cluster has to name a database that all executors can reach.
+    so a job on a cluster has to name another. If ``output`` is not on a local disk, it is kept in memory.
     """
     url = url or spark.conf.get(URL_SETTING, None)
     if url:
         return Database(spark, url)
-    folder = files.qualified(spark, output)
-    if not (is_single_process(spark) and folder.startswith("file:")):
-        raise ValueError(f"an embedded database needs local mode and a local output folder; set {URL_SETTING}")
-    folder = folder.removeprefix("file:")
-    files.write_text(spark, f"{output}/database/README.txt", "An embedded Derby database; open it over JDBC.\n")
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/database/derby.log")
-    return Database(spark, f"jdbc:derby:{folder}/database/serving;create=true")
+    if not is_single_process(spark):
+        raise ValueError(f"executors cannot reach an embedded database; name a shared one in {URL_SETTING}")
+    folder = files.qualified(spark, f"{output}/database")
+    # Derby would otherwise keep a log in the working directory. Its errors reach the job as exceptions anyway.
+    quiet = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.getProperties().putIfAbsent(*quiet)
+    name = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{files.path_segment(folder)}"
+    return Database(spark, f"jdbc:derby:{name};create=true")
 
 
 class Database:

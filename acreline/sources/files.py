@@ -29,6 +29,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def any_data_file(spark: SparkSession, folder: str) -> str | None:
+    """The path of one visible file in a folder, found without listing them all."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not (name := entries.next().getPath().getName()).startswith(("_", ".")):
+            return f"{folder}/{name}"
+    return None
+
+
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files that match a glob pattern, hidden ones included."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or [] if status.isFile()]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small file at exactly this path."""
     file_system, location = _locate(spark, path)

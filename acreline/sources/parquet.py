@@ -5,7 +5,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from acreline.sources import files
 from acreline.sources.scratch import materialize
@@ -14,17 +14,20 @@ ROWS_PER_FILE = 1_000_000
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.range(1).select(F.inline(F.lit(None).cast(ArrayType(as_struct(schema))))).limit(0)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str, by: Sequence[str] = ()) -> DataFrame:
     """Read a table that has one folder per value of the ``by`` columns. A table never written is empty."""
-    empty = empty_table(spark, schema)
     if not files.exists(spark, path):
-        return empty
+        return empty_table(spark, schema)
     rows = spark.read.schema(schema).parquet(path)
-    return restore_empty_names(rows, by).select(empty.columns) if by else rows
+    return restore_empty_names(rows, by).select(as_struct(schema).names) if by else rows
 
 
 def restore_empty_names(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -48,9 +51,9 @@ def append_new(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
 
 
 def stored_datasets(spark: SparkSession, path: str) -> dict[str, str]:
-    """The datasets that a table has a folder for, with the name of that folder."""
+    """The datasets that a table has a folder for, with the path of that folder."""
     folders = [name for name in files.list_names(spark, path) if name.startswith("dataset=")]
-    names = {unquote(folder.removeprefix("dataset=")): folder for folder in folders}
+    names = {unquote(folder.removeprefix("dataset=")): f"{path}/{folder}" for folder in folders}
     return {"" if name == NULL_FOLDER else name: folder for name, folder in names.items()}
 
 
@@ -63,16 +66,18 @@ def write_dataset(
     Rebalancing gathers small datasets into one file each and shares large ones among tasks.
     """
     spark, by = rows.sparkSession, ["dataset", *then_by]
-    earlier = [folder for name, folder in stored_datasets(spark, path).items() if name in datasets]
-    old_files = set(read_stored(spark, path, rows.schema).inputFiles()) if earlier else set()
+    folders = [folder for name, folder in stored_datasets(spark, path).items() if name in datasets]
+    for _ in then_by:
+        folders = [f"{folder}/{name}" for folder in folders for name in files.list_names(spark, folder)]
+    old_files = {folder: files.any_data_file(spark, folder) for folder in folders}
+
     writer = (rows.hint("rebalance", *by) if rebalance else rows).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=by)
-    if earlier:
-        # A dynamic overwrite passes over folders that get no rows; they are known by their surviving files.
-        survivors = old_files.intersection(read_stored(spark, path, rows.schema).inputFiles())
-        for leaf in {tuple(unquote(uri).split("/")[-len(by) - 1 : -1]) for uri in survivors}:
-            if leaf[0] in earlier:
-                empty_table(spark, rows.schema).drop(*by).write.parquet("/".join([path, *leaf]), mode="overwrite")
+
+    # A dynamic overwrite passes over folders that get no rows. They are those in which an old file survives.
+    for folder, old_file in old_files.items():
+        if old_file and files.exists(spark, old_file):
+            empty_table(spark, rows.schema).drop(*by).write.parquet(folder, mode="overwrite")
 
 
 def compact_table(

@@ -1,5 +1,8 @@
 """Readers for a job's input: the stored tables, and the folders of real files that some of them stand for."""
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -44,16 +47,25 @@ def _stream_reader(spark: SparkSession) -> DataStreamReader:
 
 
 def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*", stream: bool = False) -> DataFrame:
-    """Every file below a folder as (path, landed_at, content), with the path relative to the folder.
-
-    Spark does not list files that are empty or whose name starts with '_' or '.'.
-    """
+    """Every visible, non-empty file below a folder as (path, landed_at, content), the path relative to the folder."""
     reader = (_stream_reader(spark) if stream else spark.read).format("binaryFile").schema(_FILE_SCHEMA)
     found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    prefix = files.qualified(spark, folder).rstrip("/") + "/"
-    return found.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"), F.col("modificationTime").alias("landed_at"), "content"
-    )
+    path = F.substr("path", F.lit(len(_prefix(spark, folder)) + 1))
+    return found.select(path.alias("path"), F.col("modificationTime").alias("landed_at"), "content")
+
+
+def overlooked_files(found: DataFrame, folder: str, depth: int) -> DataFrame:
+    """The files that ``read_folder`` passes over, without content: empty ones, and hidden ones at ``depth``."""
+    spark, prefix = found.sparkSession, _prefix(found.sparkSession, folder)
+    hidden = files.matching(spark, prefix + "*/" * depth + "[_.]*")
+    listed = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
+    paths = pa.array([path.removeprefix(prefix) for path in hidden + listed], pa.string())
+    unread = spark.createDataFrame(pa.table({"path": paths})).join(found, "path", "left_anti")
+    return unread.withColumn("content", F.lit(b""))
+
+
+def _prefix(spark: SparkSession, folder: str) -> str:
+    return files.qualified(spark, folder).rstrip("/") + "/"
 
 
 def read_files(spark: SparkSession, source: str, table: str, folder: str | None, name_pattern: str = "*") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from acreline.sources import files
-from acreline.sources.parquet import empty_table
+from acreline.sources.parquet import as_struct, empty_table
 
 
 class VersionedTable:
@@ -18,7 +18,7 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = as_struct(schema)
         self._listed: dict[tuple[int, ...], DataFrame] = {}
 
     def versions(self) -> list[int]:

@@ -18,10 +18,7 @@ from acreline.operators.ledger import select_incremental
 from acreline.operators.transform import transform_records
 from acreline.sources.scratch import materialize
 from acreline.sources.versions import VersionedTable
-from acreline.streaming.sinks import drain, keep_merged
-
-# The table of current values is as large as the facts' keys, so it is rewritten only now and then.
-VALUE_DELTAS_PER_SNAPSHOT = 16
+from acreline.streaming.sinks import LARGE_TABLE_FOLD, drain, keep_merged
 
 
 def stream_resources(files: DataFrame, output: str) -> DataFrame:
@@ -42,12 +39,7 @@ def stream_transform(records: DataFrame, runs: DataFrame, output: str) -> DataFr
     knows by their hash.
     """
     spark, path = records.sparkSession, f"{output}/transformed"
-    fresh = (
-        select_incremental(records, runs)
-        .withColumn("digest", F.unhex(digest(*records.columns)))
-        .dropDuplicates(["digest"])
-        .drop("digest")
-    )
+    fresh = records.withColumn("digest", F.unhex(digest(*records.columns))).dropDuplicates(["digest"]).drop("digest")
 
     def contents(rows: DataFrame) -> dict[str, DataFrame]:
         outcomes, is_fact = transform_records(rows), F.col("outcome") == "fact"
@@ -58,7 +50,7 @@ def stream_transform(records: DataFrame, runs: DataFrame, output: str) -> DataFr
 
     def append(increment: DataFrame, number: int) -> None:
         """Each table takes an increment once, under its number, however often it is delivered."""
-        made = contents(materialize(increment))
+        made = contents(materialize(select_incremental(increment, runs)))
         missing = [name for name, table in tables.items() if number not in table.versions()]
         run_together(spark, {name: partial(tables[name].write, made[name], number) for name in missing})
 
@@ -75,4 +67,4 @@ def stream_transform(records: DataFrame, runs: DataFrame, output: str) -> DataFr
 def stream_current_values(facts: DataFrame, output: str) -> DataFrame:
     """Keep the winning fact of every (dataset, entity, field). A fact that ranks lower overwrites nothing."""
     candidates = facts.select(*FIELD_KEY, "value", *PRECEDENCE)
-    return keep_merged(candidates, f"{output}/current_value", current_values, VALUE_DELTAS_PER_SNAPSHOT)
+    return keep_merged(candidates, f"{output}/current_value", current_values, LARGE_TABLE_FOLD)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from acreline.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, seconds_between, utc_date
 from acreline.model import RESOURCE_KEY
-from acreline.operators.aggregates import add_up
+from acreline.operators.aggregates import add_up, union_all
 from acreline.operators.fetches import FETCH_ORDER, in_fetch_order, succeeded
 from acreline.operators.joins import splittable
 from acreline.operators.ledger import is_done
-from acreline.streaming.sinks import keep_merged
+from acreline.streaming.sinks import LARGE_TABLE_FOLD, keep_merged
 
 LATE_AFTER_SECONDS = SECONDS_PER_DAY
 OVERDUE_AFTER_SECONDS = SECONDS_PER_DAY
@@ -78,7 +78,7 @@ def stream_transform_lags(log: DataFrame, runs: DataFrame, output: str) -> DataF
     def earliest(times: DataFrame) -> DataFrame:
         return times.groupBy(RESOURCE_KEY).agg(*[F.min(name).alias(name) for name in ("first_seen", "transformed_at")])
 
-    times = keep_merged(fetched.unionByName(done, allowMissingColumns=True), f"{output}/transform_lag", earliest)
+    times = keep_merged(union_all([fetched, done]), f"{output}/transform_lag", earliest, LARGE_TABLE_FOLD)
     return (
         times.where(F.col("first_seen").isNotNull())
         .withColumn("lag_seconds", seconds_between("first_seen", "transformed_at"))

@@ -7,13 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from acreline.sources.versions import VersionedTable
 
+# A table that grows with the data is rewritten only once in this many increments.
+LARGE_TABLE_FOLD = 16
+
 
 def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     """Process all that has arrived, then stop. The next call goes on from the checkpoint."""
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def skip(increment: DataFrame) -> None:
+def _skip(increment: DataFrame) -> None:
     """Pass over an increment that is already stored. It is still evaluated, since that is what saves its state."""
     increment.write.format("noop").mode("overwrite").save()
 
@@ -34,7 +37,7 @@ class UpsertTable:
     def upsert(self, increment: DataFrame, number: int) -> None:
         snapshot, deltas = self._parts()
         if number <= max(snapshot + deltas, default=-1):
-            skip(increment)
+            _skip(increment)
         elif len(deltas) + 1 < self.fold_every:
             self._deltas.write(self.merge(increment), number)
         else:

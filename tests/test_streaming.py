@@ -42,7 +42,7 @@ def test_a_stop_between_facts_and_issues_doubles_neither(spark, tmp_path, output
 
 
 def test_only_a_higher_ranking_fact_overwrites_across_deltas_and_snapshots(spark, tmp_path, output, monkeypatch):
-    monkeypatch.setattr(ingest, "VALUE_DELTAS_PER_SNAPSHOT", 2)
+    monkeypatch.setattr(ingest, "LARGE_TABLE_FOLD", 2)
     for value, year, current in [
         ("a", 2020, "a"),
         ("b", 2022, "b"),
