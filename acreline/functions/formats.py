@@ -74,5 +74,16 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(trim(text).startswith("{") & (second == marker), F.lit(False))
 
 
+def json_member(members: Column, name: Column) -> Column:
+    """The value under a name in a map that was read from JSON. Of a repeated name the last value holds."""
+    place = F.array_position(F.reverse(F.map_keys(members)), name).cast("int")
+    return F.get(F.reverse(F.map_values(members)), place - 1)
+
+
+def holds_only_integers(compact_object: Column) -> Column:
+    """Whether every value of a JSON object, written without spaces, is null or an integer of up to 18 digits."""
+    return compact_object.rlike(rf"\A\{{(?:{_JSON_STRING}:(?:-?[0-9]{{1,18}}|null),?)*+\}}\z")
+
+
 def has_repeats(items: Column) -> Column:
     return F.size(F.array_distinct(items)) < F.size(items)

@@ -9,6 +9,7 @@ from acreline.functions.tiles import map_x, map_y, tile_index, tiles_across
 from acreline.model import ENTITY_KEY
 from acreline.operators.aggregates import dataset_last
 from acreline.operators.tiles import MAX_ZOOM, map_box, tiles_between, with_zooms
+from acreline.session import shuffle_width
 from acreline.sources.scratch import materialize
 
 # A tile is EXTENT units wide. Positions snap to every GRID-th unit, half a pixel of a 512-pixel tile.
@@ -50,6 +51,7 @@ def _simplify(features: DataFrame, max_zoom: int) -> DataFrame:
     rings = (
         features.select(*ENTITY_KEY, F.posexplode(geometry.polygons(F.col("geometry"))).alias("part", "text"))
         .select(*ENTITY_KEY, "part", F.posexplode(geometry.rings(text)).alias("ring_no", "text"))
+        .repartition(shuffle_width(features.sparkSession), *ENTITY_KEY, "part")
         .withColumns({"ring": projected, **map_box(text)})
     )
     extent = F.greatest(F.col("east") - F.col("west"), F.col("south") - F.col("north"))
@@ -75,7 +77,7 @@ def _cut(rings: DataFrame) -> DataFrame:
             .withColumn("ring", F.when(_units(F.col(high)) > end, cut_ring(ring, axis, end, False)).otherwise(ring))
         )
 
-    columns = along(rings, "x", "west", "east").repartition(*ENTITY_KEY, "z", "x")
+    columns = along(rings, "x", "west", "east").repartition(shuffle_width(rings.sparkSession), *ENTITY_KEY, "z", "x")
     return along(columns, "y", "north", "south").withColumn("ring", without_repeats(ring))
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acreline.session import shuffle_width
 from acreline.sources.scratch import materialize
 
 ROWS_PER_SALT = 2_000
@@ -42,8 +43,6 @@ def salted_join(left: DataFrame, right: DataFrame, keys: list[str], rows_per_sal
     parts = F.coalesce("_parts", F.lit(1))
     dealt = left.join(frequent, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), parts))
     copied = right.join(frequent, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    # A stated number of partitions keeps adaptive execution from merging the small parts again.
-    width = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = [*keys, "_salt"]
+    width, salted = shuffle_width(left.sparkSession), [*keys, "_salt"]
     sides = [side.drop("_parts").repartition(width, *salted) for side in (dealt, copied)]
     return sides[0].join(sides[1], salted).drop("_salt")

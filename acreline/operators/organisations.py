@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acreline.functions.formats import is_json_object
+from acreline.functions.formats import is_json_object, json_member
 from acreline.functions.text import non_empty
 from acreline.operators.aggregates import total, union_all
 from acreline.operators.graph import ancestors
@@ -34,7 +34,8 @@ def with_attributes(rows: DataFrame, names: Sequence[str] = tuple(PACKAGE_ATTRIB
     """Replace the JSON object in ``attributes`` by a text column per name, all null if it is broken."""
     text = F.col("attributes")
     parsed = rows.withColumn("attributes", F.when(is_json_object(text), F.from_json(text, "map<string,string>")))
-    return parsed.withColumns({name: F.col("attributes")[name] for name in names}).drop("attributes")
+    members = {name: json_member(F.col("attributes"), F.lit(name)) for name in names}
+    return parsed.withColumns(members).drop("attributes")
 
 
 def family_quality(rows: DataFrame, facts: DataFrame, issues: DataFrame) -> DataFrame:

@@ -17,25 +17,6 @@ def quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
 
 
-def open_database(spark: SparkSession, url: str | None, output: str) -> "Database":
-    """The database at ``url``, else the one in the session's settings, else an embedded one in ``output``.
-
-    The embedded database is Derby, which comes with Spark and needs no server. Only its own process can see it,
-    so a job on a cluster has to name another. If ``output`` is not on a local disk, it is kept in memory.
-    """
-    url = url or spark.conf.get(URL_SETTING, None)
-    if url:
-        return Database(spark, url)
-    if not is_single_process(spark):
-        raise ValueError(f"executors cannot reach an embedded database; name a shared one in {URL_SETTING}")
-    folder = files.qualified(spark, f"{output}/database")
-    # Derby would otherwise keep a log in the working directory. Its errors reach the job as exceptions anyway.
-    quiet = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    spark._jvm.System.getProperties().putIfAbsent(*quiet)
-    name = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{files.path_segment(folder)}"
-    return Database(spark, f"jdbc:derby:{name};create=true")
-
-
 class Database:
     """Loads go to a staging table in parallel and reach readers in one transaction, whole or not at all."""
 
@@ -44,6 +25,7 @@ class Database:
         self.url = url
         self.writers = writers
         self.readers = readers
+        self._is_derby = url.startswith("jdbc:derby")
 
     def replace_table(self, rows: DataFrame, table: str, name_columns: Sequence[str] = ()) -> None:
         """Create the table from the rows' schema, in place of any earlier one.
@@ -51,7 +33,7 @@ class Database:
         Text has no length limit, except in ``name_columns``: never-null names that the database must compare.
         """
         staging = self._stage(rows, table, name_columns)
-        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby") else "ALTER TABLE {} RENAME TO {}"
+        rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
         with self._transaction() as connection:
             if _has_table(connection, table):
                 _execute(connection, f"DROP TABLE {quoted(table)}")
@@ -78,7 +60,9 @@ class Database:
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table, in parallel if ``split_by`` names a never-null integer column."""
         parts = split_by and [f"ABS(MOD({quoted(split_by)}, {self.readers})) = {i}" for i in range(self.readers)]
-        return self.spark.read.jdbc(self.url, quoted(table), predicates=parts, properties={"fetchsize": "10000"})
+        # Derby cannot compare text of unlimited length, so Spark applies the filters itself there.
+        options = {"fetchsize": "10000", "pushDownPredicate": str(not self._is_derby)}
+        return self.spark.read.jdbc(self.url, quoted(table), predicates=parts, properties=options)
 
     def query(self, sql: str) -> DataFrame:
         """The result of a query that the database itself runs."""
@@ -115,6 +99,30 @@ class Database:
                 raise
 
 
+def shared_database(spark: SparkSession, url: str | None) -> Database | None:
+    """The database at ``url``, else the one in the session's settings, if there is either."""
+    url = url or spark.conf.get(URL_SETTING, None)
+    return Database(spark, url) if url else None
+
+
+def open_database(spark: SparkSession, url: str | None, output: str) -> Database:
+    """The shared database, or else an embedded one in ``output``.
+
+    The embedded database is Derby, which comes with Spark and needs no server. Only its own process can see it,
+    so a job on a cluster has to name another. If ``output`` is not on a local disk, it is kept in memory.
+    """
+    if database := shared_database(spark, url):
+        return database
+    if not is_single_process(spark):
+        raise ValueError(f"executors cannot reach an embedded database; name a shared one in {URL_SETTING}")
+    folder = files.qualified(spark, f"{output}/database")
+    # Derby would otherwise keep a log in the working directory. Its errors reach the job as exceptions anyway.
+    quiet = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.getProperties().putIfAbsent(*quiet)
+    name = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{files.path_segment(folder)}"
+    return Database(spark, f"jdbc:derby:{name};create=true")
+
+
 def _execute(connection, sql: str, *parameters: str) -> None:
     with closing(connection.prepareStatement(sql)) as statement:
         for place, parameter in enumerate(parameters, start=1):

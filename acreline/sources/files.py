@@ -1,4 +1,4 @@
-"""Small files and folder listings on whichever file system a path names. Nothing here deletes."""
+"""Small files and folder listings on whichever file system a path names."""
 
 from urllib.parse import quote
 
@@ -55,6 +55,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application has just made removed when the application ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def path_segment(name: str) -> str:
     """A name from the data as one visible path segment, so that it cannot lead out of its folder."""
     encoded = quote(name, safe="")

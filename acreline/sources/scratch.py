@@ -8,6 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from acreline.session import is_single_process
+from acreline.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_COLLECTED_ROWS = 100_000
@@ -34,12 +35,13 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder and read them from there.
+    """Compute the rows once into the shared folder and read them from there, until the application ends.
 
     This cuts their lineage, fixes anything non-deterministic in them and shows the planner their true size.
     """
     path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    files.discard_at_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -41,6 +41,7 @@ def test_state_documents_are_judged_strictly(spark, source_of):
     documents = {
         '{"transform_count_by_dataset": {"d0": -4, "x": null}}': ("ok", -4),
         '{\n "note": 1,\n "note": 2,\n "transform_count_by_dataset": {"d1": 9007199254740993}\n}': ("ok", 2**53 + 1),
+        '{"transform_count_by_dataset": {"d2": 1, "d2": 2, "\\":\\n": 3}}': ("ok", 2),
         '{"transform_count_by_dataset": {"d0": 5}}': ("ok", 0),
         '{"transform_count_by_dataset": null}': ("ok", 0),
         '{"Transform_Count_By_Dataset": 7}': ("ok", 0),
@@ -48,6 +49,9 @@ def test_state_documents_are_judged_strictly(spark, source_of):
         '{"transform_count_by_dataset": {"x": "1"}}': ("malformed", None),
         '{"transform_count_by_dataset": {"x": true}}': ("malformed", None),
         '{"transform_count_by_dataset": "{}"}': ("malformed", None),
+        '{"transform_count_by_dataset": {"x": 1e2}}': ("malformed", None),
+        '{"transform_count_by_dataset": {"x": {}}}': ("malformed", None),
+        '{"transform_count_by_dataset": ""}': ("malformed", None),
         '{"transform_count_by_dataset": []}': ("malformed", None),
         '{"transform_count_by_dataset": {}': ("malformed", None),
         "{} {}": ("malformed", None),

@@ -98,7 +98,9 @@ def test_the_database_keeps_types_nulls_and_long_text(spark, source_of, output):
     table = publishing.load_dataset_database(spark, source, output, table='my "table"')
     assert bag(table) == once
     assert_rows(table.select("name", "notes"), [(value, None) for value in AWKWARD])
-    assert_rows(table.where("entity = 0").select(*typed), [(date(1, 1, 1), None, -7, Decimal(typed["hectares"]))])
+    assert_rows(
+        table.where(table.name == AWKWARD[0]).select(*typed), [(date(1, 1, 1), None, -7, Decimal(typed["hectares"]))]
+    )
 
 
 def test_a_reload_replaces_one_dataset_and_refuses_unknown_names(spark, edition, output):
