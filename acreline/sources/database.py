@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +27,8 @@ class Database:
         self.writers = writers
         self.readers = readers
         self._is_derby = url.startswith("jdbc:derby")
+        # Tables are filled side by side, but created and swapped in turn, which cannot deadlock on the catalog.
+        self._turn = Lock()
 
     def replace_table(self, rows: DataFrame, table: str, name_columns: Sequence[str] = ()) -> None:
         """Create the table from the rows' schema, in place of any earlier one.
@@ -71,12 +74,14 @@ class Database:
     def _stage(self, rows: DataFrame, table: str, name_columns: Sequence[str]) -> str:
         """Fill a staging table. A task that is lost after its commit runs again, so the rows are counted."""
         staging, expected = quoted(f"{table}__staging"), rows.count()
-        writer = rows.write.options(numPartitions=self.writers, batchsize=2_000)
+        creator = rows.limit(0).write
         if name_columns:
             types = ", ".join(f"{name} VARCHAR({MAX_NAME_LENGTH})" for name in name_columns)
-            writer = writer.option("createTableColumnTypes", types)
+            creator = creator.option("createTableColumnTypes", types)
         for _ in range(STAGING_ATTEMPTS):
-            writer.jdbc(self.url, staging, mode="overwrite")
+            with self._turn:
+                creator.jdbc(self.url, staging, mode="overwrite")
+            rows.write.options(numPartitions=self.writers, batchsize=2_000).jdbc(self.url, staging, mode="append")
             if self._count(staging) == expected:
                 return staging
         raise RuntimeError(f"could not stage exactly {expected} rows for the table {table}")
@@ -89,7 +94,7 @@ class Database:
 
     @contextmanager
     def _transaction(self) -> Iterator:
-        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
+        with self._turn, closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.url)) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection

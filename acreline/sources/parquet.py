@@ -1,4 +1,4 @@
-"""Writers for Parquet tables. Each returns the table as read back, so that results describe what was stored."""
+"""Parquet tables. Writers of whole tables return them as read back, so that results describe what was stored."""
 
 from collections.abc import Collection, Sequence
 from urllib.parse import unquote
@@ -85,8 +85,8 @@ def compact_table(
 ) -> DataFrame:
     """Rewrite a table with one folder per dataset at ``target``, in about as few files as the row limit allows.
 
-    The source is only read. Rows are dealt to files by their place in the scan, not by their content, so many
-    copies of one row cannot pile up in one task, and a retried task deals them the same way.
+    The source is only read, and the target must be new. Rows are dealt to files by their place in the scan, not by
+    their content, so many copies of one row cannot pile up in one task, and a retried task deals them the same way.
     """
     old, new = (files.qualified(spark, folder) + "/" for folder in (path, target))
     if old.startswith(new) or new.startswith(old):
@@ -99,5 +99,5 @@ def compact_table(
         .repartition("dataset", F.pmod(F.xxhash64("_place"), "_files"))
         .select(rows.columns)
     )
-    dealt.write.option("maxRecordsPerFile", rows_per_file).parquet(target, mode="overwrite", partitionBy="dataset")
+    dealt.write.option("maxRecordsPerFile", rows_per_file).parquet(target, partitionBy="dataset")
     return read_stored(spark, target, schema, ["dataset"])

@@ -121,9 +121,9 @@ def test_rows_that_a_retried_task_wrote_twice_never_reach_readers(spark, output,
     write, loads = DataFrameWriter.jdbc, []
 
     def write_twice(writer, url, table, mode):
-        loads.append(write(writer, url, table, mode))
-        if len(loads) <= faulty_loads:
-            write(writer, url, table, "append")
+        write(writer, url, table, mode)
+        if mode == "append" and len(loads) < faulty_loads:
+            loads.append(write(writer, url, table, mode))
 
     with patch.object(DataFrameWriter, "jdbc", write_twice):
         if expected == "new":
