@@ -5,13 +5,16 @@ from contextlib import closing, contextmanager
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from acreline.session import is_single_process
 from acreline.sources import files
+from acreline.sources.scratch import collect_small
 
 URL_SETTING = "spark.acreline.database.url"
 MAX_NAME_LENGTH = 2000
 STAGING_ATTEMPTS = 3
+PART = "_staged_part"
 
 
 def quoted(identifier: str) -> str:
@@ -72,19 +75,43 @@ class Database:
         return self.spark.read.format("jdbc").options(url=self.url, query=sql).load()
 
     def _stage(self, rows: DataFrame, table: str, name_columns: Sequence[str]) -> str:
-        """Fill a staging table. A task that is lost after its commit runs again, so the rows are counted."""
-        staging, expected = quoted(f"{table}__staging"), rows.count()
-        creator = rows.limit(0).write
-        if name_columns:
-            types = ", ".join(f"{name} VARCHAR({MAX_NAME_LENGTH})" for name in name_columns)
-            creator = creator.option("createTableColumnTypes", types)
+        """Fill a staging table with exactly the rows, which must come from a stored table.
+
+        Each task is one transaction, but one that is lost after its commit runs again and doubles its rows.
+        """
+        staging = quoted(f"{table}__staging")
+        self._create(rows, staging, name_columns)
+        self._append(rows, staging)
+        if self._count(staging) != rows.count():
+            self._stage_in_parts(rows, staging, name_columns)
+        return staging
+
+    def _stage_in_parts(self, rows: DataFrame, staging: str, name_columns: Sequence[str]) -> None:
+        """The slower way for when tasks are being lost: mark each row with its part, and redo only doubled parts."""
+        marked = pending = rows.withColumn(PART, F.spark_partition_id())
+        expected = dict(collect_small(marked.groupBy(PART).count(), "parts"))
+        counts = f"SELECT {quoted(PART)}, COUNT(*) AS n FROM {staging} GROUP BY {quoted(PART)}"
+        self._create(marked, staging, name_columns)
         for _ in range(STAGING_ATTEMPTS):
-            with self._turn:
-                creator.jdbc(self.url, staging, mode="overwrite")
-            rows.write.options(numPartitions=self.writers, batchsize=2_000).jdbc(self.url, staging, mode="append")
-            if self._count(staging) == expected:
-                return staging
-        raise RuntimeError(f"could not stage exactly {expected} rows for the table {table}")
+            self._append(pending, staging)
+            found = dict(collect_small(self.query(counts), "parts"))
+            wrong = [part for part in expected if found.get(part) != expected[part]]
+            with self._transaction() as connection:
+                if not wrong:
+                    _execute(connection, f"ALTER TABLE {staging} DROP COLUMN {quoted(PART)}")
+                    return
+                _execute(connection, f"DELETE FROM {staging} WHERE {quoted(PART)} IN ({', '.join(map(str, wrong))})")
+            pending = marked.where(F.col(PART).isin(wrong))
+        raise RuntimeError(f"could not stage the parts {wrong} of {staging} exactly once")
+
+    def _create(self, rows: DataFrame, quoted_table: str, name_columns: Sequence[str]) -> None:
+        types = ", ".join(f"{name} VARCHAR({MAX_NAME_LENGTH})" for name in name_columns)
+        writer = rows.limit(0).write.options(**({"createTableColumnTypes": types} if types else {}))
+        with self._turn:
+            writer.jdbc(self.url, quoted_table, mode="overwrite")
+
+    def _append(self, rows: DataFrame, quoted_table: str) -> None:
+        rows.write.options(numPartitions=self.writers, batchsize=2_000).jdbc(self.url, quoted_table, mode="append")
 
     def _count(self, quoted_table: str) -> int:
         with self._transaction() as connection, closing(connection.createStatement()) as statement:

@@ -1,18 +1,17 @@
 import csv
 import json
+from contextlib import nullcontext
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from acreline.plans import publishing, publishing_sql
 from acreline.sources import database
 from tests.compare import assert_matches_sql, assert_rows, bag
 from tests.stops import Stopped
-from tests.tables import frame
 
 AWKWARD = [' a,"b" \\ ', "one\r\ntwo\nthree\rfour\r", "#🌳", '""', "\\", "\\N", "null", "x" * 70_000, "\t", "a\x00b"]
 CATALOG = [{"dataset": "ponds"}, {"dataset": "lakes"}, {"dataset": "barns", "collection": "farms"}]
@@ -114,21 +113,22 @@ def test_a_reload_replaces_one_dataset_and_refuses_unknown_names(spark, edition,
         publishing.reload_dataset(spark, later, output, dataset="unknown", strict=True)
 
 
-@pytest.mark.parametrize(("faulty_loads", "expected"), [(1, "new"), (database.STAGING_ATTEMPTS, "old")])
-def test_rows_that_a_retried_task_wrote_twice_never_reach_readers(spark, output, faulty_loads, expected):
+@pytest.mark.parametrize("faulty_loads", range(1, database.STAGING_ATTEMPTS + 2))
+def test_rows_that_a_retried_task_wrote_twice_never_reach_readers(spark, output, faulty_loads):
     serving = database.open_database(spark, None, output)
-    serving.replace_table(frame(spark, "name string", [("old",)]), "names")
-    write, loads = DataFrameWriter.jdbc, []
-
-    def write_twice(writer, url, table, mode):
-        write(writer, url, table, mode)
-        if mode == "append" and len(loads) < faulty_loads:
-            loads.append(write(writer, url, table, mode))
-
-    with patch.object(DataFrameWriter, "jdbc", write_twice):
-        if expected == "new":
-            serving.replace_table(frame(spark, "name string", [("new",)]), "names")
-        else:
-            with pytest.raises(RuntimeError, match="could not stage"):
-                serving.replace_table(frame(spark, "name string", [("new",)]), "names")
-    assert_rows(serving.read("names"), [(expected,)])
+    old, new = spark.range(-2, 0), spark.range(0, 40, numPartitions=20)
+    serving.replace_table(old, "numbers")
+    append, sizes = serving._append, []
+
+    def append_first_part_twice(rows, table):
+        append(rows, table)
+        sizes.append(rows.count())
+        if len(sizes) <= faulty_loads:
+            append(rows.where("id < 2"), table)
+
+    gives_up = faulty_loads > database.STAGING_ATTEMPTS
+    with patch.object(serving, "_append", append_first_part_twice):
+        with pytest.raises(RuntimeError, match="could not stage") if gives_up else nullcontext():
+            serving.replace_table(new, "numbers")
+    assert bag(serving.read("numbers")) == bag(old if gives_up else new)
+    assert set(sizes[2:]) <= {2}
