@@ -30,3 +30,12 @@ def ascii_lower(text: Column | str) -> Column:
 def digest(*columns: str) -> Column:
     """A SHA-256 in hexadecimal that identifies the values of the columns, telling null from ''."""
     return F.sha2(F.to_json(F.struct(*columns), {"timeZone": "UTC"}), 256)
+
+
+def fingerprint(*columns: str) -> list[Column]:
+    """128 bits, as the numbers ``high`` and ``low``, that stand for the values of the columns, nulls included.
+
+    It is much cheaper than a digest, and among a trillion rows two share one with a chance below 1 in 10**14.
+    """
+    parts = [part for column in columns for part in (F.isnull(column), column)]
+    return [F.xxhash64(F.lit(half), *parts).alias(half) for half in ("high", "low")]

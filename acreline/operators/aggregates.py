@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acreline.functions.text import fingerprint
+
 
 def dataset_last(keys: Sequence[str]) -> list[str]:
     """The keys in a good order for sorting, which is slow wherever the first key ties. Datasets tie all the time."""
@@ -17,6 +19,15 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
     return grouped.select(*keys, *grouped.columns[len(keys) :])
 
 
+def distinct_rows(rows: DataFrame, *keep: str) -> DataFrame:
+    """Each distinct row once, reduced to the columns to ``keep`` and its number of ``copies``.
+
+    For counting. The other columns, which can be long, go through the shuffle only as a fingerprint.
+    """
+    others = fingerprint(*[name for name in rows.columns if name not in keep])
+    return rows.groupBy(*others, *keep).agg(F.count("*").alias("copies")).select(*keep, "copies")
+
+
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name, with null where a table lacks a column."""
     stacked = tables[0]
@@ -39,6 +50,11 @@ def tally(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.select(*keys, F.lit(1).alias(name))
 
 
+def tally_distinct(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Like ``tally``, but identical rows count once."""
+    return tally(distinct_rows(rows, *keys), keys, name)
+
+
 def total(name: str) -> Column:
     """The sum of a column under its own name, and 0 if it has no values."""
     return F.coalesce(F.sum(name), F.lit(0)).alias(name)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acreline.model import RESOURCE_KEY
-from acreline.operators.aggregates import add_up, aggregate_by, tally
+from acreline.operators.aggregates import add_up, aggregate_by, distinct_rows, tally
 from acreline.operators.fetches import first_seen, succeeded
 from acreline.operators.joins import splittable
 from acreline.operators.settings import with_settings
@@ -64,19 +64,16 @@ def count_resources(datasets: DataFrame, resources: DataFrame) -> DataFrame:
 
 def stored_output(facts: DataFrame, issues: DataFrame) -> DataFrame:
     """Per (dataset, resource): its distinct facts and issues, all its ``n_rows`` and when it was collected."""
-
-    def distinct_rows(rows: DataFrame, are_facts: bool) -> DataFrame:
-        copies = rows.groupBy(rows.columns).count()
-        return copies.select(*RESOURCE_KEY, "collected_at", "count", F.lit(are_facts).alias("is_fact"))
-
+    kept = [*RESOURCE_KEY, "collected_at"]
     return (
-        distinct_rows(facts, True)
-        .unionByName(distinct_rows(issues, False))
+        distinct_rows(facts, *kept)
+        .withColumn("is_fact", F.lit(True))
+        .unionByName(distinct_rows(issues, *kept).withColumn("is_fact", F.lit(False)))
         .groupBy(RESOURCE_KEY)
         .agg(
             F.count_if("is_fact").alias("n_facts"),
             F.count_if(~F.col("is_fact")).alias("n_issues"),
-            F.sum("count").alias("n_rows"),
+            F.sum("copies").alias("n_rows"),
             F.min("collected_at").alias("collected_at"),
         )
     )

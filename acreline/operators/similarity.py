@@ -7,6 +7,7 @@ values never travel and no resource is gathered in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acreline.functions.text import fingerprint
 from acreline.model import RESOURCE_KEY
 from acreline.operators.aggregates import dataset_last
 from acreline.operators.joins import salted_join, splittable
@@ -21,8 +22,7 @@ LOG2_UNION_ENTRIES = 14
 
 
 def _statements(facts: DataFrame) -> DataFrame:
-    halves = [F.xxhash64(F.lit(half), "entity", "field", "value").alias(half) for half in ("high", "low")]
-    return facts.select(*RESOURCE_KEY, "entity", *halves).distinct()
+    return facts.select(*RESOURCE_KEY, "entity", *fingerprint("entity", "field", "value")).distinct()
 
 
 def _content() -> Column:

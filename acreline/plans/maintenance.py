@@ -9,7 +9,7 @@ from acreline import defaults
 from acreline.concurrency import run_together
 from acreline.model import SCHEMAS
 from acreline.operators import storage
-from acreline.operators.aggregates import add_up, tally
+from acreline.operators.aggregates import add_up, distinct_rows, tally
 from acreline.plans.catalog import collected_datasets
 from acreline.sources.parquet import ROWS_PER_FILE, compact_table, read_stored, write_table
 from acreline.sources.scratch import output_folder
@@ -78,16 +78,15 @@ def compact_fact_table(
     def files(rows: DataFrame, name: str) -> DataFrame:
         return tally(rows.select("dataset", F.input_file_name()).distinct(), ["dataset"], name)
 
-    copies = F.col("count")
+    copies = F.col("copies")
     sizes = (
-        compacted.groupBy(compacted.columns)
-        .count()
+        distinct_rows(compacted.withColumn("length", F.length("value")), "dataset", "entity", "length")
         .groupBy("dataset")
         .agg(
             F.sum(copies).alias("n_rows"),
             F.count("*").alias("n_distinct_rows"),
             F.count_distinct("entity").alias("n_entities"),
-            F.sum(copies * F.length("value")).alias("n_chars"),
+            F.sum(copies * F.col("length")).alias("n_chars"),
         )
     )
     fragmented = read_stored(spark, path, schema, ["dataset"])

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from acreline.functions.text import ascii_lower, digest, trim
+from acreline.functions.text import ascii_lower, digest, fingerprint, trim
 from acreline.functions.times import seconds_between, utc_date, week_start
 from acreline.functions.values import is_valid, typed
 from tests.compare import assert_rows, tuples
@@ -88,9 +88,10 @@ def test_trimming_and_lower_casing_touch_only_ascii(spark):
     assert evaluate(spark, ascii_lower, ["ÉTÉ Z🌳"]) == {"ÉTÉ Z🌳": "ÉtÉ z🌳"}
 
 
-def test_digest_tells_apart_null_empty_and_shifted_text(spark):
+def test_digests_and_fingerprints_tell_apart_null_empty_and_shifted_text(spark):
     rows = frame(spark, "a string, b string", [(None, "x"), ("x", None), ("", "x"), ("x", ""), ('","b":"', "")])
     assert rows.select(digest("a", "b")).distinct().count() == 5
+    assert rows.select(fingerprint("a", "b")).distinct().count() == 5
 
 
 def test_times_ignore_the_session_zone(spark, configure):
