@@ -86,6 +86,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run a job, then save its result or show the first rows."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("acreline").setLevel(logging.INFO)
     arguments = vars(build_parser().parse_args(argv))
     job, save = JOBS[arguments.pop("job")], arguments.pop("save")
     result = job(build_session(), **arguments)

@@ -4,9 +4,12 @@ Statements are reduced to 128 bits of hash before any shuffle, and sets to aggre
 values never travel and no resource is gathered in one task.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acreline.functions.evaluation import computed_once
 from acreline.functions.text import fingerprint
 from acreline.model import RESOURCE_KEY
 from acreline.operators.aggregates import dataset_last
@@ -17,8 +20,11 @@ from acreline.sources.scratch import materialize
 BANDS = 16
 HASHES_PER_BAND = 6
 
-# Room for all entries of two sketches, so that their union loses nothing.
-LOG2_UNION_ENTRIES = 14
+# A sketch holds a set of up to 2**12 statements exactly, and a sample of that size from a larger one.
+LOG2_SKETCH_ENTRIES = 12
+
+# Measuring a pair is costly, so a band that more sets than this share is divided among tasks.
+SETS_PER_SALT = 100
 
 
 def _statements(facts: DataFrame) -> DataFrame:
@@ -98,8 +104,9 @@ def near_duplicates(facts: DataFrame, threshold: float = 0.8) -> DataFrame:
     )
 
 
-def _side(rows: DataFrame, name: str, *columns: str) -> DataFrame:
-    return rows.select("dataset", *[F.col(column).alias(f"{column}_{name}") for column in columns])
+def _side(rows: DataFrame, name: str, *columns: str, keys: Sequence[str] = ("dataset",)) -> DataFrame:
+    """One side of a self-join: the keys, and the columns with the side's name appended."""
+    return rows.select(*keys, *[F.col(column).alias(f"{column}_{name}") for column in columns])
 
 
 def _summarise_resources(facts: DataFrame) -> DataFrame:
@@ -112,26 +119,32 @@ def _summarise_resources(facts: DataFrame) -> DataFrame:
     # Plain aggregates run as generated code, and a sketch among them would make all of them interpreted.
     by_resource = _statements(facts).groupBy(dataset_last(RESOURCE_KEY))
     signatures = by_resource.agg(F.array(*map(band, range(BANDS))).alias("bands"))
-    summaries = by_resource.agg(
-        _content().alias("content"), F.count("*").alias("n"), F.theta_sketch_agg("high").alias("sketch")
-    )
+    sketch = F.theta_sketch_agg("high", LOG2_SKETCH_ENTRIES)
+    summaries = by_resource.agg(_content().alias("content"), F.count("*").alias("n"), sketch.alias("sketch"))
     return summaries.join(signatures, dataset_last(RESOURCE_KEY))
 
 
 def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """The (dataset, content_a, content_b, similarity) of different sets that share a band and are similar enough."""
-    buckets = sets.select("dataset", "content", "n", F.explode("bands").alias("band"))
-    first, second = (buckets.toDF("dataset", f"content_{name}", f"n_{name}", "band") for name in "ab")
+    """The (dataset, content_a, content_b, similarity) of different sets that share a band and are similar enough.
+
+    A pair is measured where it meets, and only in the first band that it shares, so candidates are never shuffled.
+    """
+    bucket = ["band", "dataset"]
+    filed = sets.select("dataset", "content", F.explode("bands").alias("band"))
+    shared = splittable(filed.groupBy(bucket).count().where(F.col("count") > 1))
+    members = materialize(filed.join(shared, bucket, "left_semi").join(sets, ["dataset", "content"]))
+    first, second = (_side(members, name, "content", "n", "bands", "sketch", keys=bucket) for name in "ab")
+
+    first_shared = F.coalesce(*[F.expr(f"if(bands_a[{i}] = bands_b[{i}], bands_a[{i}], null)") for i in range(BANDS)])
+    n_smaller, n_larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
     common = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", LOG2_UNION_ENTRIES))
+    estimated = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", LOG2_SKETCH_ENTRIES + 2))
+    either = F.when(n_larger > 2**LOG2_SKETCH_ENTRIES, estimated).otherwise(n_smaller + n_larger - F.col("common"))
     return (
-        salted_join(first, second, ["band", "dataset"])
-        .where(F.col("content_a") < F.col("content_b"))
-        .where(F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * threshold)
-        .select("dataset", "content_a", "content_b")
-        .distinct()
-        .join(_side(sets, "a", "content", "sketch"), ["dataset", "content_a"])
-        .join(_side(sets, "b", "content", "sketch"), ["dataset", "content_b"])
-        .select("dataset", "content_a", "content_b", (common / either).alias("similarity"))
+        salted_join(first, second, bucket, SETS_PER_SALT)
+        .where((F.col("content_a") < F.col("content_b")) & (n_smaller >= n_larger * threshold))
+        .where(F.col("band") == first_shared)
+        .select("*", computed_once(common.alias("common")))
+        .select("dataset", "content_a", "content_b", (F.col("common") / either).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

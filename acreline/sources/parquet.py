@@ -36,9 +36,14 @@ def restore_empty_names(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: F.coalesce(name, F.lit("")) for name in names})
 
 
+def overwrite(rows: DataFrame, path: str, by: Sequence[str] = ()) -> None:
+    """Replace everything at the path, even in a session that by default overwrites only the folders it fills."""
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=list(by))
+
+
 def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole table."""
-    (rows.hint("rebalance", *by) if by else rows).write.parquet(path, mode="overwrite", partitionBy=list(by))
+    overwrite(rows.hint("rebalance", *by) if by else rows, path, by)
     return read_stored(rows.sparkSession, path, rows.schema, by)
 
 

@@ -38,7 +38,11 @@ def read_arriving(spark: SparkSession, source: str, name: str, files_per_increme
     reader = _stream_reader(spark).schema(SCHEMAS[name])
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return _as_declared(reader.parquet(f"{source}/{name}.parquet"), name)
+    path = f"{source}/{name}.parquet"
+    if files.matching(spark, path):
+        # The table is one file, which a stream accepts only as the match of a pattern.
+        path = f"{source}/{{{name}.parquet}}"
+    return _as_declared(reader.parquet(path), name)
 
 
 def _stream_reader(spark: SparkSession) -> DataStreamReader:

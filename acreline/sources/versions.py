@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from acreline.sources import files
-from acreline.sources.parquet import as_struct, empty_table
+from acreline.sources.parquet import as_struct, empty_table, overwrite
 
 
 class VersionedTable:
@@ -30,7 +30,7 @@ class VersionedTable:
     def write(self, rows: DataFrame, version: int, by: Sequence[str] = ()) -> DataFrame:
         """Write one version and return it as read back."""
         self._listed.clear()
-        rows.select(*self.schema.names).write.parquet(self._folder(version), mode="overwrite", partitionBy=list(by))
+        overwrite(rows.select(*self.schema.names), self._folder(version), by)
         files.write_text(self.spark, f"{self.path}/_log/{version:08d}", "")
         return self.read_versions([version]).drop("version")
 

@@ -6,8 +6,10 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from acreline.operators.entities import current_values
+from acreline.sources.tables import read_table
 from acreline.streaming import ingest, jobs
-from tests.compare import assert_rows
+from tests.compare import assert_rows, bag
 from tests.stops import stop_before_commit
 from tests.tables import at, deliver, write_files
 
@@ -87,3 +89,10 @@ def test_a_run_may_arrive_before_its_fetch(spark, tmp_path, output):
     assert_rows(
         jobs.stream_transform_lag(spark, str(tmp_path), output), [waiting, ("ponds", "r1", at(1), at(2), 86400, False)]
     )
+
+
+def test_tables_that_are_one_file_or_a_folder_per_dataset_can_be_streamed(spark, unruly_source, tmp_path, output):
+    facts = read_table(spark, unruly_source, "fact_store")
+    facts.write.parquet(str(tmp_path / "fact_store.parquet"), partitionBy="dataset")
+    for i, source in enumerate([unruly_source, str(tmp_path)]):
+        assert bag(jobs.stream_entity_upserts(spark, source, f"{output}/{i}")) == bag(current_values(facts))
