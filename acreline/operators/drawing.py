@@ -71,14 +71,14 @@ def _cut(rings: DataFrame) -> DataFrame:
     def along(rows: DataFrame, axis: str, low: str, high: str) -> DataFrame:
         start = F.col(axis).cast("bigint") * EXTENT
         end = start + EXTENT
-        return (
-            rows.withColumn(axis, tiles_between(low, high))
-            .withColumn("ring", F.when(_units(F.col(low)) < start, cut_ring(ring, axis, start, True)).otherwise(ring))
-            .withColumn("ring", F.when(_units(F.col(high)) > end, cut_ring(ring, axis, end, False)).otherwise(ring))
-        )
-
-    columns = along(rings, "x", "west", "east").repartition(shuffle_width(rings.sparkSession), *ENTITY_KEY, "z", "x")
-    return along(columns, "y", "north", "south").withColumn("ring", without_repeats(ring))
+        from_start = F.when(_units(F.col(low)) < start, cut_ring(ring, axis, start, keep_above=True))
+        up_to_end = F.when(_units(F.col(high)) > end, cut_ring(ring, axis, end, keep_above=False))
+        return rows.withColumn("ring", from_start.otherwise(ring)).withColumn("ring", up_to_end.otherwise(ring))
+
+    columns = rings.withColumn("x", tiles_between("west", "east"))
+    columns = columns.repartition(shuffle_width(rings.sparkSession), *ENTITY_KEY, "z", "x")
+    tiles = along(columns, "x", "west", "east").withColumn("y", tiles_between("north", "south"))
+    return along(tiles, "y", "north", "south").withColumn("ring", without_repeats(ring))
 
 
 def _assemble(rings: DataFrame) -> DataFrame:
