@@ -18,32 +18,23 @@ def provenance(facts: DataFrame) -> DataFrame:
     Statements meet the winners on the value too. Both sides are unique in that key, so the join cannot skew.
     """
     statement = [*FIELD_KEY, "value"]
-    by_resource = facts.groupBy(*statement, "resource").agg(
+    origins = ["resource", "organisation"]
+    by_origin = facts.groupingSets([[*statement, origin] for origin in origins], *statement, *origins).agg(
         F.min("collected_at").alias("first_at"), F.max("collected_at").alias("last_at")
     )
+    first = F.min(F.when(F.col("resource").isNotNull(), F.struct("first_at", "resource")))
     made = aggregate_by(
-        by_resource,
+        by_origin,
         statement,
-        F.count("*").alias("n_resources"),
-        F.min(F.struct("first_at", "resource")).alias("first"),
+        F.count("resource").alias("n_resources"),
+        F.count("organisation").alias("n_organisations"),
+        first["resource"].alias("first_resource"),
+        first["first_at"].alias("first_collected_at"),
         F.max("last_at").alias("last_collected_at"),
     )
-    providers = aggregate_by(facts, statement, F.count_distinct("organisation").alias("n_organisations"))
     winners = current_values(facts).select(*statement, F.lit(True).alias("wins"))
-    key = dataset_last(statement)
-    return (
-        made.join(providers, key)
-        .join(winners, key, "left")
-        .select(
-            *statement,
-            "n_resources",
-            "n_organisations",
-            F.col("first.resource").alias("first_resource"),
-            F.col("first.first_at").alias("first_collected_at"),
-            "last_collected_at",
-            F.col("wins").isNotNull().alias("is_current"),
-        )
-    )
+    marked = made.join(winners, dataset_last(statement), "left")
+    return marked.select(*made.columns, F.col("wins").isNotNull().alias("is_current"))
 
 
 def field_history(facts: DataFrame) -> DataFrame:
@@ -76,10 +67,13 @@ def has_changed() -> Column:
 
 
 def change_feed(facts: DataFrame, since: datetime) -> DataFrame:
-    """The current values that differ from those at ``since``. The window holds one row per field of an entity."""
-    existed = F.count("old_value").over(Window.partitionBy(dataset_last(ENTITY_KEY))) > 0
-    kind = F.when(~existed, "new_entity").when(F.col("old_value").isNull(), "new_field").otherwise("changed")
-    return values_then_and_now(facts, since).withColumn("change_type", kind).where(has_changed())
+    """The current values that differ from those at ``since``, each as a 'new_entity', 'new_field' or 'changed'."""
+    changes = values_then_and_now(facts, since).where(has_changed())
+    known = facts.where(F.col("collected_at") < instant(since)).select(*ENTITY_KEY, F.lit(True).alias("existed"))
+    kind = F.when(F.isnull("existed"), "new_entity").when(F.isnull("old_value"), "new_field").otherwise("changed")
+    return changes.join(known.distinct(), dataset_last(ENTITY_KEY), "left").select(
+        *changes.columns, kind.alias("change_type")
+    )
 
 
 def conflicts(facts: DataFrame) -> DataFrame:

@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 from acreline.functions.text import empty_to_null, non_empty
 from acreline.operators import catalog
 from acreline.sources.scratch import collect_small
-from acreline.sources.tables import read_catalog_file, read_table
+from acreline.sources.tables import read_catalog_file, read_catalog_rows
 
 # The consolidated database is loaded like a dataset, but comes from the build across all collections.
 EXTRA_DATASETS = {"consolidated": "consolidated-builder"}
 
 
 def catalog_datasets(spark: SparkSession, source: str) -> DataFrame:
-    return catalog.current_datasets(read_table(spark, source, "dataset_catalog"))
+    return catalog.current_datasets(read_catalog_rows(spark, source))
 
 
 def collected_datasets(
     spark: SparkSession, source: str, environment: str | None = None, typology: str | None = None
 ) -> DataFrame:
-    return catalog.collected_datasets(read_table(spark, source, "dataset_catalog"), environment, typology)
+    return catalog.collected_datasets(read_catalog_rows(spark, source), environment, typology)
 
 
 def dataset_names(datasets: DataFrame) -> list[str]:

@@ -11,7 +11,7 @@ from acreline.functions import formats
 from acreline.functions.text import empty_to_null
 from acreline.model import SCHEMAS
 from acreline.sources import files
-from acreline.sources.parquet import restore_empty_names
+from acreline.sources.parquet import empty_table, restore_empty_names
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -77,6 +77,15 @@ def read_files(spark: SparkSession, source: str, table: str, folder: str | None,
     return read_folder(spark, folder, name_pattern) if folder else read_table(spark, source, table)
 
 
+def read_catalog_rows(spark: SparkSession, source: str) -> DataFrame:
+    """The catalog of an input folder: the file ``dataset_catalog.csv`` if there is one, or else the table."""
+    path = f"{source}/dataset_catalog.csv"
+    if not files.exists(spark, path):
+        return read_table(spark, source, "dataset_catalog")
+    declared = empty_table(spark, SCHEMAS["dataset_catalog"])
+    return declared.unionByName(read_catalog_file(spark, path), allowMissingColumns=True).select(declared.columns)
+
+
 def read_catalog_file(spark: SparkSession, path: str) -> DataFrame:
     """Read the catalog's CSV file: the header's columns as text, null where empty, and ``row_no`` in file order.
 

@@ -2,7 +2,7 @@ import pytest
 
 from acreline.operators import catalog
 from acreline.operators.organisations import build_package
-from acreline.plans.catalog import read_catalog
+from acreline.plans.catalog import dataset_visibility, group_collections, read_catalog
 from acreline.plans.scheduling import collection_run_order
 from tests.compare import assert_rows, tuples
 from tests.tables import frame, write_files
@@ -106,6 +106,12 @@ def test_the_catalog_file_gives_the_last_row_at_the_first_place(spark, tmp_path,
     )
 
 
+def test_jobs_take_the_catalog_from_a_file_that_lacks_some_columns(spark, tmp_path):
+    source = write_files(tmp_path, {"dataset_catalog.csv": "Collection,dataset,extra\nwater,ponds\nwater,lakes,x\n"})
+    assert_rows(group_collections(spark, source), [("water", "ponds,lakes", 2, 1)])
+    assert dataset_visibility(spark, source).where("available").isEmpty()
+
+
 def test_a_catalog_without_a_dataset_column_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="no dataset column"):
         read_catalog(spark, write_files(tmp_path, {"catalog.csv": "name,collection\na,b\n"}))

@@ -13,7 +13,7 @@ from acreline.sources import database
 from tests.compare import assert_matches_sql, assert_rows, bag
 from tests.stops import Stopped
 
-AWKWARD = [' a,"b" \\ ', "one\r\ntwo\nthree\rfour\r", "#🌳", '""', "\\", "\\N", "null", "x" * 70_000, "\t", "a\x00b"]
+AWKWARD = [' a,"b" \\ ', "one\r\ntwo\nthree\rfour\r", "#🌳", '""', "\\", "\\N", "null", "x" * 70_000, "\t", "a\x00\rb"]
 CATALOG = [{"dataset": "ponds"}, {"dataset": "lakes"}, {"dataset": "barns", "collection": "farms"}]
 
 
