@@ -54,8 +54,10 @@ class Database:
             return
         staging, columns = self._stage(rows, table, name_columns), ", ".join(map(quoted, rows.columns))
         with self._transaction() as connection:
-            for dataset in datasets:
-                _execute(connection, f'DELETE FROM {quoted(table)} WHERE "dataset" = ?', dataset)
+            # Some databases ignore trailing spaces when they compare text, so a mark is put after the names.
+            if marked := [f"{dataset}." for dataset in datasets]:
+                condition = f"""("dataset" || '.') IN ({", ".join("?" * len(marked))})"""
+                _execute(connection, f"DELETE FROM {quoted(table)} WHERE {condition}", *marked)
             _execute(connection, f"INSERT INTO {quoted(table)} ({columns}) SELECT {columns} FROM {staging}")
             _execute(connection, f"DROP TABLE {staging}")
 

@@ -113,6 +113,16 @@ def test_a_reload_replaces_one_dataset_and_refuses_unknown_names(spark, edition,
         publishing.reload_dataset(spark, later, output, dataset="unknown", strict=True)
 
 
+def test_names_that_differ_by_a_trailing_space_are_different_datasets(spark, source_of, output):
+    catalog = [{"dataset": "ponds"}, {"dataset": "ponds "}]
+    source = source_of(dataset_catalog=catalog, fact_store=[row | {"value": "x"} for row in catalog])
+    both = [("ponds", 1), ("ponds ", 1)]
+    publishing.load_dataset_database(spark, source, output)
+    totals = publishing.reload_dataset(spark, source, output, dataset="ponds")
+    assert_rows(totals.select("dataset", "rows_after"), both)
+    assert_rows(publishing.package_datasets(spark, source, output).select("dataset", "n_rows"), both * 2)
+
+
 @pytest.mark.parametrize("faulty_loads", range(1, database.STAGING_ATTEMPTS + 2))
 def test_rows_that_a_retried_task_wrote_twice_never_reach_readers(spark, output, faulty_loads):
     serving = database.open_database(spark, None, output)
