@@ -59,7 +59,10 @@ def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*", strea
 
 
 def overlooked_files(found: DataFrame, folder: str, depth: int) -> DataFrame:
-    """The files that ``read_folder`` passes over, without content: empty ones, and hidden ones at ``depth``."""
+    """The files that ``read_folder`` passes over, without content: empty ones, and hidden ones at ``depth``.
+
+    Empty files are found from the listing that Spark has already made in order to plan the scan.
+    """
     spark, prefix = found.sparkSession, _prefix(found.sparkSession, folder)
     hidden = files.matching(spark, prefix + "*/" * depth + "[_.]*")
     listed = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
