@@ -34,15 +34,17 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return output.rstrip("/") if output else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute the rows once into the shared folder and read them from there, until the application ends.
 
-    This cuts their lineage, fixes anything non-deterministic in them and shows the planner their true size.
+    This cuts their lineage, fixes anything non-deterministic in them and shows the planner their true size. They
+    are read in the session ``spark``, by default their own.
     """
-    path = new_folder(rows.sparkSession, "step")
+    spark = spark or rows.sparkSession
+    path = new_folder(spark, "step")
     rows.write.parquet(path, mode="errorifexists")
-    files.discard_at_exit(rows.sparkSession, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    files.discard_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def collect_small(rows: DataFrame, what: str, limit: int = MAX_COLLECTED_ROWS) -> list[Row]:

@@ -50,7 +50,9 @@ def stream_transform(records: DataFrame, runs: DataFrame, output: str) -> DataFr
 
     def append(increment: DataFrame, number: int) -> None:
         """Each table takes an increment once, under its number, however often it is delivered."""
-        made = contents(materialize(select_incremental(increment, runs)))
+        # A stateful stream's own session has no adaptive execution, so it could not split a large resource's join.
+        arrived = materialize(increment, spark)
+        made = contents(materialize(select_incremental(arrived, runs)))
         missing = [name for name, table in tables.items() if number not in table.versions()]
         run_together(spark, {name: partial(tables[name].write, made[name], number) for name in missing})
 
