@@ -55,6 +55,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def move(spark: SparkSession, own_path: str, target: str) -> None:
+    """Give a file or folder that this application has just written its final name, which must be free."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, own_path)[1], location):
+        raise OSError(f"cannot move {own_path} to {target}")
+
+
 def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
     """Have a folder that this application has just made removed when the application ends."""
     file_system, location = _locate(spark, own_folder)
