@@ -8,15 +8,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from acreline.model import SCHEMAS
-
 
 def run_sql(source: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            if Path(source, f"{name}.parquet").is_file():
-                connection.execute(f"CREATE VIEW {name} AS FROM '{source}/{name}.parquet'")
+        for file in filter(Path.is_file, Path(source).glob("*.parquet")):
+            connection.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return connection.sql(sql).to_arrow_table()
 
 
