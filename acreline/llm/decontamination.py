@@ -31,7 +31,7 @@ SEEDS_AT_ONCE = 50_000
 class Overlap:
     """An overlap is ``window`` consecutive words on both sides, of which at most ``substitutions`` differ.
 
-    An item with fewer words must occur whole and unchanged, and one below ``min_item_words`` is too unspecific to count.
+    An item with fewer words must occur whole and unchanged, and one below ``min_item_words`` does not count.
     The masks must find every overlap: wherever its substitutions are, one of them has to fit between them.
     """
 
@@ -75,7 +75,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, overlap: Overlap =
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     hits = map_batches(texts, partial(_seeds, overlap, _seed_filter(tests)), schema_with(texts, ["doc_id"], seeded))
     pairs = hits.join(tests, "seed").drop("seed", "n_words")
-    return map_batches(pairs, partial(_verify, overlap), schema_with(pairs, ["doc_id", "item_id"], "start int, end int"))
+    verified = schema_with(pairs, ["doc_id", "item_id"], "start int, end int")
+    return map_batches(pairs, partial(_verify, overlap), verified)
 
 
 def find_contamination(documents: DataFrame, benchmark: DataFrame, overlap: Overlap = Overlap()) -> DataFrame:

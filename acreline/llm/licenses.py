@@ -103,7 +103,7 @@ def _size_band(size: Column) -> Column:
 
 
 def _telling_words(bigrams: list[str], share: float) -> list[str]:
-    """A template's rarest-looking words, as many as leave too few of its bigrams for a passage that has none of them."""
+    """A template's rarest-looking words, as many as leave too few of its bigrams for a passage without them."""
     left, needed, chosen = [bigram.split(" ") for bigram in bigrams], max(math.ceil(len(bigrams) * share), 1), []
     while len(left) >= needed:
         words = (word for pair in left for word in pair)

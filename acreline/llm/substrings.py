@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acreline.llm.arrays import as_lists, bounds_of, covered, pack, ranges, row_sums, rows_of
+from acreline.llm.arrays import as_lists, bounds_of, covered, from_lists, pack, ranges, row_sums, rows_of
 from acreline.llm.blocks import BLOCK_BYTES, block_slices, store_blocks
 from acreline.llm.tasks import Batches, Columns, map_batches, map_group_pairs, map_groups, schema_with, slices
 from acreline.llm.words import Words
@@ -85,8 +85,10 @@ def remove_repeats(documents: DataFrame, window: int = 35) -> DataFrame:
 
 
 def _repeated(occurrences: DataFrame) -> DataFrame:
+    """The places in each block whose hash comes more than once. A block has no more of them than words."""
     n_equal = F.count("*").over(Window.partitionBy("hash", "more_hash"))
-    return occurrences.withColumn("n_equal", n_equal).where(F.col("n_equal") > 1).select("block", "place")
+    repeated = occurrences.withColumn("n_equal", n_equal).where(F.col("n_equal") > 1)
+    return repeated.groupBy("block").agg(F.collect_list("place").alias("places"))
 
 
 def _number(block_bytes: int, batches: Batches) -> Columns:
@@ -98,11 +100,13 @@ def _number(block_bytes: int, batches: Batches) -> Columns:
 
 def _read(block: pa.Table, found: pa.Table | None = None) -> Columns:
     """Yield slices of a block with their words, the words' places, and the numbers of those at a ``found`` place."""
+    is_found = np.zeros(pc.max(block["first_place"]).as_py() + block["text"].nbytes, bool)
+    if found:
+        is_found[from_lists(found["places"])[0]] = True
     for rows in slices(block.to_batches()):
         words = Words(rows["text"])
         places = ranges(rows["first_place"].to_numpy(), words.sizes).astype(np.int32)
-        marked = None if found is None else np.flatnonzero(np.isin(places, found["place"].to_numpy(), kind="table"))
-        yield rows, words, places, marked
+        yield rows, words, places, np.flatnonzero(is_found[places])
 
 
 def _hash_runs(words: Words, starts: np.ndarray, length: int) -> np.ndarray:
