@@ -1,5 +1,7 @@
 """Geometry as a map client draws it: cut to each tile, in the tile's own units, and no finer than its zoom."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,8 +9,9 @@ from acreline.functions import geometry
 from acreline.functions.rings import corners, cut_ring, ring_text, signed_area, vertex, without_repeats
 from acreline.functions.tiles import map_x, map_y, tile_index, tiles_across
 from acreline.model import ENTITY_KEY
-from acreline.operators.aggregates import dataset_last
-from acreline.operators.tiles import MAX_ZOOM, map_box, tiles_between, with_zooms
+from acreline.operators.aggregates import dataset_last, union_all
+from acreline.operators.repair import repair_geometries
+from acreline.operators.tiles import MAX_ZOOM, map_box, with_zooms
 from acreline.session import shuffle_width
 from acreline.sources.scratch import materialize
 
@@ -16,6 +19,8 @@ from acreline.sources.scratch import materialize
 EXTENT = 4096
 GRID = 4
 
+PIECES_PER_CUT = 4
+
 _DRAWING = ["dataset", "z", "x", "y", "entity"]
 
 
@@ -24,8 +29,10 @@ def clip_to_tiles(features: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
 
     Coordinates run from 0 to ``EXTENT``, with y pointing down; outer rings have a positive signed area and holes
     a negative one, as vector tiles require. A feature too small to have an area at some zoom is a point there.
+    Rings that cross are untangled first, since lobes that run opposite ways would cancel out.
     """
-    shapes = materialize(_assemble(_cut(_simplify(features, max_zoom))))
+    features = materialize(features)
+    shapes = materialize(_assemble(_cut(_simplify(repair_geometries(features), max_zoom))))
     markers = _markers(features, max_zoom).join(shapes, [*ENTITY_KEY, "z"], "left_anti")
     drawn = shapes.unionByName(markers)
     return drawn.select(
@@ -65,20 +72,31 @@ def _simplify(features: DataFrame, max_zoom: int) -> DataFrame:
 
 
 def _cut(rings: DataFrame) -> DataFrame:
-    """Cut rings to columns of tiles and then to tiles. The columns of a wide feature go to different tasks."""
-    ring = F.col("ring")
-
-    def along(rows: DataFrame, axis: str, low: str, high: str) -> DataFrame:
-        start = F.col(axis).cast("bigint") * EXTENT
-        end = start + EXTENT
-        from_start = F.when(_units(F.col(low)) < start, cut_ring(ring, axis, start, keep_above=True))
-        up_to_end = F.when(_units(F.col(high)) > end, cut_ring(ring, axis, end, keep_above=False))
-        return rows.withColumn("ring", from_start.otherwise(ring)).withColumn("ring", up_to_end.otherwise(ring))
-
-    columns = rings.withColumn("x", tiles_between("west", "east"))
-    columns = columns.repartition(shuffle_width(rings.sparkSession), *ENTITY_KEY, "z", "x")
-    tiles = along(columns, "x", "west", "east").withColumn("y", tiles_between("north", "south"))
-    return along(tiles, "y", "north", "south").withColumn("ring", without_repeats(ring))
+    """Cut rings down to tiles. A pass cuts each piece into a few in both directions, so long rings soon get short."""
+    ring, width = F.col("ring"), shuffle_width(rings.sparkSession)
+    sides = {"x": ("west", "east"), "y": ("north", "south")}
+
+    def along(pieces: DataFrame, axis: str) -> DataFrame:
+        first, last, step = F.col(axis), F.col(f"last_{axis}"), F.col("step")
+        start, end = first.cast("bigint") * EXTENT, (last.cast("bigint") + 1) * EXTENT
+        low, high = (_units(F.col(side)) for side in sides[axis])
+        return (
+            pieces.withColumn("step", F.ceil((last - first + 1) / PIECES_PER_CUT).cast("int"))
+            .withColumn(axis, F.explode(F.sequence(first, last, step)))
+            .withColumn(f"last_{axis}", F.least(last, first + step - 1))
+            .withColumn("ring", F.when(low < start, cut_ring(ring, axis, start, keep_above=True)).otherwise(ring))
+            .withColumn("ring", F.when(high > end, cut_ring(ring, axis, end, keep_above=False)).otherwise(ring))
+        )
+
+    spans = {"x": "west", "last_x": "east", "y": "north", "last_y": "south"}
+    pieces = rings.withColumns({name: tile_index(F.col(side), F.col("z")) for name, side in spans.items()})
+    is_tile, tiles = (F.col("x") == F.col("last_x")) & (F.col("y") == F.col("last_y")), []
+    while True:
+        cut = materialize(reduce(along, sides, pieces)).where(F.size(ring) > 2)
+        tiles.append(cut.where(is_tile))
+        if cut.where(~is_tile).isEmpty():
+            return union_all(tiles).withColumn("ring", without_repeats(ring))
+        pieces = cut.where(~is_tile).repartition(width, *ENTITY_KEY, "z", "x", "y")
 
 
 def _assemble(rings: DataFrame) -> DataFrame:
