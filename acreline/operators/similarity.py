@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acreline.functions.evaluation import computed_once
 from acreline.functions.text import fingerprint
 from acreline.model import RESOURCE_KEY
 from acreline.operators.aggregates import dataset_last
@@ -20,10 +19,7 @@ from acreline.sources.scratch import materialize
 BANDS = 16
 HASHES_PER_BAND = 6
 
-# A sketch holds a set of up to 2**12 statements exactly, and a sample of that size from a larger one.
-LOG2_SKETCH_ENTRIES = 12
-
-# Measuring a pair is costly, so a band that more sets than this share is divided among tasks.
+# A band that more sets than this share is divided among tasks.
 SETS_PER_SALT = 100
 
 
@@ -77,15 +73,16 @@ def near_duplicates(facts: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The pairs of resources of one dataset whose Jaccard ``similarity`` is at least ``threshold``.
 
     Equal resources are merged first and are always found. Among the distinct sets, MinHash bands propose
-    candidates and theta sketches measure them: exactly up to 4,096 statements, and within about 0.02 beyond.
-    Pairs of resources are spelt out only at the very end, where they are the result.
+    candidates, which are measured exactly, whatever their size. Pairs of resources are spelt out only at the very
+    end, where they are the result.
     """
-    resources = materialize(_summarise_resources(facts))
-    summary = F.min_by(F.struct("n", "sketch", "bands"), "resource").alias("summary")
+    statements = materialize(_statements(facts).drop("entity"))
+    resources = materialize(_summarise_resources(statements))
+    summary = F.min_by(F.struct("resource", "n", "bands"), "resource").alias("summary")
     sets = resources.groupBy("content", "dataset").agg(summary, F.count("*").alias("copies"))
     sets = materialize(sets.select("dataset", "content", "copies", "summary.*"))
     equal = sets.where(F.col("copies") > 1).select("dataset", "content", "content", F.lit(1.0))
-    matches = _similar_sets(sets, threshold).union(equal)
+    matches = _measure(_candidates(sets, threshold), statements).where(F.col("similarity") >= threshold).union(equal)
 
     firsts = materialize(matches.join(_side(resources, "a", "content", "resource", "n"), ["dataset", "content_a"]))
     a, b = (F.struct(F.col(f"resource_{name}").alias("id"), F.col(f"n_{name}").alias("n")) for name in "ab")
@@ -109,42 +106,42 @@ def _side(rows: DataFrame, name: str, *columns: str, keys: Sequence[str] = ("dat
     return rows.select(*keys, *[F.col(column).alias(f"{column}_{name}") for column in columns])
 
 
-def _summarise_resources(facts: DataFrame) -> DataFrame:
-    """The ``content``, size ``n``, theta ``sketch`` and MinHash ``bands`` of each resource."""
+def _summarise_resources(statements: DataFrame) -> DataFrame:
+    """The ``content``, size ``n`` and MinHash ``bands`` of each resource."""
 
     def band(number: int) -> Column:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
         return F.expr(f"xxhash64({number}, {', '.join(f'min(xxhash64({seed}, high))' for seed in seeds)})")
 
-    # Plain aggregates run as generated code, and a sketch among them would make all of them interpreted.
-    by_resource = _statements(facts).groupBy(dataset_last(RESOURCE_KEY))
-    signatures = by_resource.agg(F.array(*map(band, range(BANDS))).alias("bands"))
-    sketch = F.theta_sketch_agg("high", LOG2_SKETCH_ENTRIES)
-    summaries = by_resource.agg(_content().alias("content"), F.count("*").alias("n"), sketch.alias("sketch"))
-    return summaries.join(signatures, dataset_last(RESOURCE_KEY))
-
+    bands = F.array(*map(band, range(BANDS))).alias("bands")
+    by_resource = statements.groupBy(dataset_last(RESOURCE_KEY))
+    return by_resource.agg(_content().alias("content"), F.count("*").alias("n"), bands)
 
-def _similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
-    """The (dataset, content_a, content_b, similarity) of different sets that share a band and are similar enough.
 
-    A pair is measured where it meets, and only in the first band that it shares, so candidates are never shuffled.
-    """
+def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of different sets that share a band and are near enough in size, each from the first such band."""
     bucket = ["band", "dataset"]
     filed = sets.select("dataset", "content", F.explode("bands").alias("band"))
     shared = splittable(filed.groupBy(bucket).count().where(F.col("count") > 1))
     members = materialize(filed.join(shared, bucket, "left_semi").join(sets, ["dataset", "content"]))
-    first, second = (_side(members, name, "content", "n", "bands", "sketch", keys=bucket) for name in "ab")
+    first, second = (_side(members, name, "content", "resource", "n", "bands", keys=bucket) for name in "ab")
 
     first_shared = F.coalesce(*[F.expr(f"if(bands_a[{i}] = bands_b[{i}], bands_a[{i}], null)") for i in range(BANDS)])
-    n_smaller, n_larger = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
-    common = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
-    estimated = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", LOG2_SKETCH_ENTRIES + 2))
-    either = F.when(n_larger > 2**LOG2_SKETCH_ENTRIES, estimated).otherwise(n_smaller + n_larger - F.col("common"))
-    return (
+    is_near_in_size = F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= threshold
+    return materialize(
         salted_join(first, second, bucket, SETS_PER_SALT)
-        .where((F.col("content_a") < F.col("content_b")) & (n_smaller >= n_larger * threshold))
-        .where(F.col("band") == first_shared)
-        .select("*", computed_once(common.alias("common")))
-        .select("dataset", "content_a", "content_b", (F.col("common") / either).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        .where((F.col("content_a") < F.col("content_b")) & is_near_in_size & (F.col("band") == first_shared))
+        .drop("band", "bands_a", "bands_b")
+    )
+
+
+def _measure(candidates: DataFrame, statements: DataFrame) -> DataFrame:
+    """The (dataset, content_a, content_b, similarity) of each pair, by looking up one set's statements in the other."""
+    of_a, of_b = (statements.withColumnRenamed("resource", f"resource_{name}") for name in "ab")
+    common = F.count("*")
+    return (
+        salted_join(of_a, candidates, ["resource_a", "dataset"])
+        .join(of_b, ["high", "low", "resource_b", "dataset"], "left_semi")
+        .groupBy("dataset", "content_a", "content_b")
+        .agg((common / (F.max("n_a") + F.max("n_b") - common)).alias("similarity"))
     )
