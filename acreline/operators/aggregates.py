@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from acreline.functions.evaluation import computed_once
 from acreline.functions.text import fingerprint
 
 
@@ -22,10 +23,12 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
 def distinct_rows(rows: DataFrame, *keep: str) -> DataFrame:
     """Each distinct row once, reduced to the columns to ``keep`` and its number of ``copies``.
 
-    For counting. The other columns, which can be long, go through the shuffle only as a fingerprint.
+    For counting. The other columns, which can be long, go through the shuffle only as a fingerprint. The generator hides
+    how the rows are partitioned, so that a skewed join on the kept columns before it can still be split.
     """
     others = fingerprint(*[name for name in rows.columns if name not in keep])
-    return rows.groupBy(*others, *keep).agg(F.count("*").alias("copies")).select(*keep, "copies")
+    narrow = rows.select(computed_once(*others, *keep))
+    return narrow.groupBy(narrow.columns).agg(F.count("*").alias("copies")).select(*keep, "copies")
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:

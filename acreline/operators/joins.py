@@ -30,6 +30,15 @@ def splittable(aggregate: DataFrame) -> DataFrame:
     return aggregate.hint("rebalance")
 
 
+def distinct_after_join(joined: DataFrame) -> DataFrame:
+    """The distinct rows of a join in which one key may be very frequent.
+
+    A plain ``distinct`` would reuse the join's partitions, which keeps a key in one task and forbids adaptive execution
+    to split it. Grouping by the row as a whole gives it a shuffle of its own, after each task has dropped its copies.
+    """
+    return joined.select(F.struct("*").alias("row")).distinct().select("row.*")
+
+
 def salted_join(left: DataFrame, right: DataFrame, keys: list[str], rows_per_salt: int = ROWS_PER_SALT) -> DataFrame:
     """An inner join for keys that may be frequent on both sides.
 

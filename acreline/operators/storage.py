@@ -10,7 +10,7 @@ from acreline.functions.times import instant
 from acreline.operators.aggregates import add_up
 from acreline.operators.batches import pack_by_size
 from acreline.operators.catalog import with_artifact_paths
-from acreline.operators.joins import splittable
+from acreline.operators.joins import distinct_after_join, splittable
 
 MIB = 1024 * 1024
 SMALL_FILE_BYTES = 32 * MIB
@@ -64,7 +64,7 @@ def discover_tables(objects: DataFrame) -> DataFrame:
 
 def of_versioned_tables(rows: DataFrame, objects: DataFrame) -> DataFrame:
     versioned = objects.where("is_log").select("table_name").distinct()
-    return rows.join(versioned, "table_name", "left_semi").select(rows.columns)
+    return rows.join(splittable(versioned), "table_name", "left_semi").select(rows.columns)
 
 
 def expired_files(objects: DataFrame, as_of: datetime, retention_hours: float) -> DataFrame:
@@ -75,14 +75,14 @@ def expired_files(objects: DataFrame, as_of: datetime, retention_hours: float) -
     old = objects.where(F.col("is_data") & (F.col("superseded_at") < cutoff))
     unused = old.join(objects.where("is_live").select("path"), "path", "left_anti")
     expired = unused.select("object_id", "table_name", "path", "n_bytes", "superseded_at")
-    return of_versioned_tables(expired, objects).distinct()
+    return distinct_after_join(of_versioned_tables(expired, objects))
 
 
 def files_to_compact(objects: DataFrame) -> DataFrame:
     """The small live files of the folders that have at least two."""
     small = objects.where("is_small").select("object_id", "table_name", "folder", "path", "n_bytes")
     crowded = small.groupBy("folder").agg((F.min("object_id") < F.max("object_id")).alias("several")).where("several")
-    return small.join(splittable(crowded), "folder", "left_semi").select(small.columns).distinct()
+    return distinct_after_join(small.join(splittable(crowded), "folder", "left_semi").select(small.columns))
 
 
 def pack_files(small: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from acreline.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_
 from acreline.model import RESOURCE_KEY
 from acreline.operators.aggregates import add_up, union_all
 from acreline.operators.fetches import FETCH_ORDER, in_fetch_order, succeeded
-from acreline.operators.joins import splittable
+from acreline.operators.joins import distinct_after_join, splittable
 from acreline.operators.ledger import is_done
 from acreline.streaming.sinks import LARGE_TABLE_FOLD, keep_merged
 
@@ -44,7 +44,7 @@ def since_last_success(fetches: DataFrame) -> DataFrame:
     successes = fetches.where(F.col("resource").isNotNull())
     last = successes.groupBy(F.col("endpoint").alias("served_by")).agg(F.max(in_fetch_order()).alias("last_success"))
     cleared = (F.col("endpoint") == F.col("served_by")) & (in_fetch_order() < F.col("last_success"))
-    return fetches.join(splittable(last), cleared, "left_anti").distinct()
+    return distinct_after_join(fetches.join(splittable(last), cleared, "left_anti"))
 
 
 def stream_endpoint_states(log: DataFrame, output: str) -> DataFrame:
