@@ -26,10 +26,10 @@ def stream_resources(files: DataFrame, output: str) -> DataFrame:
 
     Content is dropped before the shuffle, and the state holds only the two names of each resource.
     """
-    path = f"{output}/new_resource"
+    spark, path = files.sparkSession, f"{output}/new_resource"
     resources = identify_resources(files).select(*RESOURCE_KEY, "n_bytes", "path").dropDuplicates(RESOURCE_KEY)
-    drain(resources.writeStream.format("parquet").option("path", f"{path}/table"), f"{path}/checkpoint")
-    return files.sparkSession.read.schema(resources.schema).parquet(f"{path}/table")
+    drain(spark, resources.writeStream.format("parquet").option("path", f"{path}/table"), f"{path}/checkpoint")
+    return spark.read.schema(resources.schema).parquet(f"{path}/table")
 
 
 def stream_transform(records: DataFrame, runs: DataFrame, output: str) -> DataFrame:
@@ -56,7 +56,7 @@ def stream_transform(records: DataFrame, runs: DataFrame, output: str) -> DataFr
         missing = [name for name, table in tables.items() if number not in table.versions()]
         run_together(spark, {name: partial(tables[name].write, made[name], number) for name in missing})
 
-    drain(fresh.writeStream.foreachBatch(append), f"{path}/checkpoint")
+    drain(spark, fresh.writeStream.foreachBatch(append), f"{path}/checkpoint")
     facts, issues, progress = (table.read_all() for table in tables.values())
     return add_up(
         RESOURCE_KEY,

@@ -1,8 +1,9 @@
 """Tables that streams write to. Spark may deliver an increment again after a stop; these apply it only once."""
 
 from collections.abc import Callable
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from acreline.sources.versions import VersionedTable
@@ -10,10 +11,33 @@ from acreline.sources.versions import VersionedTable
 # A table that grows with the data is rewritten only once in this many increments.
 LARGE_TABLE_FOLD = 16
 
+# No row is ever too late, so state grows with the history. RocksDB keeps it on disk rather than on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-def drain(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Process all that has arrived, then stop. The next call goes on from the checkpoint."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+_starting = Lock()
+
+
+def drain(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> None:
+    """Process all that has arrived, then stop. The next call goes on from the checkpoint.
+
+    A stream copies its session's settings when it starts. Those of ``STATE_SETTINGS`` that the session leaves open are
+    set just for that moment.
+    """
+    with _starting:
+        unset = [name for name in STATE_SETTINGS if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, STATE_SETTINGS[name])
+            stream = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+    stream.awaitTermination()
 
 
 def _skip(increment: DataFrame) -> None:
@@ -60,5 +84,5 @@ class UpsertTable:
 def keep_merged(rows: DataFrame, path: str, merge: Callable[[DataFrame], DataFrame], fold_every: int = 1) -> DataFrame:
     """Upsert all that has arrived on a stream into the table at ``path``, and return the table."""
     table = UpsertTable(rows, path, merge, fold_every)
-    drain(rows.writeStream.foreachBatch(table.upsert), f"{path}/checkpoint")
+    drain(rows.sparkSession, rows.writeStream.foreachBatch(table.upsert), f"{path}/checkpoint")
     return table.read()
