@@ -22,6 +22,7 @@ from acreline.plans import (
     maintenance,
     publishing,
     quality,
+    register,
     runs,
     scheduling,
     transforming,
@@ -38,6 +39,7 @@ _MODULES = [
     batching,
     transforming,
     publishing,
+    register,
     consolidating,
     quality,
     entities,

@@ -8,6 +8,14 @@ COLLECTION_SUFFIX = "-collection"
 STATE_FILE = "state.json"
 DATASET_FOLDER = "dataset"
 
+# The percent codes that stand in paths for control characters, '%', '.', '/', ':' and the backslash.
+ESCAPE_CODES = "[01][0-9A-F]|2[5EF]|3A|5C"
+
+
+def percent_decoded(path: Column | str, codes: str = "[0-9A-F]{2}") -> Column:
+    """Decode the given percent codes, and leave every other '%' and every '+' as it is."""
+    return F.url_decode(F.replace(F.regexp_replace(path, f"%(?!{codes})", "%25"), F.lit("+"), F.lit("%2B")))
+
 
 def state_path(collection: Column | str) -> Column:
     return F.concat(collection, F.lit(f"{COLLECTION_SUFFIX}/{STATE_FILE}"))

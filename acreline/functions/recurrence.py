@@ -1,4 +1,4 @@
-"""Calendar rules as date arithmetic, so that they can be tested against any number of rows."""
+"""Simple calendar rules as date arithmetic, so that they can be tested against any number of rows."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
@@ -52,7 +52,7 @@ class Recurrence:
         return on_weekday & (F.floor(days_in / 7) + 1 == abs(self.nth))
 
 
-# The RFC 5545 rules that a collection's settings may name, compared exactly.
+# The rules against which the fetch log is audited, compared exactly.
 RULES = {
     "FREQ=DAILY": Recurrence("daily"),
     "FREQ=WEEKLY;INTERVAL=2": Recurrence("weekly", interval=2),

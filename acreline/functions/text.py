@@ -27,6 +27,11 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+def ascii_upper(text: Column | str) -> Column:
+    """Upper-case a to z only."""
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
+
+
 def digest(*columns: str) -> Column:
     """A SHA-256 in hexadecimal that identifies the values of the columns, telling null from ''."""
     return F.sha2(F.to_json(F.struct(*columns), {"timeZone": "UTC"}), 256)

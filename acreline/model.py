@@ -75,3 +75,11 @@ SCHEMAS = {
         "is_live boolean"
     ),
 }
+
+# More patch sheets, and what nights have written in numbered batches beside the runs, facts and issues.
+SCHEMAS |= {
+    "patch_files": SCHEMAS["config_files"],
+    "batch_runs": f"batch_id bigint, {SCHEMAS['transform_runs']}",
+    "batch_facts": f"batch_id bigint, {SCHEMAS['fact_store']}",
+    "batch_issues": f"batch_id bigint, {SCHEMAS['issue_store']}",
+}

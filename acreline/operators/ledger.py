@@ -79,6 +79,17 @@ def stored_output(facts: DataFrame, issues: DataFrame) -> DataFrame:
     )
 
 
+def winning_batches(batch_runs: DataFrame) -> DataFrame:
+    """The last batch in which each (dataset, resource) was done. Later failures and the times play no role."""
+    return batch_runs.where(is_done()).groupBy(RESOURCE_KEY).agg(F.max("batch_id").alias("batch_id"))
+
+
+def fold_batches(stored: DataFrame, batched: DataFrame, winners: DataFrame) -> DataFrame:
+    """Replace all stored rows of a resource by those of its winning batch, even if that has none."""
+    kept = stored.join(winners, RESOURCE_KEY, "left_anti").select(stored.columns)
+    return kept.union(batched.join(winners, [*RESOURCE_KEY, "batch_id"], "left_semi").select(stored.columns))
+
+
 def reconcile(log: DataFrame, runs: DataFrame, facts: DataFrame, issues: DataFrame) -> DataFrame:
     """One row per (dataset, resource) and way in which the log, the runs and the stored output disagree."""
     totals = add_up(

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from acreline.functions.formats import is_json_object, json_member
 from acreline.functions.text import non_empty
+from acreline.model import RESOURCE_KEY
 from acreline.operators.aggregates import total, union_all
+from acreline.operators.entities import change_type
 from acreline.operators.graph import ancestors
 from acreline.operators.ordered import dedupe_last
 from acreline.operators.quality import count_rows, with_quality
@@ -15,6 +17,39 @@ from acreline.operators.quality import count_rows, with_quality
 # The members' own columns that the package publishes.
 PACKAGE_ATTRIBUTES = ["website", "remit", "seats", "area_code", "start_date", "end_date"]
 
+MEMBER_COLUMNS = ["organisation", "name", "parent", "boundary", "attributes"]
+
+
+def read_member_rows(parsed: DataFrame) -> DataFrame:
+    """The rows of the register's parsed files, cells unchanged. A rejected file is one row with a ``problem``.
+
+    A row without a valid ``row_no`` is numbered by its place in its file.
+    """
+    lacks_code = (F.size("names") > 0) & ~F.array_contains("names", "organisation")
+    problem = F.coalesce("problem", F.when(lacks_code, "no organisation column"))
+    rows = F.posexplode_outer(F.when(problem.isNull(), F.col("records"))).alias("place", "record")
+    about_file, cell = [*RESOURCE_KEY, "path", "collected_at"], F.col("record")
+    row_no = F.coalesce(cell["row_no"].try_cast("bigint"), F.col("place") + 1)
+    return (
+        parsed.select(*about_file, problem.alias("problem"), rows)
+        .where(F.col("place").isNotNull() | F.col("problem").isNotNull())
+        .select(*about_file, "problem", "place", row_no.alias("row_no"), *[cell[c].alias(c) for c in MEMBER_COLUMNS])
+    )
+
+
+def current_member_rows(read: DataFrame) -> DataFrame:
+    """Each (dataset, row_no) as the resource that landed last has it, so that a new edition corrects an old one."""
+    latest = F.max_by(F.struct(*MEMBER_COLUMNS), F.struct("collected_at", "resource", "place")).alias("latest")
+    rows = read.where(F.col("problem").isNull()).groupBy("row_no", "dataset").agg(latest)
+    return rows.select("row_no", "dataset", "latest.*")
+
+
+def with_change_type(package: DataFrame, earlier: DataFrame, key: str) -> DataFrame:
+    """Say of each row of a package whether it is 'inserted', 'updated' or 'unchanged' since an earlier edition."""
+    old = earlier.select(key, F.struct(*package.columns).alias("_old"))
+    change = change_type(F.col("_old").isNotNull(), F.lit(True), F.col("_old") != F.struct(*package.columns))
+    return package.join(old, key, "left").select(*package.columns, change.alias("change_type"))
+
 
 def current_organisations(rows: DataFrame) -> DataFrame:
     """The last row of each non-empty code."""

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from acreline.functions.recurrence import RULES, SERIES_START, Recurrence, is_due
+from acreline.functions.recurrence import SERIES_START, Recurrence
 from acreline.functions.times import utc_date
+from acreline.operators.calendar import occurrences, parse_rules
 
 # What holds for a collection that does not override a setting.
 DEFAULT_SETTINGS = {
@@ -68,17 +69,18 @@ def filter_recurrence(rows: DataFrame, time: str, rule: Recurrence, start: date
 
 
 def due_days(collections: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """One row per ``run_date`` in the period on which the row's ``schedule_rrule`` is due."""
+    """One row per ``run_date`` in the period on which the row's ``schedule_rrule``, any RFC 5545 rule, is due."""
     if last_day < first_day:
         raise ValueError(f"the period ends on {last_day}, before it begins on {first_day}")
-    days = collections.withColumn("run_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
-    return days.where(is_due(F.col("schedule_rrule"), F.col("run_date")))
+    days = occurrences(collections, "schedule_rrule", last_day).toDF("schedule_rrule", "run_date")
+    return collections.join(days.where(F.col("run_date") >= first_day), "schedule_rrule")
 
 
 def unreadable_rules(collections: DataFrame) -> DataFrame:
     """The collections that can never be due, as (collection, problem)."""
     problem = F.concat(F.lit("unreadable schedule rule: "), "schedule_rrule")
-    return collections.where(~F.col("schedule_rrule").isin(*RULES)).select("collection", problem.alias("problem"))
+    invalid = parse_rules(collections, "schedule_rrule").where(~F.col("is_valid"))
+    return collections.join(invalid, F.col("schedule_rrule") == F.col("rule")).select("collection", problem.alias("problem"))
 
 
 def unusable_batch_sizes(collections: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acreline.functions.paths import STATE_FILE, state_path
+from acreline.functions.paths import ESCAPE_CODES, STATE_FILE, percent_decoded, state_path
 from acreline.operators import batches, ledger
 from acreline.operators.aggregates import total
 from acreline.operators.fetches import first_seen, succeeded
@@ -11,9 +11,10 @@ from acreline.operators.ordered import with_preceding
 from acreline.operators.settings import unusable_batch_sizes, with_settings
 from acreline.plans.catalog import collected_datasets
 from acreline.sources.collection_files import read_state_counts, write_state_documents
+from acreline.sources.folders import read_files
 from acreline.sources.problems import report_problems
 from acreline.sources.scratch import output_folder
-from acreline.sources.tables import read_files, read_table, read_tables
+from acreline.sources.tables import read_table, read_tables
 
 OLDEST_FIRST = ["first_seen", "resource"]
 
@@ -39,7 +40,10 @@ def state_counts(
     The documents are the files in ``state_folder``, or else the rows of the table ``state_files``.
     """
     datasets = collected_datasets(spark, source, environment).select("dataset", "collection")
-    return batches.with_counts(datasets, read_files(spark, source, "state_files", state_folder, STATE_FILE))
+    documents = read_files(spark, source, "state_files", state_folder, f"/{STATE_FILE}", max_depth=2)
+    if state_folder:
+        documents = documents.withColumn("path", percent_decoded("path", ESCAPE_CODES))
+    return batches.with_counts(datasets, documents)
 
 
 def plan_transform_batches(

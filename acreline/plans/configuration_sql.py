@@ -1,6 +1,7 @@
 """The results of the configuration jobs in DuckDB SQL."""
 
-from acreline.plans.shared_sql import csv_cells, statement, trimmed, typed
+from acreline.model import FIELD_TYPES
+from acreline.plans.shared_sql import csv_cells, outcomes, statement, trimmed, typed
 
 _SHEETS = csv_cells(
     r"""(SELECT path, content AS text FROM config_files
@@ -36,6 +37,29 @@ ASSIGN_ENTITY_NUMBERS = statement(
         LEFT JOIN lookups USING (dataset, organisation, reference)""",
 )
 
+_IS_VALID = " ".join(f"WHEN '{name}' THEN ({typed('value', kind)}) IS NOT NULL" for name, kind in FIELD_TYPES.items())
+
+APPLY_PATCHES = statement(
+    csv_cells(
+        r"""(SELECT origin || path AS path, content AS text
+             FROM (SELECT *, 'c' AS origin FROM config_files UNION ALL SELECT *, 'p' FROM patch_files) f
+             WHERE regexp_full_match(f.path, '[^/]+-collection/config/patch/[^/]+\.csv'))"""
+    ),
+    f"""patches AS (
+        FROM (SELECT {_cell("dataset")} AS dataset, {_cell("field")} AS field, {_cell("pattern")} AS pattern,
+                     {_cell("replacement")} AS replacement, path[2:] AS patch_path, row_no AS patch_row_no
+              FROM csv_cells GROUP BY path, row_no)
+        WHERE dataset <> '' QUALIFY row_number() OVER (PARTITION BY dataset, field, pattern
+            ORDER BY patch_path DESC, patch_row_no DESC, replacement DESC NULLS LAST) = 1)""",
+    outcomes("source_records"),
+    f"""SELECT * REPLACE (CASE WHEN value IS NULL THEN 'missing' WHEN CASE field {_IS_VALID} END THEN 'fact'
+                              ELSE 'invalid' END AS outcome)
+        FROM (SELECT o.* REPLACE (if(pattern IS NULL, value, nullif(replacement, '')) AS value), pattern AS original,
+                     patch_path, patch_row_no
+              FROM outcomes o
+              LEFT JOIN patches p ON o.dataset = p.dataset AND o.field = p.field AND value = pattern)""",
+)
+
 ENDPOINT_CONFIGURATION_AUDIT = statement(
     _SHEETS,
     f"""definitions AS (

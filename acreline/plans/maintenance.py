@@ -1,21 +1,29 @@
 """Jobs that keep stored tables compact and published files in step with the catalog. None deletes a file."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acreline import defaults
 from acreline.concurrency import run_together
+from acreline.functions.times import instant
 from acreline.model import SCHEMAS
 from acreline.operators import storage
-from acreline.operators.aggregates import add_up, distinct_rows, tally
+from acreline.operators.aggregates import add_up, distinct_rows, tally, union_all
 from acreline.plans.catalog import collected_datasets
-from acreline.sources.parquet import ROWS_PER_FILE, compact_table, read_stored, write_table
-from acreline.sources.scratch import output_folder
+from acreline.sources.compaction import data_files, rewrite_table
+from acreline.sources.files import qualified, require_apart
+from acreline.sources.parquet import ROWS_PER_FILE, append_new, compact_table, empty_table, read_stored, write_table
+from acreline.sources.scratch import collect_small, output_folder
 from acreline.sources.tables import read_table, read_tables
 
 TABLE_ROOT = "tables"
+COMPACTED_SCHEMA = (
+    "table_name string, n_rows bigint, n_resources bigint, content_bytes bigint, "
+    "files_before bigint, files_after bigint"
+)
 
 
 def _objects(spark: SparkSession, source: str, root: str) -> DataFrame:
@@ -93,10 +101,62 @@ def compact_fact_table(
     return add_up(["dataset"], sizes, files(fragmented, "files_before"), files(compacted, "files_after"))
 
 
+def weekly_maintenance_run(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    *,
+    retention_hours: float = defaults.RETENTION_HOURS,
+    as_of: datetime = defaults.MAINTENANCE_TIME,
+    file_bytes: int = storage.TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Find every Parquet table below ``source``, such as a run's output, and compact it to its place in ``output``.
+
+    Tables keep their columns, folders, rows and versions, so later nights can go on in ``output``; until they do, the
+    job can be repeated. The source is only read: ``maintenance/replaced_file`` lists its files with the end of their
+    retention. Returns each table that has rows, as measured on the copy, with its files before and after.
+    """
+    output = output_folder(spark, output)
+    require_apart(spark, source, output)
+    if retention_hours < 0:
+        raise ValueError(f"the retention cannot be negative, as {retention_hours} hours is")
+    old_files = data_files(spark, source)
+    tables = collect_small(old_files.groupBy("table_name").agg(F.max("by"), F.count("*")), "tables")
+
+    def compact(name: str, by: list[str], files_before: int) -> DataFrame:
+        rows = rewrite_table(spark, f"{source}/{name}", f"{output}/{name}", by, file_bytes)
+        optional = {
+            "resource": F.count_distinct("resource").alias("n_resources"),
+            "content": F.sum(F.octet_length("content")).alias("content_bytes"),
+        }
+        return rows.withColumn("_file", F.col("_metadata.file_path")).agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("n_rows"),
+            *[measure for column, measure in optional.items() if column in rows.columns],
+            F.lit(files_before).alias("files_before"),
+            F.count_distinct("_file").alias("files_after"),
+        )
+
+    compacted = run_together(spark, {table.table_name: partial(compact, *table) for table in tables})
+    path = F.concat(F.lit(f"{qualified(spark, source)}/"), "path").alias("path")
+    retained_until = instant(as_of + timedelta(hours=retention_hours)).alias("retained_until")
+    replaced = old_files.select("table_name", path, "n_bytes", retained_until)
+    append_new(replaced, f"{output}/maintenance/replaced_file", ["path"])
+    return union_all([empty_table(spark, COMPACTED_SCHEMA), *compacted.values()]).where(F.col("n_rows") > 0)
+
+
 def artifact_audit(spark: SparkSession, source: str, *, environment: str = "production") -> DataFrame:
     """Compare the published dataset files with the catalog and the facts: which are missing, stale or stray."""
     datasets = collected_datasets(spark, source, environment)
     return storage.audit_artifacts(datasets, *read_tables(spark, source, "storage_files", "fact_store"))
 
 
-JOBS = [discover_tables, expired_files, plan_compaction, maintain_tables, compact_fact_table, artifact_audit]
+JOBS = [
+    discover_tables,
+    expired_files,
+    plan_compaction,
+    maintain_tables,
+    compact_fact_table,
+    weekly_maintenance_run,
+    artifact_audit,
+]

@@ -1,7 +1,6 @@
 """The results of the publishing jobs in DuckDB SQL."""
 
 from acreline.model import FIELDS
-from acreline.operators.organisations import PACKAGE_ATTRIBUTES
 from acreline.plans.shared_sql import (
     CATALOG,
     DONE,
@@ -48,12 +47,3 @@ LOAD_DATASET_DATABASE = statement(
     f"""SELECT dataset, entity, organisation, entry_date, {TYPED_FIELDS}
         FROM entities e SEMI JOIN collected USING (dataset)""",
 )
-
-BUILD_ORGANISATION_PACKAGE = statement(
-    CATALOG,
-    f"""SELECT organisation, dataset, name, parent, boundary,
-               {", ".join(f"document ->> '{name}' AS {name}" for name in PACKAGE_ATTRIBUTES)}, count(*) OVER w AS n_rows
-        FROM (SELECT *, CASE WHEN json_valid(attributes) THEN attributes END AS document FROM organisation_rows)
-        WHERE organisation <> '' AND dataset IN (SELECT dataset FROM production WHERE collection = 'organisation')
-        WINDOW w AS (PARTITION BY organisation) QUALIFY row_no = max(row_no) OVER w""",
-)

@@ -39,8 +39,8 @@ RUN_CALENDAR = statement(
 
 FETCH_SCHEDULE_AUDIT = statement(
     FETCHES,
-    f"""SELECT collection, fetch_date, {is_due("schedule_rrule", "fetch_date")} AS due, count(*) AS n_fetches,
-               count(DISTINCT endpoint) AS n_endpoints
+    f"""SELECT collection, fetch_date, {is_due("schedule_rrule", "fetch_date", audited=True)} AS due,
+               count(*) AS n_fetches, count(DISTINCT endpoint) AS n_endpoints
         FROM (SELECT *, {utc_date("fetched_at")} AS fetch_date FROM fetches)
         LEFT JOIN collection_settings USING (collection) GROUP BY ALL""",
 )

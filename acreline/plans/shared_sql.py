@@ -52,11 +52,13 @@ def is_geometry(text: str) -> str:
     return f"({typed(text, 'geometry')}) IS NOT NULL"
 
 
-def is_due(rule: str, day: str) -> str:
+def is_due(rule: str, day: str, audited: bool = False) -> str:
+    """States only a few common rules. The audit of the fetch log does not know the plain weekly one."""
     return f"""({day} >= DATE '2025-01-01' AND CASE coalesce({rule}, 'FREQ=DAILY')
         WHEN 'FREQ=DAILY' THEN true
         WHEN 'FREQ=MONTHLY;BYDAY=1MO' THEN isodow({day}) = 1 AND day({day}) <= 7
         WHEN 'FREQ=WEEKLY;INTERVAL=2' THEN ({day} - DATE '2025-01-01') % 14 = 0
+        WHEN 'FREQ=WEEKLY' THEN NOT {audited} AND isodow({day}) = 3
         ELSE false END)"""
 
 

@@ -64,3 +64,19 @@ PUBLISHED_ENTITY_COUNTS = statement(
        FROM outcomes JOIN collected USING (dataset)
        WHERE outcome = 'fact' AND environment IN ('production', 'staging') GROUP BY collection""",
 )
+
+FOLD_FACT_STORE = statement(
+    "won AS (SELECT dataset, resource, max(batch_id) AS batch_id FROM batch_runs WHERE status = 'done' GROUP BY ALL)",
+    *[
+        f"""{kind}s AS (
+            SELECT * FROM {kind}_store ANTI JOIN won USING (dataset, resource) UNION BY NAME
+            SELECT * EXCLUDE (batch_id) FROM batch_{kind}s SEMI JOIN won USING (dataset, resource, batch_id))"""
+        for kind in ("fact", "issue")
+    ],
+    "runs AS (SELECT dataset, resource FROM transform_runs UNION ALL SELECT dataset, resource FROM batch_runs)",
+    "sizes AS (SELECT dataset, resource, sum(length(value))::BIGINT AS size FROM facts GROUP BY ALL)",
+    f"""SELECT r.*, batch_id, {_rows_in("facts")} AS n_facts, {_rows_in("issues")} AS n_issues,
+               coalesce(size, 0) AS n_chars, {_rows_in("runs")} AS n_runs
+        FROM (FROM runs UNION SELECT dataset, resource FROM facts UNION SELECT dataset, resource FROM issues) r
+        LEFT JOIN won USING (dataset, resource) LEFT JOIN sizes USING (dataset, resource)""",
+)

@@ -1,8 +1,11 @@
 """The serving database, reached over JDBC."""
 
+import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import closing, contextmanager
+from itertools import pairwise
 from threading import Lock
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,15 @@ from acreline.sources import files
 from acreline.sources.scratch import collect_small
 
 URL_SETTING = "spark.acreline.database.url"
+WRITERS_SETTING = "spark.acreline.database.writers"
+READERS_SETTING = "spark.acreline.database.readers"
 MAX_NAME_LENGTH = 2000
 STAGING_ATTEMPTS = 3
 PART = "_staged_part"
 
+# A table of entities is reloaded by dataset, and read by ranges of entity numbers.
+ENTITY_INDEXES = (("dataset", "entity"), ("entity",))
+
 
 def quoted(identifier: str) -> str:
     return '"' + identifier.replace('"', '""') + '"'
@@ -24,16 +32,18 @@ def quoted(identifier: str) -> str:
 class Database:
     """Loads go to a staging table in parallel and reach readers in one transaction, whole or not at all."""
 
-    def __init__(self, spark: SparkSession, url: str, writers: int = 8, readers: int = 4):
+    def __init__(self, spark: SparkSession, url: str):
         self.spark = spark
         self.url = url
-        self.writers = writers
-        self.readers = readers
+        self.writers = int(spark.conf.get(WRITERS_SETTING, "8"))
+        self.readers = int(spark.conf.get(READERS_SETTING, "4"))
         self._is_derby = url.startswith("jdbc:derby")
         # Tables are filled side by side, but created and swapped in turn, which cannot deadlock on the catalog.
         self._turn = Lock()
 
-    def replace_table(self, rows: DataFrame, table: str, name_columns: Sequence[str] = ()) -> None:
+    def replace_table(
+        self, rows: DataFrame, table: str, name_columns: Sequence[str] = (), indexes: Sequence[Sequence[str]] = ()
+    ) -> None:
         """Create the table from the rows' schema, in place of any earlier one.
 
         Text has no length limit, except in ``name_columns``: never-null names that the database must compare.
@@ -41,6 +51,9 @@ class Database:
         staging = self._stage(rows, table, name_columns)
         rename = "RENAME TABLE {} TO {}" if self._is_derby else "ALTER TABLE {} RENAME TO {}"
         with self._transaction() as connection:
+            for columns in indexes:
+                index = quoted(f"index_{uuid.uuid4().hex}")
+                _execute(connection, f"CREATE INDEX {index} ON {staging} ({', '.join(map(quoted, columns))})")
             if _has_table(connection, table):
                 _execute(connection, f"DROP TABLE {quoted(table)}")
             _execute(connection, rename.format(staging, quoted(table)))
@@ -48,16 +61,16 @@ class Database:
     def replace_datasets(
         self, rows: DataFrame, table: str, datasets: Collection[str], name_columns: Sequence[str] = ("dataset",)
     ) -> None:
-        """Replace the rows of the named datasets, and keep all others."""
+        """Replace the entities of the named datasets, and keep all others."""
         if not self.has_table(table):
-            self.replace_table(rows, table, name_columns)
+            self.replace_table(rows, table, name_columns, ENTITY_INDEXES)
             return
         staging, columns = self._stage(rows, table, name_columns), ", ".join(map(quoted, rows.columns))
         with self._transaction() as connection:
-            # Some databases ignore trailing spaces when they compare text, so a mark is put after the names.
-            if marked := [f"{dataset}." for dataset in datasets]:
-                condition = f"""("dataset" || '.') IN ({", ".join("?" * len(marked))})"""
-                _execute(connection, f"DELETE FROM {quoted(table)} WHERE {condition}", *marked)
+            # The first test uses the index. The second is exact even where a database ignores trailing spaces.
+            condition = """"dataset" = ? AND "dataset" || '.' = ?"""
+            for dataset in datasets:
+                _execute(connection, f"DELETE FROM {quoted(table)} WHERE {condition}", dataset, f"{dataset}.")
             _execute(connection, f"INSERT INTO {quoted(table)} ({columns}) SELECT {columns} FROM {staging}")
             _execute(connection, f"DROP TABLE {staging}")
 
@@ -66,8 +79,8 @@ class Database:
             return _has_table(connection, table)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """Read a table, in parallel if ``split_by`` names a never-null integer column."""
-        parts = split_by and [f"ABS(MOD({quoted(split_by)}, {self.readers})) = {i}" for i in range(self.readers)]
+        """Read a table, in parallel by ranges if ``split_by`` names an indexed, never-null integer column."""
+        parts = self._ranges(quoted(table), quoted(split_by)) if split_by else None
         # Derby cannot compare text of unlimited length, so Spark applies the filters itself there.
         options = {"fetchsize": "10000", "pushDownPredicate": str(not self._is_derby)}
         return self.spark.read.jdbc(self.url, quoted(table), predicates=parts, properties=options)
@@ -84,7 +97,7 @@ class Database:
         staging = quoted(f"{table}__staging")
         self._create(rows, staging, name_columns)
         self._append(rows, staging)
-        if self._count(staging) != rows.count():
+        if self._number(f"SELECT COUNT(*) FROM {staging}") != rows.count():
             self._stage_in_parts(rows, staging, name_columns)
         return staging
 
@@ -115,9 +128,15 @@ class Database:
     def _append(self, rows: DataFrame, quoted_table: str) -> None:
         rows.write.options(numPartitions=self.writers, batchsize=2_000).jdbc(self.url, quoted_table, mode="append")
 
-    def _count(self, quoted_table: str) -> int:
+    def _ranges(self, quoted_table: str, column: str) -> list[str]:
+        """Conditions that cut the column's present span into equal ranges, of which the outer ones have no end."""
+        low, high = (self._number(f"SELECT {extreme}({column}) FROM {quoted_table}") for extreme in ("MIN", "MAX"))
+        cuts = {low + (high - low) * i // self.readers for i in range(1, self.readers)} | {-(2**63), 2**63}
+        return [f"{column} BETWEEN {start} AND {end - 1}" for start, end in pairwise(sorted(cuts))]
+
+    def _number(self, sql: str) -> int:
         with self._transaction() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {quoted_table}")
+            result = statement.executeQuery(sql)
             result.next()
             return result.getLong(1)
 
@@ -153,7 +172,7 @@ def open_database(spark: SparkSession, url: str | None, output: str) -> Database
     # Derby would otherwise keep a log in the working directory. Its errors reach the job as exceptions anyway.
     quiet = ("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     spark._jvm.System.getProperties().putIfAbsent(*quiet)
-    name = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{files.path_segment(folder)}"
+    name = folder.removeprefix("file:") if folder.startswith("file:") else f"memory:{quote(folder, safe='')}"
     return Database(spark, f"jdbc:derby:{name};create=true")
 
 

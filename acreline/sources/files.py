@@ -1,9 +1,11 @@
 """Small files and folder listings on whichever file system a path names."""
 
-from urllib.parse import quote
+import re
 
 from pyspark.sql import SparkSession
 
+from acreline.functions.paths import ESCAPE_CODES
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -55,6 +57,11 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+
+
 def move(spark: SparkSession, own_path: str, target: str) -> None:
     """Give a file or folder that this application has just written its final name, which must be free."""
     file_system, location = _locate(spark, target)
@@ -70,6 +77,17 @@ def discard_at_exit(spark: SparkSession, own_folder: str) -> None:
 
 
 def path_segment(name: str) -> str:
-    """A name from the data as one visible path segment, so that it cannot lead out of its folder."""
-    encoded = quote(name, safe="")
-    return f"%{ord(encoded[0]):02X}{encoded[1:]}" if encoded.startswith(("_", ".")) else encoded
+    """A name from the data as one path segment. Only what could lead out of its folder is percent-encoded."""
+    return re.sub(rf"[/\\:\x00-\x1f]|\A\.(?=\.?\Z)|%(?={ESCAPE_CODES})", lambda found: f"%{ord(found[0]):02X}", name)
+
+
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take some characters for a pattern."""
+    return re.sub(r"[*?\[\]{}]", r"\\\g<0>", path)
+
+
+def require_apart(spark: SparkSession, path: str, target: str) -> None:
+    """Refuse to write a copy within its original, or around it."""
+    old, new = (qualified(spark, folder) + "/" for folder in (path, target))
+    if old.startswith(new) or new.startswith(old):
+        raise ValueError(f"the rewritten data needs a location apart from {path}")

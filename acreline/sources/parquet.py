@@ -50,7 +50,7 @@ def write_table(rows: DataFrame, path: str, by: Sequence[str] = ()) -> DataFrame
 def append_new(rows: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append one row for each key that the table does not hold yet, so that a rerun adds nothing twice."""
     spark = rows.sparkSession
-    new = rows.join(read_stored(spark, path, rows.schema), key, "left_anti").dropDuplicates(key)
+    new = rows.dropDuplicates(key).join(read_stored(spark, path, rows.schema), key, "left_anti")
     new.select(rows.columns).write.parquet(path, mode="append")
     return read_stored(spark, path, rows.schema)
 
@@ -93,9 +93,7 @@ def compact_table(
     The source is only read, and the target must be new. Rows are dealt to files by their place in the scan, not by
     their content, so many copies of one row cannot pile up in one task, and a retried task deals them the same way.
     """
-    old, new = (files.qualified(spark, folder) + "/" for folder in (path, target))
-    if old.startswith(new) or new.startswith(old):
-        raise ValueError(f"the compacted table needs a location apart from {path}")
+    files.require_apart(spark, path, target)
     rows = read_stored(spark, path, schema, ["dataset"])
     plan = materialize(rows.groupBy("dataset").agg(F.ceil(F.count("*") / rows_per_file).alias("_files")))
     dealt = (

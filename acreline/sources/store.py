@@ -48,13 +48,11 @@ class FactStore:
         self._outcomes = VersionedTable(spark, f"{self.output}/store/outcome", _OUTCOME_SCHEMA)
         self._runs = VersionedTable(spark, f"{self.output}/store/run", SCHEMAS["transform_runs"])
 
-    def facts(self, batch: Batch | None = None) -> DataFrame:
-        """All current facts, or only those that one batch wrote."""
-        return self._rows("fact_store", "fact", batch)
+    def facts(self) -> DataFrame:
+        return self._current("fact_store", "fact")
 
-    def issues(self, batch: Batch | None = None) -> DataFrame:
-        """All current issues, or only those that one batch wrote."""
-        return self._rows("issue_store", "issue", batch)
+    def issues(self) -> DataFrame:
+        return self._current("issue_store", "issue")
 
     def runs(self) -> DataFrame:
         return read_table(self.spark, self.source, "transform_runs").unionByName(self.own_runs())
@@ -95,23 +93,28 @@ class FactStore:
         )
         self._runs.write(runs, batch.number)
 
+    def batch_tables(self) -> list[DataFrame]:
+        """The facts, issues and runs of all batches, current or not, each with its ``batch_id``."""
+        batches = self._outcomes.versions()
+        tables = [self._dated(table, batches, self._resources.read_versions(batches)) for table in ("fact", "issue")]
+        tables.append(self._runs.read_versions(self._runs.versions()))
+        return [table.withColumnRenamed("version", "batch_id") for table in tables]
+
     def _written(self, batches: list[int]) -> DataFrame:
         return restore_empty_names(self._outcomes.read_versions(batches), ["dataset"])
 
-    def _rows(self, input_table: str, written_table: str, only: Batch | None) -> DataFrame:
-        stored = read_table(self.spark, self.source, input_table)
-        batches = only.numbers if only else self._outcomes.versions()
+    def _dated(self, table: str, batches: list[int], listed: DataFrame) -> DataFrame:
+        """The rows that the batches wrote for the listed versions of resources, with their ``collected_at``."""
+        rows = self._written(batches).where(F.col("table") == table)
+        return rows.join(listed, [*RESOURCE_KEY, "version"]).withColumnRenamed("outcome", "issue_type")
+
+    def _current(self, input_table: str, written_table: str) -> DataFrame:
+        stored, batches = read_table(self.spark, self.source, input_table), self._outcomes.versions()
         if not batches:
-            return stored.limit(0) if only else stored
+            return stored
         listed = self._resources.read_versions(batches)
         latest = listed.groupBy(RESOURCE_KEY).agg(
             F.max("version").alias("version"), F.max_by("collected_at", "version").alias("collected_at")
         )
-        written = (
-            self._written(batches)
-            .where(F.col("table") == written_table)
-            .join(latest if len(batches) > 1 else listed, [*RESOURCE_KEY, "version"])
-            .withColumnRenamed("outcome", "issue_type")
-            .select(stored.columns)
-        )
-        return written if only else written.unionByName(stored.join(listed, RESOURCE_KEY, "left_anti"))
+        written = self._dated(written_table, batches, latest if len(batches) > 1 else listed).select(stored.columns)
+        return written.unionByName(stored.join(listed, RESOURCE_KEY, "left_anti"))

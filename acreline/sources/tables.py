@@ -1,8 +1,5 @@
-"""Readers for a job's input: the stored tables, and the folders of real files that some of them stand for."""
+"""Readers for the tables of a job's input."""
 
-from urllib.parse import unquote
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -13,8 +10,6 @@ from acreline.model import SCHEMAS
 from acreline.sources import files
 from acreline.sources.parquet import empty_table, restore_empty_names
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def read_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     """Read ``<source>/<name>.parquet``, which may be one file, a folder of files or a folder per dataset."""
@@ -33,9 +28,15 @@ def read_tables(spark: SparkSession, source: str, *names: str) -> list[DataFrame
     return [read_table(spark, source, name) for name in names]
 
 
+def read_if_present(spark: SparkSession, source: str, name: str) -> DataFrame:
+    """Read a table that an input may lack, in which case it is empty."""
+    is_present = files.exists(spark, f"{source}/{name}.parquet")
+    return read_table(spark, source, name) if is_present else empty_table(spark, SCHEMAS[name])
+
+
 def read_arriving(spark: SparkSession, source: str, name: str, files_per_increment: int | None = None) -> DataFrame:
     """An input table as a stream of the Parquet files that appear in its folder."""
-    reader = _stream_reader(spark).schema(SCHEMAS[name])
+    reader = stream_reader(spark).schema(SCHEMAS[name])
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
     path = f"{source}/{name}.parquet"
@@ -45,41 +46,11 @@ def read_arriving(spark: SparkSession, source: str, name: str, files_per_increme
     return _as_declared(reader.parquet(path), name)
 
 
-def _stream_reader(spark: SparkSession) -> DataStreamReader:
+def stream_reader(spark: SparkSession) -> DataStreamReader:
     """By default a stream ignores files a week older than the newest it has seen. No file is too old here."""
     return spark.readStream.option("maxFileAge", "36500d")
 
 
-def read_folder(spark: SparkSession, folder: str, name_pattern: str = "*", stream: bool = False) -> DataFrame:
-    """Every visible, non-empty file below a folder as (path, landed_at, content), the path relative to the folder."""
-    reader = (_stream_reader(spark) if stream else spark.read).format("binaryFile").schema(_FILE_SCHEMA)
-    found = reader.load(folder, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    path = F.substr("path", F.lit(len(_prefix(spark, folder)) + 1))
-    return found.select(path.alias("path"), F.col("modificationTime").alias("landed_at"), "content")
-
-
-def overlooked_files(found: DataFrame, folder: str, depth: int) -> DataFrame:
-    """The files that ``read_folder`` passes over, without content: empty ones, and hidden ones at ``depth``.
-
-    Empty files are found from the listing that Spark has already made in order to plan the scan.
-    """
-    spark, prefix = found.sparkSession, _prefix(found.sparkSession, folder)
-    hidden = files.matching(spark, prefix + "*/" * depth + "[_.]*")
-    listed = [unquote(uri).replace(":///", ":/", 1) for uri in found.inputFiles()]
-    paths = pa.array([path.removeprefix(prefix) for path in hidden + listed], pa.string())
-    unread = spark.createDataFrame(pa.table({"path": paths})).join(found, "path", "left_anti")
-    return unread.withColumn("content", F.lit(b""))
-
-
-def _prefix(spark: SparkSession, folder: str) -> str:
-    return files.qualified(spark, folder).rstrip("/") + "/"
-
-
-def read_files(spark: SparkSession, source: str, table: str, folder: str | None, name_pattern: str = "*") -> DataFrame:
-    """The files of ``folder`` if one is given, or else those that the input table holds."""
-    return read_folder(spark, folder, name_pattern) if folder else read_table(spark, source, table)
-
-
 def read_catalog_rows(spark: SparkSession, source: str) -> DataFrame:
     """The catalog of an input folder: the file ``dataset_catalog.csv`` if there is one, or else the table."""
     path = f"{source}/dataset_catalog.csv"

@@ -31,9 +31,14 @@ class VersionedTable:
         """Write one version and return it as read back."""
         self._listed.clear()
         overwrite(rows.select(*self.schema.names), self._folder(version), by)
-        files.write_text(self.spark, f"{self.path}/_log/{version:08d}", "")
+        self.commit(version)
         return self.read_versions([version]).drop("version")
 
+    def commit(self, version: int) -> None:
+        """Make a version count whose rows, if it has any, are in its folder."""
+        files.make_folder(self.spark, self._folder(version))
+        files.write_text(self.spark, f"{self.path}/_log/{version:08d}", "")
+
     def read(self, version: int | None = None) -> DataFrame:
         """One version, by default the latest. A table without versions is empty."""
         known = self.versions()

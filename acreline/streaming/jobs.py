@@ -5,7 +5,10 @@ Each call takes up what has arrived since the last one with the same ``output``,
 
 from pyspark.sql import DataFrame, SparkSession
 
-from acreline.sources.tables import read_arriving, read_folder, read_table
+from acreline.operators.landing import placed_files
+from acreline.sources.folders import LISTING_SCHEMA, list_folder, with_content
+from acreline.sources.parquet import append_new
+from acreline.sources.tables import read_arriving, read_table, stream_reader
 from acreline.streaming import ingest, monitoring
 
 
@@ -13,9 +16,12 @@ def stream_new_resources(
     spark: SparkSession, source: str, output: str, *, landing_folder: str | None = None
 ) -> DataFrame:
     """Watch the landing folder, or the table ``landed_files``, and emit each resource once per dataset."""
-    if landing_folder:
-        return ingest.stream_resources(read_folder(spark, landing_folder, stream=True), output)
-    return ingest.stream_resources(read_arriving(spark, source, "landed_files"), output)
+    if not landing_folder:
+        return ingest.stream_resources(read_arriving(spark, source, "landed_files"), output)
+    listing, path = list_folder(spark, landing_folder), f"{output}/new_resource/listed"
+    append_new(listing, path, listing.columns)
+    arriving = placed_files(stream_reader(spark).schema(LISTING_SCHEMA).parquet(path))
+    return ingest.stream_resources(with_content(arriving, landing_folder), output)
 
 
 def stream_transform_records(spark: SparkSession, source: str, output: str) -> DataFrame:
