@@ -103,3 +103,13 @@ def test_a_rerun_replaces_the_state_documents_and_no_name_escapes_the_folder(spa
     document = json.loads(Path(output, "water-collection/state.json").read_text())
     assert document == {"transform_count_by_dataset": {"ponds": 1}}
     assert [path.name for path in Path(output).parent.iterdir()] == ["output"]
+
+
+def test_state_documents_lie_under_their_collections_own_names_and_lead_to_batches(spark, source_of, output):
+    plain, unsafe = ["green belt", "forêt", "_a+b [1] 100%"], ["../up", "..%2Fup", "a:b"]
+    rows = [{"dataset": name, "collection": name, "status": 200} for name in plain + unsafe]
+    source = source_of(dataset_catalog=rows, fetch_log=rows)
+    paths = dict(write_collection_state(spark, source, output).select("collection", "state_path").collect())
+    assert sorted(paths) == sorted(plain + unsafe) and all(Path(output, paths[name]).is_file() for name in plain)
+    planned = plan_transform_batches(spark, source, state_folder=output)
+    assert_rows(planned, [(name, name, 0, 0, 200) for name in plain + unsafe])

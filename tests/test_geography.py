@@ -8,11 +8,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from acreline.operators import repair
 from acreline.operators.drawing import EXTENT, GRID, clip_to_tiles
 from acreline.operators.repair import repair_geometries
 from acreline.operators.spatial import overlapping_boxes
 from acreline.operators.tiles import feature_tiles
-from acreline.plans import geography, geography_sql
+from acreline.plans import geography, geography_sql, publishing
 from tests.compare import assert_matches_sql, assert_rows, tuples
 from tests.tables import frame
 
@@ -203,3 +204,56 @@ def test_random_tangles_become_valid_and_keep_their_inside(spark, read_shape):
             assert shape.isValid(), given
             assert sum(map(signed_area, rings_of(made))) == pytest.approx(shape.getArea())
     assert_rows(repair_geometries(repaired.select("geometry")).select("outcome").distinct(), [("sound",)])
+
+
+def test_nearly_parallel_edges_cost_no_area(spark, read_shape):
+    random = Random(15)
+
+    def zigzag() -> str:
+        slope, scale = random.choice([0.0067, 0.31, 1, 0]), random.choice([1, 1, 0.0001, 80])
+        edge = [(x, x * slope + random.choice([0, 1e-6])) for x in (random.uniform(0, scale) for _ in range(22))]
+        return "POLYGON ((" + ", ".join(f"{x:.6f} {y:.6f}" for x, y in [*edge, (scale, -scale), (0, -scale)]) + "))"
+
+    known = "POLYGON ((0.773213 0.005168, 0.089026 0.000596, 0.865374 0.005784, 0.059325 0.000397, 1 -1, 0 -1))"
+    texts = [known, *(zigzag() for _ in range(200))]
+    repaired = repair_geometries(frame(spark, "given string, geometry string", [(text, text) for text in texts]))
+    made = dict(tuples(repaired.select("given", "geometry")))
+    assert read_shape(made[known]).getArea() == pytest.approx(0.44, abs=0.005)
+    for given in texts:
+        scale = rings_of(given)[0][-2][0]
+        probes = [(random.uniform(0, scale), random.uniform(-scale, scale)) for _ in range(10 if scale >= 1 else 0)]
+        assert read_shape(made[given]).isValid(), given
+        assert [is_inside(made[given], *probe) for probe in probes] == [is_inside(given, *probe) for probe in probes]
+
+
+def test_plain_holes_and_parts_are_mended_without_python(spark, read_shape, monkeypatch):
+    rebuilt = repair._rebuilt
+
+    def refusing(area):
+        return rebuilt(F.when(area.isNotNull(), F.raise_error(area)).cast("string"))
+
+    monkeypatch.setattr(repair, "_rebuilt", refusing)
+    holed = "((0 0, 9 0, 9 9, 0 9, 0 0), (1 1, 1 2, 2 2, 2 1, 1 1), (5 5, 6 5, 6 6, 5 6))"
+    rows = frame(spark, "geometry string", [(f"MULTIPOLYGON ({holed}, ((10 0, 10 1, 11 1, 11 0, 10 0)))",)])
+    ((text, *flaws),) = tuples(repair_geometries(rows))
+    assert flaws == [True, True, False, "repaired"]
+    assert read_shape(text).isValid() and sum(map(signed_area, rings_of(text))) == 80
+
+
+BOW_TIE = "POLYGON ((1 50, 1.2 50.2, 1.2 50, 1 50.2, 1 50))"
+
+
+def test_both_lobes_of_a_crossing_ring_are_drawn(spark):
+    box = "POLYGON ((1 50, 1.2 50, 1.2 50.2, 1 50.2, 1 50))"
+    areas = defaultdict(float)
+    for row in clip_to_tiles(frame(spark, FEATURES, [("d", 0, BOW_TIE), ("d", 1, box)])).where("z >= 5").collect():
+        assert row.geometry_type != "POINT"
+        areas[row.z, row.entity] += sum(map(signed_area, rings_of(row.geometry)))
+    assert [areas[z, 0] / areas[z, 1] for z in range(5, 15)] == pytest.approx([0.5] * 10, abs=0.01)
+
+
+def test_assembling_can_repair_polygons_and_leaves_other_geometries_alone(spark, source_of, read_shape):
+    shapes = [{"entity": i, "field": "geometry", "value": text} for i, text in enumerate([BOW_TIE, "POINT (1 1)"])]
+    source = source_of(fact_store=[*shapes, {"entity": 2, "value": "Nowhere"}])
+    made = dict(tuples(publishing.assemble_datasets(spark, source, repair=True).select("entity", "geometry")))
+    assert read_shape(made.pop(0)).isValid() and made == {1: "POINT (1 1)", 2: None}

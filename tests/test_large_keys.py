@@ -2,15 +2,20 @@
 
 from collections import defaultdict
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from acreline.operators.aggregates import add_up, tally
+from acreline.model import FIELDS
+from acreline.operators.aggregates import add_up, distinct_rows, tally
 from acreline.operators.graph import ancestors, connected_components, follow_links
 from acreline.operators.joins import salted_join
 from acreline.operators.ordered import with_preceding
+from acreline.operators.storage import files_to_compact
+from acreline.plans.transforming import transform_batch
+from acreline.streaming.monitoring import since_last_success
 from tests.compare import assert_rows, bag, tuples
 from tests.tables import frame
 
@@ -93,3 +98,39 @@ def test_ancestors_reach_any_depth_and_count_once_on_loops(spark, parents):
             expected.add((node, ancestor))
             ancestor = parents.get(ancestor)
     assert_rows(ancestors(frame(spark, "node bigint, parent bigint", list(parents.items()))), list(expected))
+
+
+def transformed(rows):
+    store = Mock(replace=lambda listed, transform: transform(listed))
+    return transform_batch(store, rows, resources(rows))
+
+
+def resources(rows):
+    return rows.sparkSession.range(500).selectExpr("concat('d', id % 2) AS dataset", "string(id) AS resource")
+
+
+def counted(rows):
+    return distinct_rows(rows.join(resources(rows), ["dataset", "resource"], "left_semi"), "dataset", "resource")
+
+
+@pytest.mark.parametrize("operator", [transformed, counted, files_to_compact, since_last_success])
+def test_a_key_with_a_third_of_the_rows_is_split_in_an_ordinary_session(spark, configure, capsys, operator):
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.shuffle.partitions", "32")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 499)
+    rows = spark.range(0, 30_000, 1, 6).withColumns(
+        {
+            **dict.fromkeys(["resource", "folder", "endpoint"], key.cast("string")),
+            **dict.fromkeys(["entity", "entry_number", "object_id", "fetch_id", "fetched_at"], F.xxhash64("id")),
+            **dict.fromkeys([*FIELDS, "organisation", "entry_date", "table_name", "path", "n_bytes"], F.lit("x")),
+            "dataset": F.concat(F.lit("d"), key % 2),
+            "is_small": F.lit(True),
+        }
+    )
+    result = operator(rows)
+    result.toArrow()
+    result.explain()
+    assert "SortMergeJoin(skew=true)" in capsys.readouterr().out

@@ -12,6 +12,7 @@ from acreline.plans import publishing, publishing_sql
 from acreline.sources import database
 from tests.compare import assert_matches_sql, assert_rows, bag
 from tests.stops import Stopped
+from tests.tables import frame
 
 AWKWARD = [' a,"b" \\ ', "one\r\ntwo\nthree\rfour\r", "#🌳", '""', "\\", "\\N", "null", "x" * 70_000, "\t", "a\x00\rb"]
 CATALOG = [{"dataset": "ponds"}, {"dataset": "lakes"}, {"dataset": "barns", "collection": "farms"}]
@@ -142,3 +143,20 @@ def test_rows_that_a_retried_task_wrote_twice_never_reach_readers(spark, output,
             serving.replace_table(new, "numbers")
     assert bag(serving.read("numbers")) == bag(old if gives_up else new)
     assert set(sizes[2:]) <= {2}
+
+
+def test_downloads_lie_under_their_own_names(spark, source_of, output):
+    catalog = [{"dataset": "old ponds [1]", "collection": "green belt"}, {"dataset": "_lakes", "collection": "forêt"}]
+    source = source_of(dataset_catalog=catalog, fact_store=[row | {"value": "x"} for row in catalog])
+    assert_rows(publishing.package_datasets(spark, source, output).select("n_rows"), [(1,)] * 4)
+    for folder in ("green belt-collection/dataset/old ponds [1].csv", "forêt-collection/dataset/_lakes.jsonl"):
+        assert len(list(Path(output, folder).glob("part-*"))) == 1
+
+
+def test_the_database_is_read_in_as_many_ranges_as_set_and_loses_no_extreme(spark, output):
+    session, numbers = spark.newSession(), [-(2**63), -1, 0, 5, 2**62, 2**63 - 1]
+    session.conf.set(database.READERS_SETTING, "3")
+    serving = database.open_database(session, None, output)
+    serving.replace_table(frame(session, "entity bigint", [(n,) for n in numbers]), "numbers", indexes=[["entity"]])
+    table = serving.read("numbers", split_by="entity")
+    assert_rows(table.selectExpr("entity", "spark_partition_id()"), list(zip(numbers, [0, 1, 1, 1, 2, 2])))

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from acreline.operators.entities import current_values
 from acreline.sources.tables import read_table
-from acreline.streaming import ingest, jobs
+from acreline.streaming import ingest, jobs, sinks
 from tests.compare import assert_rows, bag
 from tests.stops import stop_before_commit
 from tests.tables import at, deliver, write_files
@@ -24,11 +24,18 @@ def forget_last_commit(checkpoint) -> None:
 def test_a_resource_is_emitted_once_however_old_its_file(spark, empty_source, tmp_path, output):
     folder = write_files(tmp_path / "landing", {"water/ponds/east/a.csv": "first"})
     jobs.stream_new_resources(spark, empty_source, output, landing_folder=folder)
-    later = {"water/ponds/west/again.csv": "first", "water/lakes/east/a.csv": "first", "water/ponds/east/old.csv": "x"}
+    later = {"water/ponds/west/again.csv": "first", "water/_lakes/.e/a.csv": "first", "water/ponds/east/old.csv": "x"}
     write_files(tmp_path / "landing", later)
     os.utime(f"{folder}/water/ponds/east/old.csv", (86400, 86400))
     emitted = jobs.stream_new_resources(spark, empty_source, output, landing_folder=folder).select("path")
-    assert_rows(emitted, [("water/ponds/east/a.csv",), ("water/lakes/east/a.csv",), ("water/ponds/east/old.csv",)])
+    assert_rows(emitted, [("water/ponds/east/a.csv",), ("water/_lakes/.e/a.csv",), ("water/ponds/east/old.csv",)])
+
+
+def test_state_is_kept_off_the_heap_and_the_session_stays_as_it_was(spark, tmp_path, output):
+    deliver(tmp_path, "fetch_log", [{}])
+    jobs.stream_daily_fetch_health(spark, str(tmp_path), output)
+    assert "RocksDBStateStoreProvider" in (tmp_path / "output/fetch_health/checkpoint/offsets/0").read_text()
+    assert [spark.conf.get(name, None) for name in sinks.STATE_SETTINGS] == [None, None]
 
 
 def test_a_stop_between_facts_and_issues_doubles_neither(spark, tmp_path, output):

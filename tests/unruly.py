@@ -118,6 +118,9 @@ def tables(seed: int) -> dict[str, list[dict]]:
     def cell(field: str) -> str | None:
         return pick([None, value(field), value(field), f" {value(field)}\t\r\n"])
 
+    def patch(field: str) -> dict:
+        return {"dataset": pick(DATASETS), "field": field, "pattern": cell(field), "replacement": cell(field)}
+
     def sheet(records: list[dict]) -> str:
         text = io.StringIO()
         writer = csv.writer(text, lineterminator=pick(["\n", "\r\n", "\n\n"]), quoting=pick([0, 1]))
@@ -245,4 +248,11 @@ def tables(seed: int) -> dict[str, list[dict]]:
             )
         ),
         "storage_files": with_copies([stored_object | {"object_id": i} for i, stored_object in enumerate(objects)]),
+        "patch_files": [
+            {"path": f"plots-collection/config/patch/{i}.csv", "content": sheet(list(map(patch, FIELDS * 3)))}
+            for i in range(8)
+        ],
+        "batch_runs": rows(60, batch_id=[1, 2, 3], dataset=DATASETS, resource=RESOURCES, status=["done", "Done"]),
+        "batch_facts": with_copies([fact | {"batch_id": pick([1, 2, 3, 4]), "value": value("name")} for fact in facts]),
+        "batch_issues": with_copies(rows(200, **stored, batch_id=[1, 2, 3], entity=[1, None], value=["n/a", None])),
     }
