@@ -26,7 +26,9 @@ def take_rows(values: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> tuple
 
 
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    return np.bincount(rows_of(bounds), values, len(bounds) - 1)
+    sums, is_filled = np.zeros(len(bounds) - 1), np.diff(bounds) > 0
+    sums[is_filled] = np.add.reduceat(values, bounds[:-1][is_filled], dtype=np.float64)
+    return sums
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

@@ -6,12 +6,18 @@ each later position predicts the token after it from itself and the positions be
 
 import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 # Logits are clipped to this size, which keeps every exponential within single precision.
 LOGIT_LIMIT = 20.0
 
+# So many windows and their layers fit in a core's cache.
+WINDOWS_AT_ONCE = 52
+
+_LOG2_E = math.log2(math.e)
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -26,12 +32,14 @@ class Shape:
     def __post_init__(self):
         if not 0 <= self.overlap < self.context:
             raise ValueError("windows must overlap by less than their length")
+        if self.width % 2:
+            raise ValueError("the width must be even")
 
     @property
     def stride(self) -> int:
         return self.context - self.overlap
 
-    def layout(self) -> dict[str, tuple[int, int]]:
+    def layout(self) -> dict[str, tuple[int, ...]]:
         square = self.width, self.width
         return {
             "embedding": (self.n_inputs + self.n_classes, self.width),
@@ -40,10 +48,19 @@ class Shape:
             "value": square,
             "position_bias": (self.stride, self.context),
             "output": (self.n_classes, self.width),
-            "output_bias": (self.n_classes, 1),
+            "output_bias": (self.n_classes,),
         }
 
 
+class _Derived(NamedTuple):
+    """The weights in the form in which every batch of windows uses them."""
+
+    query_key: np.ndarray
+    causal_weights: np.ndarray
+    output: np.ndarray
+    prior: np.ndarray
+
+
 class Attention:
     """The model. All its weights are views into ``vector``, so that they can be updated and averaged as one."""
 
@@ -51,6 +68,7 @@ class Attention:
         self.shape, self.vector = shape, vector
         self.weights = self._views(vector)
         self._distance = np.arange(shape.overlap, shape.context)[:, None] - np.arange(shape.context)
+        self._embedding_pairs = np.arange(self.weights["embedding"].size // 2).reshape(-1, shape.width // 2)
 
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int = 0) -> "Attention":
@@ -58,7 +76,7 @@ class Attention:
         size = sum(map(math.prod, shape.layout().values()))
         model = cls(shape, np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32))
         model.weights["position_bias"][:] = -np.abs(model._distance) / shape.context
-        model.weights["output_bias"][:, 0] = np.log(class_shares * shape.n_classes + 1e-6)
+        model.weights["output_bias"][:] = np.log(class_shares * shape.n_classes + 1e-6)
         return model
 
     def _views(self, vector: np.ndarray) -> dict[str, np.ndarray]:
@@ -68,57 +86,86 @@ class Attention:
             start += math.prod(sizes)
         return views
 
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """The unnormalised probabilities, one row per class and one column per prediction, and the layers below."""
+    def _derived(self) -> _Derived:
         weights = self.weights
-        tokens = weights["embedding"].take(windows, axis=0)
+        return _Derived(
+            weights["query"] @ weights["key"].T * _LOG2_E,
+            np.exp(weights["position_bias"]) * (self._distance >= 0),
+            np.ascontiguousarray(weights["output"].T * _LOG2_E),
+            np.exp(weights["output_bias"]),
+        )
+
+    def _forward(self, windows: np.ndarray, derived: _Derived) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """The odds before the output bias, one row per prediction and one column per class, and the layers below.
+
+        The key and value projections are linear. So they are applied to each query and to each weighted mean, rather
+        than to every token of the window.
+        """
+        tokens = self.weights["embedding"].take(windows, axis=0)
         latest = np.ascontiguousarray(tokens[:, self.shape.overlap :])
-        queries = _project(latest, weights["query"])
-        keys, values = _project(tokens, weights["key"]), _project(tokens, weights["value"])
-        attention = _exponential(queries @ keys.swapaxes(1, 2))
-        attention *= np.exp(weights["position_bias"]) * (self._distance >= 0)
-        attention /= _last_axis_sums(attention)
-        hidden = attention @ values
+        probes = _project(latest, derived.query_key)
+        columns = np.ascontiguousarray(_flat(tokens).T).reshape(-1, *windows.shape).swapaxes(0, 1)
+        attention = _power_of_two(probes @ columns)
+        attention *= derived.causal_weights
+        attention *= _widened(1 / _row_sums(attention), attention)
+        attended = attention @ tokens
+        hidden = _project(attended, self.weights["value"])
         hidden += latest
-        logits = weights["output"] @ _flat(hidden).T
-        logits += weights["output_bias"]
-        return _exponential(logits), (tokens, latest, queries, keys, values, attention, hidden)
+        odds = _power_of_two(_flat(hidden) @ derived.output)
+        return odds, (tokens, columns, latest, probes, attention, attended, hidden)
 
     def log_probabilities(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability that each predicting position gives to its entry of ``classes``."""
-        odds, _ = self._forward(windows)
-        return np.log(odds.take(_cells(classes)) / odds.sum(axis=0)).reshape(classes.shape)
+        derived, ratios = self._derived(), []
+        for part in _cache_sized(windows):
+            odds, _ = self._forward(windows[part], derived)
+            ratios.append(odds.take(_cells(odds, classes[part])) / (odds @ derived.prior))
+        return np.log(np.concatenate(ratios)).reshape(classes.shape) + self.weights["output_bias"].take(classes)
 
     def gradient(self, windows: np.ndarray, classes: np.ndarray, is_real: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy over the real predictions, laid out like ``vector``."""
-        weights, gradient = self.weights, np.zeros_like(self.vector)
-        into = self._views(gradient)
-        d_logits, (tokens, latest, queries, keys, values, attention, hidden) = self._forward(windows)
-        share = is_real.ravel() * np.float32(1 / np.count_nonzero(is_real))
-        d_logits *= share / d_logits.sum(axis=0)
-        d_logits.ravel()[_cells(classes)] -= share
-        into["output"][:] = d_logits @ _flat(hidden)
-        into["output_bias"][:] = _last_axis_sums(d_logits)
-
-        d_hidden = (d_logits.T @ weights["output"]).reshape(hidden.shape)
-        d_values = attention.swapaxes(1, 2) @ d_hidden
-        d_scores = d_hidden @ values.swapaxes(1, 2)
-        d_scores -= _last_axis_sums(d_scores * attention)
+        gradient, derived = np.zeros_like(self.vector), self._derived()
+        into, shares = self._views(gradient), is_real * np.float32(1 / np.count_nonzero(is_real))
+        for part in _cache_sized(windows):
+            self._add_gradient(windows[part], classes[part].ravel(), shares[part].ravel(), derived, into)
+        return gradient
+
+    def _add_gradient(
+        self, windows: np.ndarray, classes: np.ndarray, shares: np.ndarray, derived: _Derived, into: dict
+    ) -> None:
+        weights, prior = self.weights, derived.prior
+        odds, (tokens, columns, latest, probes, attention, attended, hidden) = self._forward(windows, derived)
+        # The gradient of the logits is now scale * odds * prior. Both factors are applied to smaller arrays instead.
+        totals = odds @ prior
+        odds.ravel()[_cells(odds, classes)] -= totals / prior.take(classes)
+        scale = _widened(shares / totals, hidden)
+        into["output"] += prior[:, None] * (_flat(hidden * scale).T @ odds).T
+        into["output_bias"] += prior * (shares / totals @ odds)
+        d_hidden = (odds @ (prior[:, None] * weights["output"])).reshape(hidden.shape)
+        d_hidden *= scale
+        into["value"] += _flat(attended).T @ _flat(d_hidden)
+
+        d_attended = _project(d_hidden, weights["value"].T)
+        d_scores = d_attended @ columns
+        d_scores -= _widened(_row_sums(d_attended * attended), d_scores)
         d_scores *= attention
-        d_queries, d_keys = d_scores @ keys, d_scores.swapaxes(1, 2) @ queries
-        into["position_bias"][:] = d_scores.sum(axis=0)
-        into["query"][:] = _flat(latest).T @ _flat(d_queries)
-        into["key"][:] = _flat(tokens).T @ _flat(d_keys)
-        into["value"][:] = _flat(tokens).T @ _flat(d_values)
-
-        d_tokens = _project(d_keys, weights["key"].T)
-        d_tokens += _project(d_values, weights["value"].T)
-        d_hidden += _project(d_queries, weights["query"].T)
+        into["position_bias"] += d_scores.sum(axis=0)
+        d_probes = d_scores @ tokens
+        d_product = _flat(latest).T @ _flat(d_probes)
+        into["query"] += d_product @ weights["key"]
+        into["key"] += d_product.T @ weights["query"]
+
+        d_tokens = attention.swapaxes(1, 2) @ d_attended
+        d_tokens += d_scores.swapaxes(1, 2) @ (probes * (1 / _LOG2_E))
+        d_hidden += _project(d_probes, derived.query_key.T / _LOG2_E)
         d_tokens[:, self.shape.overlap :] += d_hidden
-        rows = windows.ravel().astype(np.intp)
-        for column, d_column in zip(into["embedding"].T, _flat(d_tokens).T):
-            np.add.at(column, rows, d_column)
-        return gradient
+        # Scattering costs per element, so two numbers at a time go as one complex number.
+        target, pairs = (part.ravel().view(f"c{2 * part.itemsize}") for part in (into["embedding"], d_tokens))
+        np.add.at(target, self._embedding_pairs.take(windows, axis=0).ravel(), pairs)
+
+
+def _cache_sized(windows: np.ndarray) -> list[slice]:
+    return [slice(start, start + WINDOWS_AT_ONCE) for start in range(0, len(windows), WINDOWS_AT_ONCE)]
 
 
 def _flat(layer: np.ndarray) -> np.ndarray:
@@ -126,17 +173,23 @@ def _flat(layer: np.ndarray) -> np.ndarray:
 
 
 def _project(layer: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    return (_flat(layer) @ matrix).reshape(*layer.shape[:-1], -1)
+    return (_flat(layer) @ np.ascontiguousarray(matrix)).reshape(*layer.shape[:-1], -1)
 
 
-def _last_axis_sums(layer: np.ndarray) -> np.ndarray:
+def _row_sums(layer: np.ndarray) -> np.ndarray:
     """A product with ones is several times faster than summing many short rows."""
-    return _project(layer, np.ones(layer.shape[-1], layer.dtype))
+    return _flat(layer) @ np.ones(layer.shape[-1], layer.dtype)
+
+
+def _widened(per_row: np.ndarray, layer: np.ndarray) -> np.ndarray:
+    """Repeat one number per row to the shape of a layer, which is faster than broadcasting along short rows."""
+    return per_row.repeat(layer.shape[-1]).reshape(layer.shape)
 
 
-def _exponential(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-LOGIT_LIMIT, LOGIT_LIMIT, out=logits), out=logits)
+def _power_of_two(exponents: np.ndarray) -> np.ndarray:
+    """The exponential of logits that were multiplied by ``_LOG2_E``, which is cheaper than that of plain ones."""
+    return np.exp2(exponents.clip(-LOGIT_LIMIT * _LOG2_E, LOGIT_LIMIT * _LOG2_E, out=exponents), out=exponents)
 
 
-def _cells(classes: np.ndarray) -> np.ndarray:
-    return classes.ravel().astype(np.intp) * classes.size + np.arange(classes.size)
+def _cells(odds: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    return np.arange(0, odds.size, odds.shape[1]) + classes.ravel()

@@ -33,7 +33,6 @@ from acreline.sources.scratch import materialize
 N_CONTEXTS = 61
 CLUSTERING_PASSES = 12
 UNSEEN_COUNT = 0.01
-WINDOWS_PER_SCORING_BATCH = 128
 
 
 @dataclass(frozen=True)
@@ -248,9 +247,6 @@ def _score(vocabulary: Vocabulary, shape: Shape, vector: np.ndarray, batches: Ba
     for rows in slices(batches, "ids"):
         windows = _windows_of(rows, vocabulary, shape)
         inputs, classes = vocabulary.inputs.take(windows.inputs), vocabulary.classes.take(windows.targets)
-        logs = vocabulary.log_shares.take(windows.targets)
-        for start in range(0, len(logs), WINDOWS_PER_SCORING_BATCH):
-            batch = slice(start, start + WINDOWS_PER_SCORING_BATCH)
-            logs[batch] += model.log_probabilities(inputs[batch], classes[batch])
+        logs = vocabulary.log_shares.take(windows.targets) + model.log_probabilities(inputs, classes)
         by_window = np.einsum("ij,ij->i", logs, windows.is_real)
         yield *rows.drop_columns("ids").columns, row_sums(by_window, windows.bounds) / math.log(10)
