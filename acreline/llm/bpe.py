@@ -12,7 +12,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acreline.llm.arrays import as_lists, bounds_of, pack, row_sums, unpack
@@ -69,13 +70,19 @@ def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
 
 
 def encode(
-    documents: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+    documents: DataFrame,
+    ranks: Ranks,
+    pattern: str = SPLIT_PATTERN,
+    block_bytes: int = BLOCK_BYTES,
+    round_trip: bool = False,
 ) -> DataFrame:
     """Encode each match of ``pattern`` in each text, without special tokens. A distinct match is encoded only once.
 
     Returns ``doc_id``, ``ids``, and the same ids as ``packed_ids``: little-endian unsigned 32-bit integers, as training
     loaders read them. Every input row gives one row, also if it is repeated or has no id, and an empty table gives
     none. A null or empty text has no ids, a long one is encoded whole, and other columns are ignored.
+
+    ``round_trip`` adds ``decoded`` as ``decode`` would, but without a second Python worker for each task.
     """
     shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
 
@@ -85,8 +92,11 @@ def encode(
 
     texts = documents.select("doc_id", text_or_empty().alias("text"), F.lit(False).alias("counted"))
     schema = schema_with(texts, ["doc_id"], "ids array<int>, packed_ids binary")
-    split = partial(_pre_tokens, pattern)
-    return encode_distinct_words(texts, split, encode_words, max(ranks.values()) + 1, _id_columns, schema, block_bytes)
+    split, finish = partial(_pre_tokens, pattern), _id_columns
+    if round_trip:
+        finish = partial(_round_trip_columns, _token_bytes(documents.sparkSession, ranks))
+        schema.add("decoded", "binary")
+    return encode_distinct_words(texts, split, encode_words, max(ranks.values()) + 1, finish, schema, block_bytes)
 
 
 def _pre_tokens(pattern: str, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -100,6 +110,11 @@ def _id_columns(texts: EncodedTexts) -> Sequence:
     return texts.documents["doc_id"], as_lists(ids, texts.id_bounds), pack(ids, texts.id_bounds)
 
 
+def _round_trip_columns(token_bytes: Broadcast, texts: EncodedTexts) -> Sequence:
+    doc_ids, ids, packed_ids = _id_columns(texts)
+    return doc_ids, ids, packed_ids, _join_bytes(ids, token_bytes.value)
+
+
 def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     """Add ``decoded``, the bytes that each row's ``ids`` stand for, in place of any column of that name.
 
@@ -109,8 +124,7 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     No ids decode to no bytes. The result is null if the list is null, or holds a null or an unknown id. Every row is
     kept with its other columns, also a repeated one.
     """
-    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(list(ranks), pa.binary())})
-    shared = encoded.sparkSession.sparkContext.broadcast(table)
+    shared = _token_bytes(encoded.sparkSession, ranks)
 
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
@@ -120,6 +134,11 @@ def decode(encoded: DataFrame, ranks: Ranks) -> DataFrame:
     return encoded.withColumn("decoded", token_bytes(F.col("ids").try_cast("array<int>")))
 
 
+def _token_bytes(spark: SparkSession, ranks: Ranks) -> Broadcast:
+    table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(list(ranks), pa.binary())})
+    return spark.sparkContext.broadcast(table)
+
+
 def _join_bytes(lists: pa.ListArray, table: pa.Table) -> pa.Array:
     bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy())
     joined = table["bytes"].take(pc.index_in(lists.flatten(), table["id"]))

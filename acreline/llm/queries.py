@@ -68,11 +68,12 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, source: str, rank_file: str | None = None) -> DataFrame:
     """Encode and decode every document, with digests of its token ids and of the bytes that they decode to."""
-    ranks = bpe.read_ranks(rank_file)
-    encoded = bpe.encode(spread(read(spark, source, "documents")), ranks)
-    decoded = bpe.decode(encoded.select("doc_id", "ids", F.sha2("packed_ids", 256).alias("ids_sha256")), ranks)
-    n_tokens = F.size("ids").cast("bigint").alias("n_tokens")
-    return decoded.select("doc_id", n_tokens, "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return bpe.encode(spread(read(spark, source, "documents")), bpe.read_ranks(rank_file), round_trip=True).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 def archived_pages(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

@@ -29,27 +29,32 @@ def schema_with(rows: DataFrame, kept: Sequence[str], added: str) -> StructType:
     return StructType(fields + StructType.fromDDL(added).fields).toNullable()
 
 
-def _batch_maker(schema: StructType | str) -> tuple[pa.Schema, Callable[[Sequence], pa.RecordBatch]]:
+def _batch_maker(schema: StructType | str) -> tuple[pa.Schema, Callable[[Columns], Batches]]:
     target = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def as_array(column: Sequence, kind: pa.DataType) -> pa.Array:
         return single(column).cast(kind) if isinstance(column, pa.Array | pa.ChunkedArray) else pa.array(column, kind)
 
-    return target, lambda columns: pa.record_batch(list(map(as_array, columns, target.types)), schema=target)
+    def as_batches(results: Columns) -> Batches:
+        yield from (pa.record_batch(list(map(as_array, columns, target.types)), schema=target) for columns in results)
+        # Workers outlive their tasks, and an idle one would otherwise hold on to the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+
+    return target, as_batches
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Columns], schema: StructType | str) -> DataFrame:
-    _, as_batch = _batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(as_batch, function(batches)), schema)
+    _, as_batches = _batch_maker(schema)
+    return rows.mapInArrow(lambda batches: as_batches(function(batches)), schema)
 
 
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: StructType | str
 ) -> DataFrame:
     """Apply a function to each group as a whole. The caller must have bounded the size of the groups."""
-    target, as_batch = _batch_maker(schema)
+    target, as_batches = _batch_maker(schema)
     grouped = rows.groupBy(key)
-    return grouped.applyInArrow(lambda group: pa.Table.from_batches(map(as_batch, function(group)), target), schema)
+    return grouped.applyInArrow(lambda group: pa.Table.from_batches(as_batches(function(group)), target), schema)
 
 
 def map_group_pairs(
@@ -60,9 +65,9 @@ def map_group_pairs(
     schema: StructType | str,
 ) -> DataFrame:
     """Join two tables group by group; either group of a pair can be empty. The caller must have bounded their size."""
-    target, as_batch = _batch_maker(schema)
+    target, as_batches = _batch_maker(schema)
     paired = left.groupBy(key).cogroup(right.groupBy(key))
-    return paired.applyInArrow(lambda a, b: pa.Table.from_batches(map(as_batch, function(a, b)), target), schema)
+    return paired.applyInArrow(lambda a, b: pa.Table.from_batches(as_batches(function(a, b)), target), schema)
 
 
 def slices(batches: Batches, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

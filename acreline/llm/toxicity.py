@@ -15,10 +15,11 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acreline.llm.arrays import as_lists, from_lists, pack, rows_of, unpack
+from acreline.llm.arrays import pack, rows_of, unpack
 from acreline.llm.documents import text_or_empty
-from acreline.llm.tasks import Batches, Columns, map_batches, slices
+from acreline.llm.tasks import SLICE_BYTES, Batches, Columns, map_batches, slices
 from acreline.llm.words import masked_hashes, terms
+from acreline.session import shuffle_width
 from acreline.sources.scratch import materialize
 
 # Single words, neighbouring pairs, and pairs that skip one word.
@@ -83,9 +84,9 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, ftrl: Ftrl = Ftrl())
     drawn = F.broadcast(present.orderBy("order").limit(ftrl.max_rows))
     texts = documents.select("doc_id", text_or_empty().alias("text")).join(drawn, "doc_id")
     sample = texts.groupBy("order", "label").agg(F.max("text").alias("text"))
-    examples = materialize(map_batches(sample, _featurize, "order bigint, label int, features array<int>"))
+    examples = materialize(map_batches(sample, _featurize, "order bigint, label int, features binary"))
 
-    sizes = examples.select("order", "label", F.size("features").alias("size")).toArrow().sort_by("order")
+    sizes = examples.select("order", "label", F.expr("length(features) DIV 4 AS size")).toArrow().sort_by("order")
     sizes = sizes.filter(np.cumsum(sizes["size"].to_numpy()) <= ftrl.max_entries)
     if len(sizes) == 0:
         return ToxicityModel(np.empty(0, np.int32), np.empty(0), -math.inf)
@@ -150,7 +151,15 @@ def _weigh(texts: pa.Array, known: np.ndarray, weights: np.ndarray) -> np.ndarra
 def _featurize(batches: Batches) -> Columns:
     for rows in slices(batches):
         text_of, features = _distinct_pairs(*map(np.concatenate, zip(*_grams(rows["text"]))))
-        yield rows["order"], rows["label"], as_lists(features, np.searchsorted(text_of, np.arange(len(rows) + 1)))
+        yield rows["order"], rows["label"], pack(features, np.searchsorted(text_of, np.arange(len(rows) + 1)))
+
+
+def _count_features(batches: Batches) -> Columns:
+    for rows in slices(batches, "features", 4 * SLICE_BYTES):
+        features, bounds = unpack(rows["features"], np.int32)
+        distinct, counts = np.unique(features, return_counts=True)
+        in_toxic = features[np.repeat(rows["label"].to_numpy() == 1, np.diff(bounds))]
+        yield distinct, counts, np.bincount(np.searchsorted(distinct, in_toxic), minlength=len(distinct))
 
 
 def _vocabulary(examples: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarray]:
@@ -159,10 +168,12 @@ def _vocabulary(examples: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarr
     That value is the size of its log odds ratio. A telling word is then not drowned by the many common ones, which
     say only how long a text is.
     """
+    # Most features come once. So tasks count by sorting, and only the shuffled counts go through a hash table.
     counts = (
-        examples.select(F.explode("features").alias("feature"), "label")
+        map_batches(examples, _count_features, "feature int, n int, n_toxic int")
+        .repartition(shuffle_width(examples.sparkSession), "feature")
         .groupBy("feature")
-        .agg(F.count("*").alias("n"), F.sum("label").alias("n_toxic"))
+        .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
         .where(F.col("n") >= MIN_TEXTS_PER_FEATURE)
     )
     odds = (F.col("n_toxic") + prior) / (F.col("n") - F.col("n_toxic") + 1 - prior)
@@ -173,13 +184,12 @@ def _vocabulary(examples: DataFrame, prior: float) -> tuple[np.ndarray, np.ndarr
 
 def _index(vocabulary: Broadcast, batches: Batches) -> Columns:
     """Each example as its columns in the vocabulary, followed by one more column for the bias."""
-    for batch in batches:
-        for rows in (batch.slice(start, 256) for start in range(0, len(batch), 256)):
-            features, bounds = from_lists(rows["features"])
-            is_known, columns = _look_up(vocabulary.value, features)
-            bounds = np.append(0, np.cumsum(is_known))[bounds]
-            columns = np.insert(columns, bounds[1:], len(vocabulary.value)).astype(np.int32)
-            yield rows["order"], rows["label"], pack(columns, bounds + np.arange(len(bounds)))
+    for rows in slices(batches, "features"):
+        features, bounds = unpack(rows["features"], np.int32)
+        is_known, columns = _look_up(vocabulary.value, features)
+        bounds = np.append(0, np.cumsum(is_known))[bounds]
+        columns = np.insert(columns, bounds[1:], len(vocabulary.value)).astype(np.int32)
+        yield rows["order"], rows["label"], pack(columns, bounds + np.arange(len(bounds)))
 
 
 def _fit(ftrl: Ftrl, scales: Broadcast, batches: Batches) -> Columns:
