@@ -43,8 +43,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each row its ``doc_id``, its token ``ids``, their number, and the ``text`` that they decode to."""
-    ranks = bpe.read_ranks()
-    decoded = bpe.decode(bpe.encode(spread(docs), ranks).select("doc_id", "ids"), ranks)
+    decoded = bpe.encode(spread(docs), bpe.read_ranks(), round_trip=True)
     n_tokens, text = F.size("ids").cast("bigint"), F.col("decoded").cast("string")
     return decoded.select("doc_id", "ids", n_tokens.alias("n_tokens"), text.alias("text"))
 
