@@ -23,8 +23,8 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
 def distinct_rows(rows: DataFrame, *keep: str) -> DataFrame:
     """Each distinct row once, reduced to the columns to ``keep`` and its number of ``copies``.
 
-    For counting. The other columns, which can be long, go through the shuffle only as a fingerprint. The generator hides
-    how the rows are partitioned, so that a skewed join on the kept columns before it can still be split.
+    For counting. The other columns, which can be long, go through the shuffle only as a fingerprint. The generator
+    hides how the rows are partitioned, so that a skewed join on the kept columns before it can still be split.
     """
     others = fingerprint(*[name for name in rows.columns if name not in keep])
     narrow = rows.select(computed_once(*others, *keep))

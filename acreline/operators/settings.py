@@ -80,7 +80,8 @@ def unreadable_rules(collections: DataFrame) -> DataFrame:
     """The collections that can never be due, as (collection, problem)."""
     problem = F.concat(F.lit("unreadable schedule rule: "), "schedule_rrule")
     invalid = parse_rules(collections, "schedule_rrule").where(~F.col("is_valid"))
-    return collections.join(invalid, F.col("schedule_rrule") == F.col("rule")).select("collection", problem.alias("problem"))
+    concerned = collections.join(invalid, F.col("schedule_rrule") == F.col("rule"))
+    return concerned.select("collection", problem.alias("problem"))
 
 
 def unusable_batch_sizes(collections: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def with_content(listing: DataFrame, folder: str) -> DataFrame:
 def read_files(
     spark: SparkSession, source: str, table: str, folder: str | None, suffix: str, max_depth: int | None = None
 ) -> DataFrame:
-    """The files of ``folder`` that end in the suffix, if a folder is given, or else those that the input table holds."""
+    """The files of ``folder`` that end in the suffix, or without a folder those that the input table holds."""
     if not folder:
         return read_table(spark, source, table)
     return with_content(list_folder(spark, folder, max_depth).where(F.col("path").endswith(suffix)), folder)
