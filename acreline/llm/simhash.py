@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from acreline.functions.evaluation import computed_once
 from acreline.llm.arrays import bounds_of, ranges
 from acreline.llm.documents import keyed_by_content, text_or_empty
 from acreline.llm.tasks import Batches, Columns, deal, map_batches, parallelism, schema_with, slices
@@ -92,8 +93,11 @@ def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_dista
     """Keep exactly one row of each group, with all its columns: that with the least id, or one of those that tie."""
     keyed = keyed_by_content(documents)
     groups = near_duplicate_groups(keyed, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return keyed.dropDuplicates(["doc_id"]).join(kept.distinct(), "doc_id").select("document.*")
+    leaders = materialize(groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count())
+    kept, tied = keyed.join(leaders.where("count = 1"), "doc_id", "left_semi"), leaders.where("count > 1")
+    if not tied.isEmpty():
+        kept = kept.union(keyed.join(tied, "doc_id", "left_semi").select(computed_once("*")).dropDuplicates(["doc_id"]))
+    return kept.select("document.*")
 
 
 def _search_shards(distinct: DataFrame, reach: int, per_shard: int, contract: bool) -> DataFrame:
