@@ -73,7 +73,7 @@ def test_attention_learns_what_word_counts_and_the_previous_word_cannot_tell(spa
     draw, sounds = random.Random(3), {"cat": "meow", "dog": "bark", "bird": "sing", "bee": "buzz"}
     texts = [" ".join(f"{pet} will {sounds[pet]}" for pet in draw.choices(list(sounds), k=20)) for _ in range(80)]
     held_out = [(-1, "cat will meow dog will bark " * 5), (-2, "cat will bark dog will meow " * 5)]
-    scored = score_documents(frame(spark, [*enumerate(texts), *held_out]), F.col("doc_id") >= 0, ranks, training=BRIEF)
+    scored = score_documents(frame(spark, [*enumerate(texts), *held_out]), F.col("doc_id") >= 0, ranks)
     wrong, right = scored.where("held_out").orderBy("doc_id").collect()
     assert right.base_score == pytest.approx(wrong.base_score)
     assert right.score > wrong.score + 10 and right.score > right.base_score
