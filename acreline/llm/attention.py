@@ -72,10 +72,10 @@ class Attention:
 
     @classmethod
     def untrained(cls, shape: Shape, class_shares: np.ndarray, seed: int = 0) -> "Attention":
-        """A model that predicts about the overall share of each class, and attends most to the nearest tokens."""
+        """A model that predicts about each class's overall share, and whose attention halves with each step back."""
         size = sum(map(math.prod, shape.layout().values()))
         model = cls(shape, np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32))
-        model.weights["position_bias"][:] = -np.abs(model._distance) / shape.context
+        model.weights["position_bias"][:] = -np.abs(model._distance) * math.log(2)
         model.weights["output_bias"][:] = np.log(class_shares * shape.n_classes + 1e-6)
         return model
 
