@@ -1,5 +1,6 @@
 """Rules for text. Text compares exactly, and *empty* means null or ''."""
 
+from collections.abc import Iterable
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -22,6 +23,15 @@ def empty_to_null(text: Column | str) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def is_one_of(column: str, names: Iterable[str]) -> Column:
+    """Whether a column holds one of the names, as a filter that reaches the scan.
+
+    ``isin`` calls the JVM several times for each name. This is one call, and in hexadecimal no name needs escaping.
+    """
+    listed = ", ".join(f"CAST(X'{name.encode().hex()}' AS STRING)" for name in names)
+    return F.expr(f"`{column}` IN ({listed})" if listed else "false")
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower-case A to Z only."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

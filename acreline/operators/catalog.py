@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acreline.functions.paths import dataset_path, state_path
-from acreline.functions.text import empty_to_null, non_empty
+from acreline.functions.text import empty_to_null, is_one_of, non_empty
 from acreline.model import ENVIRONMENTS
 from acreline.operators.ordered import dedupe_last
 
@@ -53,7 +53,7 @@ def collected_datasets(catalog: DataFrame, environment: str | None = None, typol
 
 def of_datasets(rows: DataFrame, datasets: Collection[str] | None) -> DataFrame:
     """The rows of the named datasets, or all rows for None."""
-    return rows if datasets is None else rows.where(F.col("dataset").isin(*datasets))
+    return rows if datasets is None else rows.where(is_one_of("dataset", datasets))
 
 
 def is_selected(mode: str, listed: Column) -> Column:

@@ -47,6 +47,7 @@ class FactStore:
         self._resources = VersionedTable(spark, f"{self.output}/store/resource", _RESOURCE_SCHEMA)
         self._outcomes = VersionedTable(spark, f"{self.output}/store/outcome", _OUTCOME_SCHEMA)
         self._runs = VersionedTable(spark, f"{self.output}/store/run", SCHEMAS["transform_runs"])
+        self._overlays: dict[tuple, DataFrame] = {}
 
     def facts(self) -> DataFrame:
         return self._current("fact_store", "fact")
@@ -109,7 +110,14 @@ class FactStore:
         return rows.join(listed, [*RESOURCE_KEY, "version"]).withColumnRenamed("outcome", "issue_type")
 
     def _current(self, input_table: str, written_table: str) -> DataFrame:
-        stored, batches = read_table(self.spark, self.source, input_table), self._outcomes.versions()
+        """Batches never change, so a table's files are listed and its plan is built only once for each set of them."""
+        batches = self._outcomes.versions()
+        if (key := (input_table, *batches)) not in self._overlays:
+            self._overlays[key] = self._overlay(input_table, written_table, batches)
+        return self._overlays[key]
+
+    def _overlay(self, input_table: str, written_table: str, batches: list[int]) -> DataFrame:
+        stored = read_table(self.spark, self.source, input_table)
         if not batches:
             return stored
         listed = self._resources.read_versions(batches)

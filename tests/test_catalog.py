@@ -122,3 +122,13 @@ def test_the_later_member_of_a_package_wins_whole(spark):
     second = frame(spark, "row_no bigint, remit string, code string", [(2, "parks", "a"), (1, "roads", "a")])
     package = build_package([first, second], "code").select("code", "seats", "remit", "n_rows")
     assert_rows(package, [("a", None, "parks", 3), ("b", "4", None, 1)])
+
+
+def test_datasets_of_any_name_are_picked_out_in_the_scan(spark, output):
+    names = ["o'clock", "back\\slash", "${env:HOME}", "forêt", ""]
+    frame(spark, "dataset string", [(name,) for name in (*names, "other", None)]).write.parquet(output)
+    stored = spark.read.parquet(output)
+    chosen = catalog.of_datasets(stored, names)
+    assert sorted(name for (name,) in tuples(chosen)) == sorted(names)
+    assert "PushedFilters: [In(dataset" in chosen._jdf.queryExecution().executedPlan().toString()
+    assert catalog.of_datasets(stored, []).isEmpty()
