@@ -52,7 +52,7 @@ class Recurrence:
         return on_weekday & (F.floor(days_in / 7) + 1 == abs(self.nth))
 
 
-# The rules against which the fetch log is audited, compared exactly.
+# The usual rules, compared exactly. The fetch log is audited against these alone.
 RULES = {
     "FREQ=DAILY": Recurrence("daily"),
     "FREQ=WEEKLY;INTERVAL=2": Recurrence("weekly", interval=2),

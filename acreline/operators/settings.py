@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from acreline.functions.recurrence import SERIES_START, Recurrence
+from acreline.functions.recurrence import RULES, SERIES_START, Recurrence, is_due
 from acreline.functions.times import utc_date
 from acreline.operators.calendar import occurrences, parse_rules
 
@@ -76,6 +76,18 @@ def due_days(collections: DataFrame, first_day: date, last_day: date) -> DataFra
     return collections.join(days.where(F.col("run_date") >= first_day), "schedule_rrule")
 
 
+def due_on(collections: DataFrame, day: date) -> DataFrame:
+    """The rows that ``due_days`` makes due on one day.
+
+    The usual rules are plain date arithmetic, and a text without a frequency is no rule. So the calendar, whose plan
+    takes seconds to build, is expanded only if there is any other.
+    """
+    rule = F.col("schedule_rrule")
+    if collections.where(~rule.isin(*RULES) & rule.ilike("%FREQ=%")).isEmpty():
+        return collections.where(is_due(rule, F.lit(day)))
+    return due_days(collections, day, day).select(collections.columns)
+
+
 def unreadable_rules(collections: DataFrame) -> DataFrame:
     """The collections that can never be due, as (collection, problem)."""
     problem = F.concat(F.lit("unreadable schedule rule: "), "schedule_rrule")
