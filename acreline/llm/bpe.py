@@ -5,13 +5,11 @@ import os
 from collections.abc import Mapping, Sequence
 from functools import partial
 from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +17,10 @@ from pyspark.sql import functions as F
 from acreline.llm.arrays import as_lists, bounds_of, pack, row_sums, unpack
 from acreline.llm.blocks import BLOCK_BYTES
 from acreline.llm.documents import text_or_empty
+from acreline.llm.pretokens import SPLIT_PATTERN, pre_tokens
 from acreline.llm.tasks import schema_with
 from acreline.llm.word_shuffle import EncodedTexts, encode_distinct_words
 
-# The pre-token pattern that belongs to the public rank files.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 32 << 20
 ROWS_PER_JOIN = 500
@@ -92,19 +89,13 @@ def encode(
 
     texts = documents.select("doc_id", text_or_empty().alias("text"), F.lit(False).alias("counted"))
     schema = schema_with(texts, ["doc_id"], "ids array<int>, packed_ids binary")
-    split, finish = partial(_pre_tokens, pattern), _id_columns
+    split, finish = partial(pre_tokens, pattern), _id_columns
     if round_trip:
         finish = partial(_round_trip_columns, _token_bytes(documents.sparkSession, ranks))
         schema.add("decoded", "binary")
     return encode_distinct_words(texts, split, encode_words, max(ranks.values()) + 1, finish, schema, block_bytes)
 
 
-def _pre_tokens(pattern: str, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    matches = regex.compile(pattern).findall
-    found = [matches(text.decode(errors="replace")) for text in texts.cast(pa.binary()).to_numpy(False)]
-    return pa.array(list(chain.from_iterable(found)), pa.binary()), bounds_of(list(map(len, found)))
-
-
 def _id_columns(texts: EncodedTexts) -> Sequence:
     ids = texts.ids.astype("<i4")
     return texts.documents["doc_id"], as_lists(ids, texts.id_bounds), pack(ids, texts.id_bounds)

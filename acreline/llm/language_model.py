@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 from acreline.llm.arrays import bounds_of, pack, ranges, row_sums, unpack
 from acreline.llm.attention import Attention, Shape
-from acreline.llm.bpe import SPLIT_PATTERN, Ranks
+from acreline.llm.bpe import Ranks
 from acreline.llm.documents import text_or_empty
+from acreline.llm.pretokens import SPLIT_PATTERN
 from acreline.llm.tasks import Batches, Columns, map_batches, schema_with, slices
 from acreline.llm.word_shuffle import EncodedTexts, encode_distinct_words, id_type
 from acreline.llm.words import Words

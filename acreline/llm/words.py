@@ -59,14 +59,20 @@ class Words:
         return hash_values(indexed.dictionary)[indexed.indices.to_numpy()]
 
 
-def terms(texts: pa.Array) -> Words:
-    """The runs of letters and digits in lower case, for comparisons in which case and punctuation must not matter."""
+def valid_texts(texts: pa.Array) -> pa.Array:
+    """The texts with a replacement character for any bytes that are not UTF-8, which Spark lets through."""
     try:
         texts.validate(full=True)
     except pa.ArrowInvalid:
         raw = texts.cast(pa.binary()).fill_null(b"").to_pylist()
-        texts = pa.array([text.decode(errors="replace") for text in raw], pa.string())
-    return Words(pc.replace_substring_regex(pc.utf8_lower(texts), _SYMBOL_BEYOND_ASCII, " "), _SYMBOLS_TO_SPACE)
+        return pa.array([text.decode(errors="replace") for text in raw], pa.string())
+    return texts
+
+
+def terms(texts: pa.Array) -> Words:
+    """The runs of letters and digits in lower case, for comparisons in which case and punctuation must not matter."""
+    lowered = pc.utf8_lower(valid_texts(texts))
+    return Words(pc.replace_substring_regex(lowered, _SYMBOL_BEYOND_ASCII, " "), _SYMBOLS_TO_SPACE)
 
 
 def hash_values(values: pa.Array, seed: int = 0) -> np.ndarray:
