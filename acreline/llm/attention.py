@@ -10,13 +10,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Logits are clipped to this size, which keeps every exponential within single precision.
-LOGIT_LIMIT = 20.0
+# Sums of exponentials up to this size, and down to its inverse, leave room for the gradients in single precision.
+SAFE_TOTAL = 1e15
 
 # So many windows and their layers fit in a core's cache.
-WINDOWS_AT_ONCE = 52
-
-_LOG2_E = math.log2(math.e)
+WINDOWS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -56,9 +54,10 @@ class _Derived(NamedTuple):
     """The weights in the form in which every batch of windows uses them."""
 
     query_key: np.ndarray
-    causal_weights: np.ndarray
+    causal_bias: np.ndarray
     output: np.ndarray
     prior: np.ndarray
+    weighted_output: np.ndarray
 
 
 class Attention:
@@ -87,81 +86,92 @@ class Attention:
         return views
 
     def _derived(self) -> _Derived:
-        weights = self.weights
+        weights, prior = self.weights, np.exp(self.weights["output_bias"])
         return _Derived(
-            weights["query"] @ weights["key"].T * _LOG2_E,
-            np.exp(weights["position_bias"]) * (self._distance >= 0),
-            np.ascontiguousarray(weights["output"].T * _LOG2_E),
-            np.exp(weights["output_bias"]),
+            weights["query"] @ weights["key"].T,
+            np.where(self._distance >= 0, weights["position_bias"], -np.inf),
+            np.ascontiguousarray(weights["output"].T),
+            prior,
+            prior[:, None] * weights["output"],
         )
 
-    def _forward(self, windows: np.ndarray, derived: _Derived) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
-        """The odds before the output bias, one row per prediction and one column per class, and the layers below.
+    def _forward(self, windows: np.ndarray, derived: _Derived) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """Each prediction's odds of each class before the output bias, their total after it, and the layers below.
 
         The key and value projections are linear. So they are applied to each query and to each weighted mean, rather
-        than to every token of the window.
+        than to every token of the window. Likewise the mean is divided by the total attention, rather than each weight.
         """
         tokens = self.weights["embedding"].take(windows, axis=0)
         latest = np.ascontiguousarray(tokens[:, self.shape.overlap :])
         probes = _project(latest, derived.query_key)
-        columns = np.ascontiguousarray(_flat(tokens).T).reshape(-1, *windows.shape).swapaxes(0, 1)
-        attention = _power_of_two(probes @ columns)
-        attention *= derived.causal_weights
-        attention *= _widened(1 / _row_sums(attention), attention)
-        attended = attention @ tokens
+        scores = probes @ tokens.swapaxes(1, 2)
+        scores += derived.causal_bias
+        attention, attention_totals = _softmax_terms(scores, np.ones(self.shape.context, scores.dtype))
+        attended, normaliser = attention @ tokens, _widened(1 / attention_totals, latest)
+        attended *= normaliser
         hidden = _project(attended, self.weights["value"])
         hidden += latest
-        odds = _power_of_two(_flat(hidden) @ derived.output)
-        return odds, (tokens, columns, latest, probes, attention, attended, hidden)
+        odds, totals = _softmax_terms(_flat(hidden) @ derived.output, derived.prior)
+        return odds, totals, (tokens, latest, probes, attention, normaliser, attended, hidden)
 
     def log_probabilities(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability that each predicting position gives to its entry of ``classes``."""
         derived, ratios = self._derived(), []
         for part in _cache_sized(windows):
-            odds, _ = self._forward(windows[part], derived)
-            ratios.append(odds.take(_cells(odds, classes[part])) / (odds @ derived.prior))
-        return np.log(np.concatenate(ratios)).reshape(classes.shape) + self.weights["output_bias"].take(classes)
+            odds, totals, _ = self._forward(windows[part], derived)
+            ratios.append(odds.take(_cells(odds, classes[part])) / totals)
+        # A ratio that is too small to be represented must not make a whole document impossible.
+        logs = np.log(np.concatenate(ratios) + np.finfo(self.vector.dtype).tiny)
+        return logs.reshape(classes.shape) + self.weights["output_bias"].take(classes)
 
     def gradient(self, windows: np.ndarray, classes: np.ndarray, is_real: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy over the real predictions, laid out like ``vector``."""
         gradient, derived = np.zeros_like(self.vector), self._derived()
         into, shares = self._views(gradient), is_real * np.float32(1 / np.count_nonzero(is_real))
-        for part in _cache_sized(windows):
+        d_query_key = sum(
             self._add_gradient(windows[part], classes[part].ravel(), shares[part].ravel(), derived, into)
+            for part in _cache_sized(windows)
+        )
+        into["query"] += d_query_key @ self.weights["key"]
+        into["key"] += d_query_key.T @ self.weights["query"]
+        into["output"] *= derived.prior[:, None]
+        into["output_bias"] *= derived.prior
         return gradient
 
     def _add_gradient(
         self, windows: np.ndarray, classes: np.ndarray, shares: np.ndarray, derived: _Derived, into: dict
-    ) -> None:
-        weights, prior = self.weights, derived.prior
-        odds, (tokens, columns, latest, probes, attention, attended, hidden) = self._forward(windows, derived)
+    ) -> np.ndarray:
+        """Add these windows' gradients, that of the output layer still without the prior. Returns that of query_key."""
+        odds, totals, layers = self._forward(windows, derived)
+        tokens, latest, probes, attention, normaliser, attended, hidden = layers
         # The gradient of the logits is now scale * odds * prior. Both factors are applied to smaller arrays instead.
-        totals = odds @ prior
-        odds.ravel()[_cells(odds, classes)] -= totals / prior.take(classes)
-        scale = _widened(shares / totals, hidden)
-        into["output"] += prior[:, None] * (_flat(hidden * scale).T @ odds).T
-        into["output_bias"] += prior * (shares / totals @ odds)
-        d_hidden = (odds @ (prior[:, None] * weights["output"])).reshape(hidden.shape)
+        odds.ravel()[_cells(odds, classes)] -= totals / derived.prior.take(classes)
+        scale = shares / totals
+        into["output_bias"] += scale @ odds
+        scale = _widened(scale, hidden)
+        hidden *= scale
+        into["output"] += odds.T @ _flat(hidden)
+        d_hidden = (odds @ derived.weighted_output).reshape(hidden.shape)
         d_hidden *= scale
         into["value"] += _flat(attended).T @ _flat(d_hidden)
 
-        d_attended = _project(d_hidden, weights["value"].T)
-        d_scores = d_attended @ columns
-        d_scores -= _widened(_row_sums(d_attended * attended), d_scores)
+        d_weighted_sum = _project(d_hidden, self.weights["value"].T)
+        d_weighted_sum *= normaliser
+        attended *= d_weighted_sum
+        d_scores = d_weighted_sum @ tokens.swapaxes(1, 2)
+        d_scores -= _widened(_row_sums(attended), d_scores)
         d_scores *= attention
         into["position_bias"] += d_scores.sum(axis=0)
         d_probes = d_scores @ tokens
-        d_product = _flat(latest).T @ _flat(d_probes)
-        into["query"] += d_product @ weights["key"]
-        into["key"] += d_product.T @ weights["query"]
 
-        d_tokens = attention.swapaxes(1, 2) @ d_attended
-        d_tokens += d_scores.swapaxes(1, 2) @ (probes * (1 / _LOG2_E))
-        d_hidden += _project(d_probes, derived.query_key.T / _LOG2_E)
+        d_tokens = attention.swapaxes(1, 2) @ d_weighted_sum
+        d_tokens += d_scores.swapaxes(1, 2) @ probes
+        d_hidden += _project(d_probes, derived.query_key.T)
         d_tokens[:, self.shape.overlap :] += d_hidden
         # Scattering costs per element, so two numbers at a time go as one complex number.
         target, pairs = (part.ravel().view(f"c{2 * part.itemsize}") for part in (into["embedding"], d_tokens))
         np.add.at(target, self._embedding_pairs.take(windows, axis=0).ravel(), pairs)
+        return _flat(latest).T @ _flat(d_probes)
 
 
 def _cache_sized(windows: np.ndarray) -> list[slice]:
@@ -186,9 +196,20 @@ def _widened(per_row: np.ndarray, layer: np.ndarray) -> np.ndarray:
     return per_row.repeat(layer.shape[-1]).reshape(layer.shape)
 
 
-def _power_of_two(exponents: np.ndarray) -> np.ndarray:
-    """The exponential of logits that were multiplied by ``_LOG2_E``, which is cheaper than that of plain ones."""
-    return np.exp2(exponents.clip(-LOGIT_LIMIT * _LOG2_E, LOGIT_LIMIT * _LOG2_E, out=exponents), out=exponents)
+def _softmax_terms(logits: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The exponentials of logits, up to a factor per row, and each row's total when weighted by ``prior``.
+
+    Subtracting a row's maximum changes no share and costs more than its exponentials, so it is done only where needed.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        terms = np.exp(logits)
+        totals = _flat(terms) @ prior
+    extreme = np.flatnonzero(~((totals > 1 / SAFE_TOTAL) & (totals < SAFE_TOTAL)))
+    if len(extreme):
+        rows = _flat(logits)[extreme]
+        shifted = np.exp(rows - rows.max(axis=1, keepdims=True))
+        _flat(terms)[extreme], totals[extreme] = shifted, shifted @ prior
+    return terms, totals
 
 
 def _cells(odds: np.ndarray, classes: np.ndarray) -> np.ndarray:

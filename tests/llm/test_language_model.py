@@ -33,6 +33,23 @@ def test_the_gradient_matches_finite_differences(model):
     assert model.gradient(windows, classes, is_real) == pytest.approx(numeric, abs=1e-6)
 
 
+@pytest.mark.parametrize("size", [1, 12])
+def test_single_precision_matches_textbook_attention_even_with_huge_logits(model, size):
+    weights, window = Attention(SMALL, size * model.vector).weights, np.array([3, 1, 4, 1, 5, 9])
+    tokens, expected = weights["embedding"][window], []
+    for place in range(SMALL.overlap, SMALL.context):
+        seen, bias = tokens[: place + 1], weights["position_bias"][place - SMALL.overlap, : place + 1]
+        scores = (seen @ weights["key"]) @ (tokens[place] @ weights["query"]) + bias
+        hidden = tokens[place] + np.exp(scores - np.logaddexp.reduce(scores)) @ (seen @ weights["value"])
+        logits = weights["output"] @ hidden + weights["output_bias"]
+        expected.append(np.exp(logits - np.logaddexp.reduce(logits)))
+    single = Attention(SMALL, (size * model.vector).astype(np.float32))
+    windows, classes = np.tile(window, (5, 1)), np.tile(np.arange(5)[:, None], 4)
+    logs = single.log_probabilities(windows, classes)
+    assert np.exp(logs).T == pytest.approx(np.array(expected), abs=1e-4)
+    assert np.isfinite(logs).all() and np.isfinite(single.gradient(windows, classes, classes >= 0)).all()
+
+
 def test_a_prediction_sees_earlier_tokens_but_no_later_ones(model):
     logs = model.log_probabilities(np.array([[1, 2, 3, 4, 5, 6], [1, 2, 3, 4, 9, 6]]), np.zeros((2, 4), int))
     assert np.isclose(*logs, rtol=0, atol=1e-12).tolist() == [True, True, False, False]
