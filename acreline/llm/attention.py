@@ -37,6 +37,11 @@ class Shape:
     def stride(self) -> int:
         return self.context - self.overlap
 
+    @property
+    def score_scale(self) -> float:
+        """Without this factor, attention can lock onto one token before it has learned which one matters."""
+        return 1 / math.sqrt(self.width)
+
     def layout(self) -> dict[str, tuple[int, ...]]:
         square = self.width, self.width
         return {
@@ -88,7 +93,7 @@ class Attention:
     def _derived(self) -> _Derived:
         weights, prior = self.weights, np.exp(self.weights["output_bias"])
         return _Derived(
-            weights["query"] @ weights["key"].T,
+            weights["query"] @ weights["key"].T * self.shape.score_scale,
             np.where(self._distance >= 0, weights["position_bias"], -np.inf),
             np.ascontiguousarray(weights["output"].T),
             prior,
@@ -128,12 +133,12 @@ class Attention:
         """The gradient of the mean cross-entropy over the real predictions, laid out like ``vector``."""
         gradient, derived = np.zeros_like(self.vector), self._derived()
         into, shares = self._views(gradient), is_real * np.float32(1 / np.count_nonzero(is_real))
-        d_query_key = sum(
+        d_product = self.shape.score_scale * sum(
             self._add_gradient(windows[part], classes[part].ravel(), shares[part].ravel(), derived, into)
             for part in _cache_sized(windows)
         )
-        into["query"] += d_query_key @ self.weights["key"]
-        into["key"] += d_query_key.T @ self.weights["query"]
+        into["query"] += d_product @ self.weights["key"]
+        into["key"] += d_product.T @ self.weights["query"]
         into["output"] *= derived.prior[:, None]
         into["output_bias"] *= derived.prior
         return gradient

@@ -39,7 +39,7 @@ def test_single_precision_matches_textbook_attention_even_with_huge_logits(model
     tokens, expected = weights["embedding"][window], []
     for place in range(SMALL.overlap, SMALL.context):
         seen, bias = tokens[: place + 1], weights["position_bias"][place - SMALL.overlap, : place + 1]
-        scores = (seen @ weights["key"]) @ (tokens[place] @ weights["query"]) + bias
+        scores = (seen @ weights["key"]) @ (tokens[place] @ weights["query"]) / math.sqrt(SMALL.width) + bias
         hidden = tokens[place] + np.exp(scores - np.logaddexp.reduce(scores)) @ (seen @ weights["value"])
         logits = weights["output"] @ hidden + weights["output_bias"]
         expected.append(np.exp(logits - np.logaddexp.reduce(logits)))
