@@ -2,12 +2,10 @@
 
 import base64
 import os
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
-from heapq import heapify, heappop, heappush
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -17,16 +15,17 @@ from pyspark.sql import functions as F
 from acreline.llm.arrays import as_lists, bounds_of, pack, row_sums, unpack
 from acreline.llm.blocks import BLOCK_BYTES
 from acreline.llm.documents import text_or_empty
+from acreline.llm.merges import MergeTable, Ranks, merge_bytes
 from acreline.llm.pretokens import SPLIT_PATTERN, pre_tokens
 from acreline.llm.tasks import schema_with
 from acreline.llm.word_shuffle import EncodedTexts, encode_distinct_words
 
+__all__ = ["SPLIT_PATTERN", "Ranks", "decode", "encode", "merge_bytes", "read_ranks"]
+
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 32 << 20
 ROWS_PER_JOIN = 500
 
-Ranks = Mapping[bytes, int]
-
 
 def read_ranks(path: str | None = None) -> Ranks:
     """Read lines of a token in base 64 and its rank. The default is the multilingual file in ``$TOKENIZER_DIR``.
@@ -45,27 +44,6 @@ def read_ranks(path: str | None = None) -> Ranks:
     return ranks
 
 
-def merge_bytes(word: bytes, ranks: Ranks) -> list[int]:
-    """Merge neighbouring parts, lowest rank and then leftmost first. The heap keeps very long words cheap."""
-    if word in ranks:
-        return [ranks[word]]
-    size, rank_of = len(word), ranks.get
-    end_of, start_before = list(range(1, size + 1)), list(range(-1, size))
-    merges = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
-    heapify(merges)
-    while merges:
-        _, start, end = heappop(merges)
-        middle = end_of[start]
-        if not 0 < middle < end or end_of[middle] != end:
-            continue
-        end_of[start], end_of[middle], start_before[end] = end, 0, start
-        if start and (rank := rank_of(word[start_before[start] : end])) is not None:
-            heappush(merges, (rank, start_before[start], end))
-        if end < size and (rank := rank_of(word[start : end_of[end]])) is not None:
-            heappush(merges, (rank, start, end_of[end]))
-    return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
-
-
 def encode(
     documents: DataFrame,
     ranks: Ranks,
@@ -81,11 +59,10 @@ def encode(
 
     ``round_trip`` adds ``decoded`` as ``decode`` would, but without a second Python worker for each task.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(dict(ranks))
+    shared = documents.sparkSession.sparkContext.broadcast(MergeTable(ranks))
 
-    def encode_words(words: Sequence[bytes]) -> list[list[int]]:
-        known = shared.value
-        return [merge_bytes(word, known) for word in words]
+    def encode_words(words: Sequence[bytes]) -> pa.ListArray:
+        return shared.value.encode(words)
 
     texts = documents.select("doc_id", text_or_empty().alias("text"), F.lit(False).alias("counted"))
     schema = schema_with(texts, ["doc_id"], "ids array<int>, packed_ids binary")

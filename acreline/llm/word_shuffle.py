@@ -12,7 +12,7 @@ The words that one block sends to one bucket travel packed in one row, because a
 import math
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from acreline.llm.arrays import bounds_of, pack, row_sums, take_rows, unpack
+from acreline.llm.arrays import bounds_of, from_lists, pack, row_sums, take_rows, unpack
 from acreline.llm.blocks import BLOCK_BYTES, block_slices, store_blocks
 from acreline.llm.tasks import (
     Batches,
@@ -44,7 +44,7 @@ _WORD_LIST = "words binary, word_sizes binary, counts binary"
 _ANSWERS = "block bigint, bucket int, ids binary, id_sizes binary, counts binary, n_new_words bigint"
 
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
-Encoder = Callable[[Sequence[bytes]], list[list[int]]]
+Encoder = Callable[[Sequence[bytes]], list[list[int]] | pa.ListArray]
 
 
 class EncodedTexts(NamedTuple):
@@ -146,8 +146,7 @@ def _encode_bucket(encode: Encoder, dtype: type, parcels: pa.Table) -> Columns:
     words, bounds = _unpack_words(parcels)
     indexed = words.dictionary_encode()
     distinct = indexed.indices.to_numpy()
-    encoded = encode(indexed.dictionary.to_numpy(False))
-    ids = np.fromiter(chain.from_iterable(encoded), dtype), bounds_of(np.fromiter(map(len, encoded), np.int64))
+    ids = from_lists(pa.array(encode(indexed.dictionary.to_numpy(False)), pa.list_(pa.from_numpy_dtype(dtype))))
     totals = np.bincount(distinct, unpack(parcels["counts"], np.int32)[0]).astype(np.int64)
     is_new = np.zeros(len(words), bool)
     is_new[np.unique(distinct, return_index=True)[1]] = totals > 0

@@ -1,5 +1,6 @@
 import hashlib
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from acreline.llm import bpe, queries
+from acreline.llm import bpe, merges, queries
 from acreline.llm.arrays import as_lists, pack
 from acreline.llm.tasks import schema_with
 from acreline.llm.word_shuffle import encode_distinct_words
@@ -29,6 +30,25 @@ def test_merges_equal_the_librarys(ranks, library, word):
     assert bpe.merge_bytes(word.encode(), ranks) == library.encode_ordinary(word)
 
 
+@settings(deadline=None, database=None, max_examples=100)
+@given(
+    st.lists(st.text("abc", min_size=2, max_size=5), unique=True, max_size=30),
+    st.lists(st.text("abc", max_size=20), max_size=20),
+)
+def test_words_merged_together_equal_those_merged_alone_under_any_ranks(tokens, texts):
+    ranks = {token.encode(): 500 - 3 * place for place, token in enumerate([*"abc", *tokens])}
+    words = [text.encode() for text in texts]
+    assert merges.MergeTable(ranks).encode(words).to_pylist() == [bpe.merge_bytes(word, ranks) for word in words]
+
+
+def test_only_very_long_words_are_merged_one_by_one(ranks, library, monkeypatch):
+    monkeypatch.setattr(merges, "merge_bytes", Mock(wraps=merges.merge_bytes))
+    texts = [("international" * 20)[:size] for size in range(1, merges.MAX_MATRIX_WIDTH + 2)] + ["日本" * 9, "a" * 77]
+    encoded = merges.MergeTable(ranks).encode([text.encode() for text in texts])
+    assert encoded.to_pylist() == [library.encode_ordinary(text) for text in texts]
+    assert merges.merge_bytes.call_count == 1
+
+
 def test_odd_texts_in_many_blocks_match_the_library_and_decode_to_themselves(spark, ranks, library):
     rows = tuples(bpe.decode(bpe.encode(frame(spark, ODD_ROWS), ranks, block_bytes=200), ranks))
     expected = [(i, tuple(library.encode_ordinary(text or "")), (text or "").encode()) for i, text in ODD_ROWS]
