@@ -1,7 +1,10 @@
 """Compare Spark results with DuckDB's, whatever the order of their rows."""
 
 import math
+import re
 from collections import Counter
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -26,6 +29,13 @@ def bag(table: pa.Table | DataFrame) -> Counter:
     return Counter(tuples(table))
 
 
+def shuffles(rows: DataFrame) -> list[str]:
+    """The partitioning of each shuffle in the plan."""
+    with redirect_stdout(StringIO()) as plan:
+        rows.explain()
+    return re.findall(r"\bExchange (.*)", plan.getvalue())
+
+
 def assert_rows(actual: DataFrame, expected: list[tuple]) -> None:
     assert bag(actual) == Counter(expected)
 
