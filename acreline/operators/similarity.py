@@ -1,7 +1,7 @@
 """Compare resources by what they say: the set of their distinct (entity, field, value).
 
 Statements are reduced to 128 bits of hash before any shuffle, and sets to aggregates of fixed size, so long
-values never travel and no resource is gathered in one task.
+values never travel and no large resource is gathered in one task.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from acreline.functions.text import fingerprint
 from acreline.model import RESOURCE_KEY
-from acreline.operators.aggregates import dataset_last
+from acreline.operators.aggregates import dataset_last, distinct_by_key
 from acreline.operators.joins import salted_join, splittable
 from acreline.sources.scratch import materialize
 
@@ -22,9 +22,13 @@ HASHES_PER_BAND = 6
 # A band that more sets than this share is divided among tasks.
 SETS_PER_SALT = 100
 
+# Two sets with more statements than this between them are compared in parts.
+STATEMENTS_PER_PART = 50_000
 
-def _statements(facts: DataFrame) -> DataFrame:
-    return facts.select(*RESOURCE_KEY, "entity", *fingerprint("entity", "field", "value")).distinct()
+
+def _statements(facts: DataFrame, *keep: str) -> DataFrame:
+    """A resource's statements stay together, so a later aggregate sends one row for it, not one from every task."""
+    return distinct_by_key(facts.select(*RESOURCE_KEY, *keep, *fingerprint("entity", "field", "value")), RESOURCE_KEY)
 
 
 def _content() -> Column:
@@ -38,7 +42,8 @@ def compare_resources(switches: DataFrame, facts: DataFrame) -> DataFrame:
     Rows for which either resource has no facts are dropped. Each pair is compared once, however often endpoints
     switch between the two, by looking up the smaller resource's entities in the larger.
     """
-    entities = materialize(_statements(facts).groupBy(*RESOURCE_KEY, "entity").agg(_content().alias("content")))
+    by_entity = _statements(facts, "entity").groupBy(*RESOURCE_KEY, "entity")
+    entities = materialize(by_entity.agg(_content().alias("content")))
     sizes = splittable(entities.groupBy(RESOURCE_KEY).count())
     old, new = (F.struct(F.col(f"n_{age}").alias("n"), F.col(f"{age}_resource").alias("id")) for age in ("old", "new"))
     sized = materialize(
@@ -76,7 +81,7 @@ def near_duplicates(facts: DataFrame, threshold: float = 0.8) -> DataFrame:
     candidates, which are measured exactly, whatever their size. Pairs of resources are spelt out only at the very
     end, where they are the result.
     """
-    statements = materialize(_statements(facts).drop("entity"))
+    statements = materialize(_statements(facts))
     resources = materialize(_summarise_resources(statements))
     summary = F.min_by(F.struct("resource", "n", "bands"), "resource").alias("summary")
     sets = resources.groupBy("content", "dataset").agg(summary, F.count("*").alias("copies"))
@@ -136,12 +141,19 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _measure(candidates: DataFrame, statements: DataFrame) -> DataFrame:
-    """The (dataset, content_a, content_b, similarity) of each pair, by looking up one set's statements in the other."""
-    of_a, of_b = (statements.withColumnRenamed("resource", f"resource_{name}") for name in "ab")
+    """The (dataset, content_a, content_b, similarity) of each pair, by counting the statements that it has twice."""
+    pair = ["dataset", "content_a", "content_b"]
+    both = F.explode(F.array("resource_a", "resource_b")).alias("resource")
+    sides = candidates.select(*pair, (F.col("n_a") + F.col("n_b")).alias("n"), both)
+    part = F.pmod("low", F.ceil(F.col("n") / STATEMENTS_PER_PART)).alias("part")
     common = F.count("*")
     return (
-        salted_join(of_a, candidates, ["resource_a", "dataset"])
-        .join(of_b, ["high", "low", "resource_b", "dataset"], "left_semi")
-        .groupBy("dataset", "content_a", "content_b")
-        .agg((common / (F.max("n_a") + F.max("n_b") - common)).alias("similarity"))
+        salted_join(statements, sides, ["resource", "dataset"])
+        .select(*pair, "n", part, "high", "low")
+        .repartition(*pair, "part")
+        .groupBy("high", "low", *pair, "n", "part")
+        .count()
+        .where(F.col("count") > 1)
+        .groupBy(pair)
+        .agg((common / (F.max("n") - common)).alias("similarity"))
     )
