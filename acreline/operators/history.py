@@ -7,13 +7,46 @@ from pyspark.sql import functions as F
 
 from acreline.functions.times import instant
 from acreline.model import ENTITY_KEY, FIELDS, FIELD_KEY
-from acreline.operators.aggregates import aggregate_by, dataset_last
+from acreline.operators.aggregates import aggregate_by, dataset_last, reduce_by_key
 from acreline.operators.entities import current_values, ranked
 from acreline.sources.scratch import materialize
 
 
 def provenance(facts: DataFrame) -> DataFrame:
-    """Each distinct statement once, with where and when it was made and whether it ``is_current``.
+    """Each distinct statement once, with where and when it was made and whether it ``is_current``."""
+    return reduce_by_key(facts, ENTITY_KEY, _provenance_by_windows, frequent=_provenance_by_join)
+
+
+def _provenance_by_windows(facts: DataFrame) -> DataFrame:
+    """For entities whose facts lie in one task each, where windows need no shuffle."""
+    field = dataset_last(FIELD_KEY)
+
+    def is_first_of(origin: str) -> Column:
+        by_time = Window.partitionBy(*field, "value", origin).orderBy(F.asc_nulls_last("collected_at"))
+        return F.col(origin).isNotNull() & (F.row_number().over(by_time) == 1)
+
+    first = F.min(F.when(F.col("new_resource"), F.struct("collected_at", "resource")))
+    made = (
+        facts.withColumn("new_organisation", is_first_of("organisation"))
+        .withColumn("new_resource", is_first_of("resource"))
+        .groupBy(*field, "value")
+        .agg(
+            F.count_if("new_resource").alias("n_resources"),
+            F.count_if("new_organisation").alias("n_organisations"),
+            first["resource"].alias("first_resource"),
+            first["collected_at"].alias("first_collected_at"),
+            F.max("collected_at").alias("last_collected_at"),
+            F.max(ranked("value")).alias("best"),
+        )
+    )
+    statement = [*FIELD_KEY, "value"]
+    is_complete = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in statement))
+    is_current = is_complete & F.col("best").eqNullSafe(F.max("best").over(Window.partitionBy(field)))
+    return made.select(*statement, *made.drop(*statement, "best").columns, is_current.alias("is_current"))
+
+
+def _provenance_by_join(facts: DataFrame) -> DataFrame:
+    """For entities with any number of facts, which each task reduces before every shuffle.
 
     Statements meet the winners on the value too. Both sides are unique in that key, so the join cannot skew.
     """
