Count reprocessed rows by resource instead of scattering them

Symptom: force_reprocess wrote 443 MB of shuffle for 0.09 GB of input.
Evidence: The before and after counts scattered rows by fingerprint, so every partition repeated nearly every resource name in two shuffles, and new rows were shuffled once more for a date that changes no count.
Fix: Gather the fingerprints by resource, salt only the large resources, and count the written rows without dating them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 856 -> 843 s, shuffle 7.19 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.06 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 688 -> 688 MB; at 6 GB of input CPU 3517 -> 2518 s, shuffle 53.12 -> 14.26 GB, spill 1.85 -> 0.17 GB, read 12.15 -> 12.36 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 1376 -> 1409 MB; with hot keys, at 1 GB of input CPU 840 -> 900 s, shuffle 7.24 -> 2.37 GB, spill 0.00 -> 0.00 GB, read 1.96 -> 1.99 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 587 -> 587 MB.

@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from acreline.functions.evaluation import computed_once
 from acreline.functions.text import fingerprint
+from acreline.session import shuffle_width
 from acreline.sources.scratch import materialize
 
 # A key with more rows than this is never gathered in one task.
 MAX_GATHERED_ROWS = 100_000
 
+# A salted key is cut into several parts for each shuffle partition, so that hashing deals them out evenly.
+SALTS_PER_PARTITION = 16
+
 Reducer = Callable[[DataFrame], DataFrame]
 
 
@@ -26,9 +30,12 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *measures: Column) -> Dat
     return grouped.select(*keys, *grouped.columns[len(keys) :])
 
 
-def frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """Count the keys at once, and return the hashes of those too frequent to be gathered, or None if none is."""
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).count()
+def frequent_keys(rows: DataFrame, keys: Sequence[str], weight: Column | int = 1) -> DataFrame | None:
+    """Count the keys at once, and return the hashes of those too frequent to be gathered, or None if none is.
+
+    ``weight`` is the number of rows that each stands for.
+    """
+    sizes = rows.groupBy(F.xxhash64(*keys).alias("_key")).agg(F.sum(F.lit(weight)).alias("count"))
     large = sizes.where(F.col("count") > MAX_GATHERED_ROWS).select("_key")
     return None if large.isEmpty() else materialize(large)
 
@@ -92,9 +99,21 @@ def distinct_rows(rows: DataFrame, *keep: str) -> DataFrame:
 
     For counting. The other columns, which can be long, go through the shuffle only as a fingerprint. The generator
     hides how the rows are partitioned, so that a skewed join on the kept columns before it can still be split.
+
+    Rows that ``flag_frequent`` has marked for the first kept columns are gathered by that key, not scattered by their
+    fingerprint. A long key then compresses away, and counting per key afterwards shuffles one row for each. Only the
+    frequent keys are spread over all tasks.
     """
     others = fingerprint(*[name for name in rows.columns if name not in keep])
-    narrow = rows.select(computed_once(*others, *keep))
+    keys = next((keep[:n] for n in range(1, len(keep) + 1) if frequent_flag(keep[:n]) in rows.columns), None)
+    if keys:
+        # A task holds gathered rows in two hash tables and keys differ in size, so it gets a third of the usual share.
+        width = 3 * shuffle_width(rows.sparkSession)
+        parts = F.when(F.col(frequent_flag(keys)), SALTS_PER_PARTITION * width).otherwise(1)
+        salt = F.pmod("high", parts).alias("_salt")
+        narrow = rows.select("*", *others).select("high", "low", *keep, salt).repartition(width, *keys, "_salt")
+    else:
+        narrow = rows.select(computed_once(*others, *keep))
     return narrow.groupBy(narrow.columns).agg(F.count("*").alias("copies")).select(*keep, "copies")
 
 

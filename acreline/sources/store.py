@@ -40,11 +40,14 @@ class FactStore:
     A resource's rows are those of the last batch that lists it, or else the input's. So the cost of a write
     follows the new data, both tables of a batch appear at once, and redoing a resource never doubles it. An
     output folder takes one writing job at a time.
+
+    A store that is not ``dated`` is for counting: it holds the same rows, but never looks up a batch's times.
     """
 
-    def __init__(self, spark: SparkSession, source: str, output: str | None):
+    def __init__(self, spark: SparkSession, source: str, output: str | None, dated: bool = True):
         self.spark = spark
         self.source = source
+        self.dated = dated
         self.output = output_folder(spark, output)
         self._resources = VersionedTable(spark, f"{self.output}/store/resource", _RESOURCE_SCHEMA)
         self._outcomes = VersionedTable(spark, f"{self.output}/store/outcome", _OUTCOME_SCHEMA)
@@ -150,11 +153,16 @@ class FactStore:
         latest = listed.groupBy(RESOURCE_KEY).agg(
             F.max("version").alias("version"), F.max_by("collected_at", "version").alias("collected_at")
         )
-        if dated:
+        if dated and self.dated:
             written = self._dated(written_table, batches, latest if len(batches) > 1 else listed)
         else:
             written = self._undated(written_table, batches).withColumn("collected_at", F.lit(None).cast("timestamp"))
+            versioned = [*RESOURCE_KEY, "version"]
+            if not self.dated:
+                # Rows without a dataset are read back under '', and count only if their batch lists them so.
+                nameless = F.col("dataset") == ""
+                confirmed = written.where(nameless).join(listed.where(nameless), versioned, "left_semi")
+                written = written.where(~nameless).unionByName(confirmed)
             if len(batches) > 1:
-                versioned = [*RESOURCE_KEY, "version"]
                 written = filtered_anti_join(written, listed.join(latest, versioned, "left_anti"), versioned, reused)
         return written.select(stored.columns).unionByName(filtered_anti_join(stored, listed, RESOURCE_KEY, reused))
